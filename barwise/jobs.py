@@ -397,3 +397,66 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         scratch_path(spark, "warehouse"),
         DATABASE,
     )
+
+
+# ---------------------------------------------------------------- stored current bars and streams
+
+
+def upsert_current_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all bar responses into a stored current-bar table and return it.
+
+    Runs the merge twice: the second run finds every response applied and
+    leaves the table as it is.
+    """
+    from barwise.plans.upsert import current_bar_store, current_table
+    from barwise.plans.upsert import upsert_current_bars as upsert
+
+    store = current_bar_store(scratch_path(spark, "current-bars"))
+    payloads = payload_io.load_bar_payloads(spark, folder)
+    upsert(spark, store, payloads)
+    upsert(spark, store, payloads)
+    return current_table(spark, store)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the responses not yet processed to the stored current-bar table.
+
+    The store remembers applied responses in each committed snapshot, so
+    this job can run on every new delivery and resumes cleanly after a stop;
+    here it runs on the whole response table against a fresh store.
+    """
+    from barwise.plans.upsert import current_bar_store, current_table
+    from barwise.plans.upsert import upsert_current_bars as upsert
+
+    store = current_bar_store(scratch_path(spark, "incremental"))
+    upsert(spark, store, payload_io.load_bar_payloads(spark, folder))
+    return current_table(spark, store)
+
+
+def stream_current_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bar responses read as a stream and upserted into the current-bar table."""
+    from barwise.streaming import jobs as streams
+
+    root = scratch_path(spark, "stream-current-bars")
+    stream = streams.response_stream(spark, folder, "bar_payloads", schemas.BAR_PAYLOAD, files_per_batch=1)
+    return streams.stream_current_bars(spark, stream, f"{root}/store", f"{root}/checkpoint")
+
+
+def stream_observation_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Series responses read as a stream; latest value per series and date kept."""
+    from barwise.streaming import jobs as streams
+
+    root = scratch_path(spark, "stream-observations")
+    stream = streams.response_stream(
+        spark, folder, "observation_payloads", schemas.OBSERVATION_PAYLOAD, files_per_batch=1
+    )
+    return streams.stream_observation_latest(spark, stream, f"{root}/store", f"{root}/checkpoint")
+
+
+def stream_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses, bars and failures per symbol and fetch day from a response stream."""
+    from barwise.streaming import jobs as streams
+
+    root = scratch_path(spark, "stream-fetch-counts")
+    stream = streams.response_stream(spark, folder, "bar_payloads", schemas.BAR_PAYLOAD, files_per_batch=1)
+    return streams.stream_fetch_counts(spark, stream, f"{root}/store", f"{root}/checkpoint")
