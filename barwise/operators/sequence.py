@@ -164,3 +164,117 @@ def expand_counts(rows: DataFrame, count_col: str = "_count", chunk_rows: int =
     return chunks.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_rows"))).alias("_one")).select(
         *columns
     )
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` treating NULL as equal to NULL; keeps the left key columns.
+
+    The right side's keys are renamed first, so the two sides may derive
+    from the same DataFrame.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for c in keys:
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
+
+
+def run_sequence_metrics(
+    rows: DataFrame,
+    partition_col: str,
+    order_cols: Sequence[str],
+    value_col: str,
+    frame_rows: int = 50,
+    return_name: str = "daily_return",
+    average_name: str = "moving_avg_50",
+    count_name: str = "_count",
+) -> DataFrame:
+    """:func:`sequence_metrics` for rows whose other columns vary from copy to copy.
+
+    The metrics of a row depend only on the values before it, so rows are
+    grouped into *runs*: consecutive rows sharing the order columns up to
+    and including ``value_col`` (for bars: symbol, date and close). The
+    window runs over runs, whose number per partition is bounded by the
+    calendar and restated values, not by how many copies or variants each
+    run holds. Inside a run, a row's position only matters for the first
+    ``frame_rows`` positions: the first ``frame_rows`` distinct rows of
+    each run are picked with a rank filter (a partial per-group limit
+    before the shuffle), their start positions come from a window over at
+    most ``frame_rows`` rows, and every other row takes the run's shared
+    tail values. ``order_cols`` must list every column of the row.
+    """
+    k = list(order_cols).index(value_col)
+    run_cols = [partition_col, *order_cols[: k + 1]]
+    rest = list(order_cols[k + 1 :])
+    tuple_cols = [partition_col, *order_cols]
+
+    tuples = rows.groupBy(*tuple_cols).agg(F.count(F.lit(1)).alias("_w"))
+    runs = tuples.groupBy(*run_cols).agg(F.sum("_w").alias("_w"))
+
+    order = [F.col(c).asc_nulls_last() for c in order_cols[: k + 1]]
+    w = Window.partitionBy(partition_col).orderBy(*order)
+    back = frame_rows - 1
+    value = F.col(value_col)
+    runs = runs.withColumn("_prev_value", F.lag(value_col).over(w)).withColumn(
+        "_prev_runs",
+        F.collect_list(F.struct(F.col("_w").alias("w"), value.alias("v"))).over(w.rowsBetween(-back, -1)),
+    )
+    history = F.slice(
+        F.reverse(
+            F.flatten(
+                F.transform("_prev_runs", lambda r: F.array_repeat(r["v"], F.least(r["w"], F.lit(back)).cast("int")))
+            )
+        ),
+        1,
+        back,
+    )
+    runs = runs.withColumn("_history", history)
+    repeat_return = daily_return(value, value)
+    first_return = daily_return(value, F.col("_prev_value"))
+
+    def head(j: Column) -> Column:
+        earlier = F.reverse(F.slice(F.col("_history"), F.lit(1), F.lit(frame_rows) - j))
+        frame = F.concat(earlier, F.array_repeat(value, j.cast("int")))
+        ret = F.when(j == 1, first_return).otherwise(repeat_return)
+        return F.struct(ret.alias("r"), _frame_average(frame).alias("a"))
+
+    head_count = F.least(F.col("_w"), F.lit(frame_rows)).cast("int")
+    runs = runs.select(
+        *run_cols,
+        F.transform(F.sequence(F.lit(1), head_count), head).alias("_heads"),
+        F.struct(
+            repeat_return.alias("r"), _frame_average(F.array_repeat(value, frame_rows)).alias("a")
+        ).alias("_tail"),
+    )
+
+    in_run = Window.partitionBy(*run_cols).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
+    first = tuples.withColumn("_rn", F.row_number().over(in_run)).where(F.col("_rn") <= frame_rows)
+    first = first.withColumn(
+        "_p0", F.coalesce(F.sum("_w").over(in_run.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select(*tuple_cols, "_p0")
+
+    marked = _null_safe_join(tuples, first, tuple_cols, "left").withColumn(
+        "_p0", F.coalesce(F.col("_p0"), F.lit(frame_rows))
+    )
+    joined = _null_safe_join(marked, runs, run_cols, "inner")
+
+    p0, wt = F.col("_p0"), F.col("_w")
+    last_head = F.least(p0 + wt, F.lit(frame_rows))
+    heads = F.transform(
+        F.when(p0 < last_head, F.sequence(p0 + 1, last_head)).otherwise(F.array().cast("array<bigint>")),
+        lambda j: F.struct(
+            F.col("_heads")[(j - 1).cast("int")]["r"].alias("r"),
+            F.col("_heads")[(j - 1).cast("int")]["a"].alias("a"),
+            F.lit(1).cast("long").alias("n"),
+        ),
+    )
+    tail_n = p0 + wt - F.greatest(p0, F.lit(frame_rows))
+    tail = F.struct(F.col("_tail.r").alias("r"), F.col("_tail.a").alias("a"), tail_n.cast("long").alias("n"))
+    out = joined.withColumn("_out", F.when(tail_n > 0, F.concat(heads, F.array(tail))).otherwise(heads))
+    return out.select(*tuple_cols, F.explode_outer("_out").alias("_m")).select(
+        *tuple_cols,
+        F.col("_m.r").alias(return_name),
+        F.col("_m.a").alias(average_name),
+        F.col("_m.n").alias(count_name),
+    )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from barwise import schemas
 from barwise.functions.indicators import intraday_volatility, price_change
-from barwise.operators.sequence import expand_counts, sequence_metrics
+from barwise.operators.sequence import expand_counts, run_sequence_metrics, sequence_metrics
 
 # Order of bars within a symbol: date, close, then the other output columns.
 BAR_METRIC_ORDER = [
@@ -213,9 +213,12 @@ def enriched_wide_table(landing: DataFrame) -> DataFrame:
     """The landing columns with daily_return and moving_avg_50 after symbol.
 
     One row per landing row, no join. Within each symbol rows are ordered by
-    date, then close, then the other landing columns, NULLs last.
+    date, then close, then the other landing columns, NULLs last. Landed
+    rows of one symbol and day differ between files (their ``index``), so
+    the window runs over (symbol, date, close) runs, which the calendar
+    bounds, rather than over distinct rows.
     """
-    metrics = sequence_metrics(
+    metrics = run_sequence_metrics(
         landing.select(*schemas.LANDING_COLUMNS),
         partition_col="symbol",
         order_cols=ENRICHED_ORDER,

@@ -181,3 +181,38 @@ def test_strict_parsers(spark):
     assert [r.i for r in got] == [12, None, None, None, None, None, None, None]
     assert [r.d for r in got] == [12.0, 12.0, None, None, None, None, None, -350.0]
     assert [r.t for r in got] == [None] * 6 + [D(2016, 2, 29), None]
+
+
+def test_runs_of_varying_rows_match_brute_force(spark):
+    import duckdb
+
+    from barwise.plans.models import enriched_wide_table
+
+    # Made-up landing rows: 120 copies of one day differing only in index, around other days.
+    rows = []
+    for i in range(30):
+        rows.append((D(2020, 1, 1) + dt.timedelta(days=i), i, float(i), 10.0 + i % 7))
+    for i in range(120):
+        rows.append((D(2020, 3, 1), i, 5.0, 11.0))
+    for i in range(60):
+        rows.append((D(2020, 3, 2), i % 3, 6.0, None if i % 11 == 0 else 12.0 + i % 2))
+    full = [
+        (d, idx, vol, None, None, c, None, None, None, None, "ZZZ", None, None, None) for d, idx, vol, c in rows
+    ]
+    landing = spark.createDataFrame(full, schemas.LANDING)
+    got = [tuple(r) for r in enriched_wide_table(landing).collect()]
+    con = duckdb.connect()
+    con.register("landing", landing.toPandas())
+    expected = con.execute(
+        """SELECT date, "index", volume, volume_weighted_avg_price, opening_price, close_price, highest_price,
+                  lowest_price, "timestamp", number_of_trades, symbol,
+                  (close_price - lag(close_price) OVER w) / NULLIF(lag(close_price) OVER w, 0),
+                  avg(close_price) OVER (w ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+                  realtime_start, realtime_end, unemployment_rate
+           FROM landing
+           WINDOW w AS (PARTITION BY symbol ORDER BY date NULLS LAST, close_price NULLS LAST, "index" NULLS LAST,
+                        volume NULLS LAST)"""
+    ).fetchall()
+    from tests.conftest import assert_same_rows
+
+    assert_same_rows(got, [tuple(None if isinstance(v, float) and v != v else v for v in r) for r in expected])
