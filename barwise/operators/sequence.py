@@ -4,31 +4,36 @@ over data with heavy row repetition.
 Landed bars repeat: every ingest run lands the benchmark symbol again, the
 same line is sometimes written twice, and a many-to-many join on date
 repeats each bar once per matching macro row. A plain
-``Window.partitionBy("symbol")`` would sort every copy of a hot symbol in a
-single task. Instead the rows are run-length compressed first:
-
-1. ``groupBy`` on the full row tuple with a summed weight (map-side
-   pre-aggregation, so copies collapse before any shuffle);
-2. one window per symbol over the *distinct* tuples, which only grows with
-   the calendar and the number of restated versions, never with copies;
-3. each tuple's first positions (at most the frame length) get their own
-   exact frame values computed with JVM-side higher-order functions; all
-   later copies share one value;
-4. the result stays compressed (values plus a repetition count);
-   :func:`expand_counts` turns it back into one row per original row in
-   bounded chunks that are spread over tasks before being generated.
-
-Rows with equal tuples sit next to each other in the order (the order keys
-cover every tuple column), so the result is row for row what a window over
-the expanded rows would give. Frame sums add the values oldest first, as a
-sliding window does.
+``Window.partitionBy("symbol")`` over those rows would sort every copy of a
+hot symbol in one task. Instead:
+
+1. rows are run-length compressed with a ``groupBy`` on the row tuple and a
+   summed weight (map-side pre-aggregation, so copies collapse before any
+   shuffle);
+2. every run is expanded to at most ``frame_rows`` copies. That is exact:
+   a frame of ``frame_rows`` rows never reaches back more than
+   ``frame_rows - 1`` rows into an earlier run, and the copies of a run are
+   identical, so Spark's own window (``lag`` and ``avg`` over
+   ``ROWS BETWEEN frame_rows - 1 PRECEDING AND CURRENT ROW``, whole-stage
+   code generated) over the capped rows gives, row for row, what it would
+   give over all copies;
+3. copies past ``frame_rows`` all share the values of the last capped copy
+   (their frame lies inside the run), so they leave as one row with a
+   repetition count;
+4. :func:`expand_counts` turns counts back into rows, in bounded chunks
+   that are shuffled across tasks before being generated, or aggregates
+   weight by the count and never expand at all.
+
+A window partition then holds at most ``frame_rows`` rows per distinct
+run, which the calendar and restated values bound, never the number of
+copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.indicators import daily_return
@@ -37,15 +42,22 @@ from barwise.functions.indicators import daily_return
 EXPAND_CHUNK_ROWS = 100_000
 
 
-def _frame_average(frame: Column) -> Column:
-    """Mean of the non-NULL doubles of an array, summed in array order."""
-    return F.aggregate(
-        frame,
-        F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n")),
-        lambda a, x: F.when(x.isNull(), a).otherwise(
-            F.struct((a["s"] + x).alias("s"), (a["n"] + 1).alias("n"))
-        ),
-        lambda a: F.when(a["n"] > 0, a["s"] / a["n"]),
+def _capped_window_metrics(
+    runs: DataFrame,
+    partition_col: str,
+    order_cols: Sequence[str],
+    value_col: str,
+    frame_rows: int,
+) -> DataFrame:
+    """Expand runs (with weight ``_w``) to at most ``frame_rows`` copies and
+    add ``_r`` (return against the previous row) and ``_a`` (trailing mean)
+    with Spark's window functions. Adds ``_copy`` (1-based copy number)."""
+    capped = runs.withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.least(F.col("_w"), F.lit(frame_rows)).cast("int")))
+    )
+    w = Window.partitionBy(partition_col).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols], "_copy")
+    return capped.withColumn("_r", daily_return(value_col, F.lag(value_col).over(w))).withColumn(
+        "_a", F.avg(value_col).over(w.rowsBetween(-(frame_rows - 1), 0))
     )
 
 
@@ -62,81 +74,37 @@ def sequence_metrics(
 ) -> DataFrame:
     """Add a previous-row return and a trailing ``frame_rows``-row average.
 
-    ``rows`` holds one row per distinct tuple of interest, or repeated rows;
-    ``weight_col`` (optional) says how many times each row counts. Within
-    each ``partition_col`` group (NULL forms one group) rows are ordered by
-    ``order_cols`` ascending with NULLs last; ``order_cols`` must name every
-    column of the tuple. For every (expanded) row:
+    ``rows`` may repeat; ``weight_col`` (optional) says how many times each
+    row counts. Within each ``partition_col`` group (NULL forms one group)
+    rows are ordered by ``order_cols`` ascending with NULLs last;
+    ``order_cols`` must name every column of the row. For every (expanded)
+    row:
 
     * ``return_name`` = (value - previous row's value) / previous value,
       NULL on the group's first row, a NULL value or a previous value of 0;
     * ``average_name`` = mean of the non-NULL values of this row and up to
       ``frame_rows - 1`` rows before it.
 
-    Returns the compressed result: the tuple columns, the two metrics and
-    ``count_name``, how many expanded rows carry exactly these values. Use
-    :func:`expand_counts` for one row per expanded row, or weight
-    aggregates by the count and never expand at all.
+    Returns the compressed result: the row columns, the two metrics and
+    ``count_name``, how many expanded rows carry exactly these values.
     """
     tuple_cols = list(order_cols)
     if partition_col not in tuple_cols:
         tuple_cols = [partition_col, *tuple_cols]
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
     runs = rows.groupBy(*tuple_cols).agg(F.sum(weight).alias("_w")).where(F.col("_w") > 0)
+    metrics = _capped_window_metrics(runs, partition_col, order_cols, value_col, frame_rows)
 
-    order = [F.col(c).asc_nulls_last() for c in order_cols]
-    w = Window.partitionBy(partition_col).orderBy(*order)
-    back = frame_rows - 1
     value = F.col(value_col)
-    runs = runs.withColumn("_prev_value", F.lag(value_col).over(w)).withColumn(
-        "_prev_runs",
-        F.collect_list(F.struct(F.col("_w").alias("w"), value.alias("v"))).over(w.rowsBetween(-back, -1)),
-    )
-
-    # Up to frame_rows - 1 values preceding the run, most recent first.
-    history = F.slice(
-        F.reverse(
-            F.flatten(
-                F.transform(
-                    "_prev_runs",
-                    lambda r: F.array_repeat(r["v"], F.least(r["w"], F.lit(back)).cast("int")),
-                )
-            )
-        ),
-        1,
-        back,
-    )
-    runs = runs.withColumn("_history", history)
-
-    repeat_return = daily_return(value, value)
-    first_return = daily_return(value, F.col("_prev_value"))
-
-    def position_metrics(j: Column) -> tuple[Column, Column]:
-        earlier = F.reverse(F.slice(F.col("_history"), F.lit(1), F.lit(frame_rows) - j))
-        frame = F.concat(earlier, F.array_repeat(value, j.cast("int")))
-        ret = F.when(j == 1, first_return).otherwise(repeat_return)
-        return ret.alias("r"), _frame_average(frame).alias("a")
-
-    head_count = F.least(F.col("_w"), F.lit(frame_rows)).cast("int")
-    heads = F.transform(
-        F.sequence(F.lit(1), head_count),
-        lambda j: F.struct(
-            *position_metrics(j),
-            F.lit(1).cast("long").alias("n"),
-        ),
-    )
+    one = F.struct(F.col("_r").alias("r"), F.col("_a").alias("a"), F.lit(1).cast("long").alias("n"))
     tail = F.struct(
-        repeat_return.alias("r"),
-        _frame_average(F.array_repeat(value, frame_rows)).alias("a"),
-        (F.col("_w") - frame_rows).cast("long").alias("n"),
-    )
-    runs = runs.withColumn(
-        "_out",
-        F.when(F.col("_w") > frame_rows, F.concat(heads, F.array(tail))).otherwise(heads),
+        daily_return(value, value).alias("r"), F.col("_a").alias("a"), (F.col("_w") - frame_rows).alias("n")
     )
+    has_tail = (F.col("_copy") == frame_rows) & (F.col("_w") > frame_rows)
+    out = metrics.withColumn("_out", F.when(has_tail, F.array(one, tail)).otherwise(F.array(one)))
     # explode_outer: the array is never empty, and the outer form keeps the
-    # optimizer from copying the whole array expression into a size filter.
-    return runs.select(*tuple_cols, F.explode_outer("_out").alias("_m")).select(
+    # optimizer from copying the array expression into a size filter.
+    return out.select(*tuple_cols, F.explode_outer("_out").alias("_m")).select(
         *tuple_cols,
         F.col("_m.r").alias(return_name),
         F.col("_m.a").alias(average_name),
@@ -144,28 +112,6 @@ def sequence_metrics(
     )
 
 
-def expand_counts(rows: DataFrame, count_col: str = "_count", chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
-    """Turn rows carrying a repetition count into that many plain rows.
-
-    Each row is first cut into chunks of at most ``chunk_rows`` copies and
-    only these compact chunk rows are shuffled (hashed over all columns and
-    the chunk number) before the copies are generated, so a row repeated
-    millions of times is generated by many tasks, not one.
-    """
-    columns = [c for c in rows.columns if c != count_col]
-    n = F.col(count_col).cast("long")
-    chunk = F.lit(chunk_rows).cast("long")
-    chunks = (
-        rows.where(n > 0)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk).cast("long"))))
-        .withColumn("_rows", F.least(chunk, n - F.col("_chunk") * chunk).cast("int"))
-        .repartition(F.xxhash64(*columns, "_chunk"))
-    )
-    return chunks.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_rows"))).alias("_one")).select(
-        *columns
-    )
-
-
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` treating NULL as equal to NULL; keeps the left key columns.
 
@@ -195,14 +141,15 @@ def run_sequence_metrics(
     The metrics of a row depend only on the values before it, so rows are
     grouped into *runs*: consecutive rows sharing the order columns up to
     and including ``value_col`` (for bars: symbol, date and close). The
-    window runs over runs, whose number per partition is bounded by the
-    calendar and restated values, not by how many copies or variants each
-    run holds. Inside a run, a row's position only matters for the first
-    ``frame_rows`` positions: the first ``frame_rows`` distinct rows of
-    each run are picked with a rank filter (a partial per-group limit
-    before the shuffle), their start positions come from a window over at
-    most ``frame_rows`` rows, and every other row takes the run's shared
-    tail values. ``order_cols`` must list every column of the row.
+    window runs over runs capped at ``frame_rows`` positions, whose number
+    per partition is bounded by the calendar and restated values, not by how
+    many copies or variants a run holds. Inside a run, a row's position only
+    matters for the first ``frame_rows`` positions: the first ``frame_rows``
+    distinct rows of each run are picked with a rank filter (a partial
+    per-group limit before the shuffle), their start positions come from a
+    window over at most ``frame_rows`` rows, and every later row takes the
+    run's shared tail values. ``order_cols`` must list every column of the
+    row.
     """
     k = list(order_cols).index(value_col)
     run_cols = [partition_col, *order_cols[: k + 1]]
@@ -211,41 +158,15 @@ def run_sequence_metrics(
 
     tuples = rows.groupBy(*tuple_cols).agg(F.count(F.lit(1)).alias("_w"))
     runs = tuples.groupBy(*run_cols).agg(F.sum("_w").alias("_w"))
-
-    order = [F.col(c).asc_nulls_last() for c in order_cols[: k + 1]]
-    w = Window.partitionBy(partition_col).orderBy(*order)
-    back = frame_rows - 1
+    positions = _capped_window_metrics(runs, partition_col, order_cols[: k + 1], value_col, frame_rows)
     value = F.col(value_col)
-    runs = runs.withColumn("_prev_value", F.lag(value_col).over(w)).withColumn(
-        "_prev_runs",
-        F.collect_list(F.struct(F.col("_w").alias("w"), value.alias("v"))).over(w.rowsBetween(-back, -1)),
-    )
-    history = F.slice(
-        F.reverse(
-            F.flatten(
-                F.transform("_prev_runs", lambda r: F.array_repeat(r["v"], F.least(r["w"], F.lit(back)).cast("int")))
-            )
-        ),
-        1,
-        back,
-    )
-    runs = runs.withColumn("_history", history)
-    repeat_return = daily_return(value, value)
-    first_return = daily_return(value, F.col("_prev_value"))
-
-    def head(j: Column) -> Column:
-        earlier = F.reverse(F.slice(F.col("_history"), F.lit(1), F.lit(frame_rows) - j))
-        frame = F.concat(earlier, F.array_repeat(value, j.cast("int")))
-        ret = F.when(j == 1, first_return).otherwise(repeat_return)
-        return F.struct(ret.alias("r"), _frame_average(frame).alias("a"))
-
-    head_count = F.least(F.col("_w"), F.lit(frame_rows)).cast("int")
-    runs = runs.select(
+    positions = positions.select(
         *run_cols,
-        F.transform(F.sequence(F.lit(1), head_count), head).alias("_heads"),
-        F.struct(
-            repeat_return.alias("r"), _frame_average(F.array_repeat(value, frame_rows)).alias("a")
-        ).alias("_tail"),
+        F.col("_copy").cast("long").alias("_j"),
+        "_r",
+        "_a",
+        daily_return(value, value).alias("_tail_r"),
+        F.col("_w").alias("_run_w"),
     )
 
     in_run = Window.partitionBy(*run_cols).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
@@ -253,28 +174,49 @@ def run_sequence_metrics(
     first = first.withColumn(
         "_p0", F.coalesce(F.sum("_w").over(in_run.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select(*tuple_cols, "_p0")
-
     marked = _null_safe_join(tuples, first, tuple_cols, "left").withColumn(
-        "_p0", F.coalesce(F.col("_p0"), F.lit(frame_rows))
+        "_p0", F.coalesce(F.col("_p0"), F.lit(frame_rows)).cast("long")
     )
-    joined = _null_safe_join(marked, runs, run_cols, "inner")
 
+    # Each row's positions inside its run: the capped ones one by one, the
+    # rest (positions past frame_rows) folded onto position frame_rows.
     p0, wt = F.col("_p0"), F.col("_w")
     last_head = F.least(p0 + wt, F.lit(frame_rows))
-    heads = F.transform(
-        F.when(p0 < last_head, F.sequence(p0 + 1, last_head)).otherwise(F.array().cast("array<bigint>")),
-        lambda j: F.struct(
-            F.col("_heads")[(j - 1).cast("int")]["r"].alias("r"),
-            F.col("_heads")[(j - 1).cast("int")]["a"].alias("a"),
-            F.lit(1).cast("long").alias("n"),
-        ),
-    )
+    heads = F.when(p0 < last_head, F.sequence(p0 + 1, last_head)).otherwise(F.array().cast("array<bigint>"))
+    heads = F.transform(heads, lambda j: F.struct(j.alias("j"), F.lit(1).cast("long").alias("n"), F.lit(False).alias("t")))
     tail_n = p0 + wt - F.greatest(p0, F.lit(frame_rows))
-    tail = F.struct(F.col("_tail.r").alias("r"), F.col("_tail.a").alias("a"), tail_n.cast("long").alias("n"))
-    out = joined.withColumn("_out", F.when(tail_n > 0, F.concat(heads, F.array(tail))).otherwise(heads))
-    return out.select(*tuple_cols, F.explode_outer("_out").alias("_m")).select(
+    tail = F.struct(F.lit(frame_rows).cast("long").alias("j"), tail_n.cast("long").alias("n"), F.lit(True).alias("t"))
+    slots = marked.select(
         *tuple_cols,
-        F.col("_m.r").alias(return_name),
-        F.col("_m.a").alias(average_name),
-        F.col("_m.n").alias(count_name),
+        F.explode_outer(F.when(tail_n > 0, F.concat(heads, F.array(tail))).otherwise(heads)).alias("_s"),
+    ).select(*tuple_cols, F.col("_s.j").alias("_j"), F.col("_s.n").alias(count_name), F.col("_s.t").alias("_is_tail"))
+
+    joined = _null_safe_join(slots, positions, [*run_cols, "_j"], "inner")
+    return joined.select(
+        *tuple_cols,
+        F.when(F.col("_is_tail"), F.col("_tail_r")).otherwise(F.col("_r")).alias(return_name),
+        F.col("_a").alias(average_name),
+        count_name,
+    )
+
+
+def expand_counts(rows: DataFrame, count_col: str = "_count", chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
+    """Turn rows carrying a repetition count into that many plain rows.
+
+    Each row is first cut into chunks of at most ``chunk_rows`` copies and
+    only these compact chunk rows are shuffled (hashed over all columns and
+    the chunk number) before the copies are generated, so a row repeated
+    millions of times is generated by many tasks, not one.
+    """
+    columns = [c for c in rows.columns if c != count_col]
+    n = F.col(count_col).cast("long")
+    chunk = F.lit(chunk_rows).cast("long")
+    chunks = (
+        rows.where(n > 0)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk).cast("long"))))
+        .withColumn("_rows", F.least(chunk, n - F.col("_chunk") * chunk).cast("int"))
+        .repartition(F.xxhash64(*columns, "_chunk"))
+    )
+    return chunks.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_rows"))).alias("_one")).select(
+        *columns
     )
