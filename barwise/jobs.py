@@ -460,3 +460,20 @@ def stream_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "stream-fetch-counts")
     stream = streams.response_stream(spark, folder, "bar_payloads", schemas.BAR_PAYLOAD, files_per_batch=1)
     return streams.stream_fetch_counts(spark, stream, f"{root}/store", f"{root}/checkpoint")
+
+
+# ---------------------------------------------------------------- risk
+
+
+def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """20-bar rolling volatility of daily returns per current bar, also annualized."""
+    from barwise.operators import bar_analytics
+
+    return bar_analytics.rolling_volatility(_current(spark, folder))
+
+
+def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's deepest close-to-peak fall over its current bars."""
+    from barwise.operators import bar_analytics
+
+    return bar_analytics.max_drawdown(_current(spark, folder))

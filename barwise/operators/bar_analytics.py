@@ -221,3 +221,48 @@ def bar_revisions(elements: DataFrame) -> DataFrame:
         "first_close",
         "last_close",
     )
+
+
+# Trading days per year used to annualize daily volatility.
+TRADING_DAYS = 252
+
+
+def rolling_volatility(bars: DataFrame, frame_rows: int = 20) -> DataFrame:
+    """Per current bar: the sample standard deviation of the daily returns of
+    this bar and up to ``frame_rows - 1`` bars before it, and that figure
+    annualized with the square root of 252 trading days. NULL until two
+    returns are in the frame."""
+    w = _by_symbol()
+    with_ret = with_returns(bars)
+    vol = F.stddev_samp("daily_return").over(w.rowsBetween(-(frame_rows - 1), 0))
+    return with_ret.select(
+        "symbol",
+        "date",
+        "timestamp",
+        "daily_return",
+        vol.alias("volatility_20"),
+        (vol * F.sqrt(F.lit(float(TRADING_DAYS)))).alias("annualized_volatility"),
+    )
+
+
+def max_drawdown(bars: DataFrame) -> DataFrame:
+    """Per symbol: the deepest fall of the close below its running peak.
+
+    drawdown = close / highest earlier-or-same close - 1 (NULL for a NULL
+    close or a zero peak). Returns the smallest drawdown, the date of that
+    trough (earliest on ties), the trough close and the peak it fell from.
+    """
+    w = _by_symbol().rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max("close_price").over(w)
+    marked = bars.select("symbol", "date", "timestamp", "close_price", peak.alias("peak_close"))
+    marked = marked.withColumn("drawdown", F.try_divide(F.col("close_price"), F.col("peak_close")) - 1)
+    trough = marked.where(F.col("drawdown").isNotNull()).groupBy("symbol").agg(
+        F.min(F.struct("drawdown", "timestamp", "date", "close_price", "peak_close")).alias("m")
+    )
+    return trough.select(
+        "symbol",
+        F.col("m.drawdown").alias("max_drawdown"),
+        F.col("m.date").alias("trough_date"),
+        F.col("m.close_price").alias("trough_close"),
+        F.col("m.peak_close").alias("peak_close"),
+    )
