@@ -38,6 +38,30 @@ SCHEMA = (
 FIELDS = ["v", "vw", "o", "c", "h", "l", "t", "n"]
 
 
+def _arrow_types():
+    import pyarrow as pa
+
+    return {"v": pa.float64(), "vw": pa.float64(), "o": pa.float64(), "c": pa.float64(),
+            "h": pa.float64(), "l": pa.float64(), "t": pa.int64(), "n": pa.int32()}
+
+
+class _LazyTypes(dict):
+    def __missing__(self, key):
+        self.update(_arrow_types())
+        return dict.__getitem__(self, key)
+
+
+_ARROW_TYPES = _LazyTypes()
+
+
+def _arrow_schema():
+    import pyarrow as pa
+
+    return pa.schema(
+        [("symbol", pa.string()), ("index", pa.int32())] + [(name, _ARROW_TYPES[name]) for name in FIELDS]
+    )
+
+
 @dataclass
 class BarRequest(InputPartition):
     symbol: str
@@ -71,25 +95,6 @@ def _documents(url: str, api_key: str | None):
         url = doc.get("next_url")
 
 
-def _row(symbol: str, index: int, bar: dict) -> tuple:
-    def num(name, cast):
-        value = bar.get(name)
-        return None if value is None else cast(value)
-
-    return (
-        symbol,
-        index,
-        num("v", float),
-        num("vw", float),
-        num("o", float),
-        num("c", float),
-        num("h", float),
-        num("l", float),
-        num("t", int),
-        num("n", int),
-    )
-
-
 class BarServiceReader(DataSourceReader):
     def __init__(self, options: dict):
         self.symbols = [s for s in options.get("symbols", "").split(",") if s != ""]
@@ -117,14 +122,29 @@ class BarServiceReader(DataSourceReader):
         return parts
 
     def read(self, partition: BarRequest):
+        """One Arrow record batch per response document (columnar transfer to the JVM)."""
+        import pyarrow as pa
+
         for doc in _documents(partition.url, self.api_key):
             results = doc.get("results")
             if results is None:
                 if self.strict and doc.get("status") not in ("ERROR", "NOT_AUTHORIZED", "DELAYED"):
                     raise ValueError(f"response for {partition.symbol} has no results")
                 continue
-            for i, bar in enumerate(results):
-                yield _row(partition.symbol, i, bar)
+            if not results:
+                continue
+            columns = {name: [] for name in FIELDS}
+            for bar in results:
+                for name in FIELDS:
+                    columns[name].append(bar.get(name))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([partition.symbol] * len(results), pa.string()),
+                    pa.array(range(len(results)), pa.int32()),
+                    *[pa.array(columns[name], _ARROW_TYPES[name]) for name in FIELDS],
+                ],
+                schema=_arrow_schema(),
+            )
 
 
 class BarServiceDataSource(DataSource):
