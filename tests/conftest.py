@@ -55,13 +55,13 @@ def _norm(v):
     return v
 
 
-def _sort_key(row):
+def _sort_key(row, exact=False):
     key = []
     for v in row:
         if v is None:
             key.append((0, ""))
         elif isinstance(v, float):
-            key.append((1, f"{v:.6e}"))
+            key.append((1, repr(v) if exact else f"{v:.6e}"))
         else:
             key.append((2, str(v)))
     return key
@@ -73,8 +73,9 @@ def assert_same_rows(actual, expected, rel=1e-9, abs_tol=1e-9, ordered=False):
     e = [tuple(_norm(v) for v in r) for r in expected]
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
     if not ordered:
-        a = sorted(a, key=_sort_key)
-        e = sorted(e, key=_sort_key)
+        exact = rel == 0 and abs_tol == 0
+        a = sorted(a, key=lambda r: _sort_key(r, exact))
+        e = sorted(e, key=lambda r: _sort_key(r, exact))
     for i, (ra, re) in enumerate(zip(a, e)):
         assert len(ra) == len(re), f"row {i}: widths differ {ra} vs {re}"
         for va, ve in zip(ra, re):
