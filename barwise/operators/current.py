@@ -56,3 +56,20 @@ def current_bars_from_payloads(payloads: DataFrame) -> DataFrame:
     from barwise.sources.payloads import bar_elements
 
     return current_bars(bar_elements(payloads))
+
+
+def select_range(bars: DataFrame, symbols: list[str] | None = None, start=None, end=None) -> DataFrame:
+    """Bars of the given symbols between ``start`` and ``end`` (both included).
+
+    Filter after computing window metrics, or the first returns and
+    averages of the range change. The filters reach the Parquet scan when
+    ``bars`` reads a stored table.
+    """
+    cond = F.lit(True)
+    if symbols is not None:
+        cond = cond & F.col("symbol").isin(list(symbols))
+    if start is not None:
+        cond = cond & (F.col("date") >= F.lit(start).cast("date"))
+    if end is not None:
+        cond = cond & (F.col("date") <= F.lit(end).cast("date"))
+    return bars.where(cond)

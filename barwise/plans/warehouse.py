@@ -42,6 +42,11 @@ def drop_relation(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def scan_relation(spark: SparkSession, name: str) -> DataFrame:
+    """Read a stored table or a view by name."""
+    return spark.table(name)
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 

@@ -133,3 +133,28 @@ def read_bar_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def read_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Element rows of every economic-series response under ``folder``, as text."""
     return observation_elements(load_observation_payloads(spark, folder))
+
+
+def read_observation_files(spark: SparkSession, path: str, series_id: str | None = None) -> DataFrame:
+    """Series responses landed as JSON documents (``{"observations": [...]}``).
+
+    Each file holds one multi-line document; the series comes from the
+    request, so it is given here or read from a ``series_id=`` folder.
+    """
+    document = T.StructType([T.StructField("observations", T.ArrayType(schemas.OBSERVATION_ELEMENT))])
+    docs = spark.read.schema(document).json(path, multiLine=True)
+    if series_id is not None:
+        docs = docs.withColumn("series_id", F.lit(series_id))
+    return docs
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Append per-symbol (or per-request) batches by column name.
+
+    Columns missing from a batch are filled with NULL and duplicates are
+    kept. For many batches prefer one multi-file scan of their folder.
+    """
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
