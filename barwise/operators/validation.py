@@ -8,7 +8,7 @@ flag rows (not over the payloads) removes. Nothing fails the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.parsing import is_decimal_number, is_iso_date
@@ -39,11 +39,34 @@ def bar_payload_flags(payloads: DataFrame) -> DataFrame:
         .alias("reason"),
     ).where(F.col("reason").isNotNull())
 
-    elements = payloads.select("response_id", "symbol", F.posexplode("results").alias("index", "e")).select(
-        "response_id", "symbol", F.col("index").cast("int").alias("index"), "e.*"
+    # Whether each element's t repeats an earlier element's t, decided inside
+    # the row: sort (t, position) pairs once, flag neighbours with equal t,
+    # sort the flags back into list order and explode them zipped with the
+    # elements. No element is shuffled to find repeats within its own list.
+    pairs = F.array_sort(F.transform("results", lambda x, i: F.named_struct(F.lit("t"), x["t"], F.lit("i"), i)))
+    sorted_pairs = F.col("_pairs")
+    flagged = F.transform(
+        sorted_pairs,
+        lambda p, k: F.named_struct(
+            F.lit("i"),
+            p["i"],
+            F.lit("d"),
+            F.coalesce((k > 0) & (p["t"] == F.get(sorted_pairs, k - 1)["t"]), F.lit(False)),
+        ),
+    )
+    flags = F.transform(F.array_sort(flagged), lambda f: f["d"])
+    elements = (
+        payloads.select("response_id", "symbol", "results", pairs.alias("_pairs"))
+        .select("response_id", "symbol", "results", flags.alias("_flags"))
+        .select("response_id", "symbol", F.posexplode(F.arrays_zip("results", "_flags")).alias("index", "z"))
+        .select(
+            "response_id",
+            "symbol",
+            F.col("index").cast("int").alias("index"),
+            F.col("z._flags").alias("_repeat"),
+            "z.results.*",
+        )
     )
-    elements = elements.withColumn("_first_at", F.min("index").over(Window.partitionBy("response_id", "t")))
-    first_at = F.col("_first_at")
     missing = F.lit(False)
     for f in ["v", "vw", "o", "c", "h", "l", "n"]:
         missing = missing | F.col(f).isNull()
@@ -57,7 +80,7 @@ def bar_payload_flags(payloads: DataFrame) -> DataFrame:
     reasons = F.array_compact(
         F.array(
             F.when(F.col("t").isNull(), F.lit("no_timestamp")),
-            F.when(F.col("t").isNotNull() & (F.col("index") > first_at), F.lit("duplicate_t")),
+            F.when(F.col("_repeat"), F.lit("duplicate_t")),
             F.when(missing, F.lit("missing_value")),
             F.when(bad_range, F.lit("bad_range")),
         )
