@@ -349,15 +349,21 @@ def watchlist_normalized(spark: SparkSession, folder: str) -> DataFrame:
 def select_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Current bars restricted to each watchlist's symbols and date ranges."""
     from barwise.operators.watchlists import select_universe as select
+    from barwise.operators.watchlists import year_span_of_elements
 
-    return select(_current(spark, folder), _watchlist(spark, folder))
+    elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
+    span = year_span_of_elements(elements)
+    return select(_current(spark, folder), _watchlist(spark, folder), span)
 
 
 def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per watchlist entry: current bars inside its range, first and last date."""
     from barwise.operators.watchlists import watchlist_coverage as coverage
+    from barwise.operators.watchlists import year_span_of_elements
 
-    return coverage(_current(spark, folder), _watchlist(spark, folder))
+    elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
+    span = year_span_of_elements(elements)
+    return coverage(_current(spark, folder), _watchlist(spark, folder), span)
 
 
 # ---------------------------------------------------------------- ingest and refresh
