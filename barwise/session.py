@@ -44,3 +44,11 @@ def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> Data
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a directory, asked of the path's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()

@@ -26,15 +26,22 @@ def response_stream(
     schema,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>*.parquet``) under ``folder``.
+    """Stream the Parquet files of ``table`` under ``folder``, in arrival order.
 
-    Files are taken in arrival order; ``files_per_batch`` bounds the size of
+    A table stored as a folder (``<folder>/<table>.parquet/part-*``) streams
+    that folder; a table stored as files named ``<table>*.parquet`` directly
+    in ``folder`` streams those files. ``files_per_batch`` bounds the size of
     a micro-batch.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    from barwise.session import is_directory
+
+    table_dir = f"{folder.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if is_directory(spark, table_dir):
+        return reader.parquet(table_dir)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def _run(query_builder, checkpoint: str, name: str):

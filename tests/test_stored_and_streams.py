@@ -129,3 +129,15 @@ def test_streams_over_many_batches_with_restart(spark, tmp_path, name):
     result = run(spark, stream(), str(tmp_path / "store"), str(tmp_path / "ckpt"))
     expected = run_duckdb(reference_sql(name), folder)
     assert_same_rows(result.collect(), expected)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    from barwise.streaming import jobs as streams
+
+    folder = data_dir("odd")
+    spark.read.parquet(f"{folder}/bar_payloads.parquet").repartition(3).write.parquet(str(tmp_path / "bar_payloads.parquet"))
+    from barwise import schemas
+
+    stream = streams.response_stream(spark, str(tmp_path), "bar_payloads", schemas.BAR_PAYLOAD, files_per_batch=1)
+    result = streams.stream_current_bars(spark, stream, str(tmp_path / "store"), str(tmp_path / "ckpt"))
+    assert_same_rows(result.collect(), run_duckdb(reference_sql("stream_current_bars"), folder))
