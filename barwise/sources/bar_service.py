@@ -38,32 +38,18 @@ SCHEMA = (
 FIELDS = ["v", "vw", "o", "c", "h", "l", "t", "n"]
 
 
-def _arrow_types():
-    import pyarrow as pa
-
-    return {"v": pa.float64(), "vw": pa.float64(), "o": pa.float64(), "c": pa.float64(),
-            "h": pa.float64(), "l": pa.float64(), "t": pa.int64(), "n": pa.int32()}
-
-
-class _LazyTypes(dict):
-    def __missing__(self, key):
-        self.update(_arrow_types())
-        return dict.__getitem__(self, key)
-
-
-_ARROW_TYPES = _LazyTypes()
-
-
 def _arrow_schema():
+    """Arrow schema of the rows (pyarrow is imported in the worker that reads)."""
     import pyarrow as pa
 
-    return pa.schema(
-        [("symbol", pa.string()), ("index", pa.int32())] + [(name, _ARROW_TYPES[name]) for name in FIELDS]
-    )
+    doubles = [(name, pa.float64()) for name in ["v", "vw", "o", "c", "h", "l"]]
+    return pa.schema([("symbol", pa.string()), ("index", pa.int32()), *doubles, ("t", pa.int64()), ("n", pa.int32())])
 
 
 @dataclass
 class BarRequest(InputPartition):
+    """One input partition: a symbol and the URL of its responses."""
+
     symbol: str
     url: str
 
@@ -137,13 +123,14 @@ class BarServiceReader(DataSourceReader):
             for bar in results:
                 for name in FIELDS:
                     columns[name].append(bar.get(name))
+            schema = _arrow_schema()
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([partition.symbol] * len(results), pa.string()),
                     pa.array(range(len(results)), pa.int32()),
-                    *[pa.array(columns[name], _ARROW_TYPES[name]) for name in FIELDS],
+                    *[pa.array(columns[name], schema.field(name).type) for name in FIELDS],
                 ],
-                schema=_arrow_schema(),
+                schema=schema,
             )
 
 
