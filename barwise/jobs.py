@@ -483,3 +483,21 @@ def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     from barwise.operators import bar_analytics
 
     return bar_analytics.max_drawdown(_current(spark, folder))
+
+
+def bar_metrics_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-bar metrics over current bars with the unemployment rate in force.
+
+    The flagship metrics computed straight from the responses (no landed
+    text, no join repetition): daily return, 50-bar moving average, price
+    change and intraday range per current bar, plus the latest rate observed
+    on or before the bar's date and that observation's date.
+    """
+    from barwise.operators import bar_analytics
+    from barwise.operators.observations import latest_observations
+
+    latest = latest_observations(payload_io.read_observations(spark, folder))
+    rates = latest.where(F.col("series_id") == schemas.UNEMPLOYMENT_SERIES).select(
+        F.col("date").alias("rate_date"), F.col("value").alias("unemployment_rate")
+    )
+    return bar_analytics.metrics_with_rate(_current(spark, folder), rates)

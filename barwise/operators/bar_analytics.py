@@ -266,3 +266,27 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
         F.col("m.close_price").alias("trough_close"),
         F.col("m.peak_close").alias("peak_close"),
     )
+
+
+def metrics_with_rate(bars: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per current bar: volume, close, the four bar metrics, and the rate in force.
+
+    ``rates`` holds one series as (rate_date, unemployment_rate); each bar
+    gets the latest rate dated on or before its date (as-of join), or NULL.
+    """
+    from barwise.operators.asof import asof_join
+
+    w = _by_symbol()
+    metrics = bars.select(
+        "symbol",
+        "date",
+        "timestamp",
+        "volume",
+        "close_price",
+        daily_return("close_price", F.lag("close_price").over(w)).alias("daily_return"),
+        F.avg("close_price").over(w.rowsBetween(-49, 0)).alias("moving_avg_50"),
+        price_change("close_price", "opening_price").alias("price_change"),
+        intraday_volatility("highest_price", "lowest_price").alias("intraday_volatility"),
+    )
+    joined = asof_join(metrics, rates, row_date="date", obs_date="rate_date", carry=("unemployment_rate",))
+    return joined.select(*metrics.columns, "rate_date", "unemployment_rate")

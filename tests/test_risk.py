@@ -17,3 +17,10 @@ def test_matches_reference_sql(spark, name, tables):
     expected = run_duckdb(reference_sql(name), folder)
     # Standard deviations differ between engines' summation schemes in the last bits.
     assert_same_rows(result, expected, rel=1e-7, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_current_metrics_with_rate(spark, tables):
+    folder = data_dir(tables)
+    result = jobs.bar_metrics_current(spark, folder).collect()
+    assert_same_rows(result, run_duckdb(reference_sql("bar_metrics_current"), folder))
