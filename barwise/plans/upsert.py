@@ -37,6 +37,10 @@ from barwise.operators.current import current_bars
 from barwise.sources.payloads import bar_elements
 
 
+# Marks a head argument the caller did not read; the store reads it itself.
+_UNREAD = object()
+
+
 @dataclass(frozen=True)
 class KeyedStore:
     """A folder of committed snapshots of a table with one row per key."""
@@ -69,21 +73,24 @@ class KeyedStore:
         head = self.head(spark)
         return None if head is None else spark.read.parquet(f"{head[1]}/applied")
 
-    def pending(self, spark: SparkSession, source: DataFrame) -> DataFrame:
+    def pending(self, spark: SparkSession, source: DataFrame, head=_UNREAD) -> DataFrame:
         """Rows of ``source`` whose unit has not been applied yet."""
-        done = self.applied(spark)
-        return source if done is None else source.join(done, self.unit, "left_anti")
+        head = self.head(spark) if head is _UNREAD else head
+        if head is None:
+            return source
+        return source.join(spark.read.parquet(f"{head[1]}/applied"), self.unit, "left_anti")
 
-    def merge(self, spark: SparkSession, candidates: DataFrame, units: DataFrame) -> bool:
+    def merge(self, spark: SparkSession, candidates: DataFrame, units: DataFrame, head=_UNREAD) -> bool:
         """Merge candidate rows from new units; commit a new snapshot.
 
         ``candidates`` has the store's columns; ``units`` lists the ids of
         the units they came from (duplicates allowed); callers filter the
         source to unapplied units first (see :meth:`pending`). Merging by
         ``max`` is idempotent, so a candidate from an applied unit changes
-        nothing. Returns False when no new unit was applied.
+        nothing. Returns False when no new unit was applied. ``head`` may
+        pass the store's current head, read once by the caller.
         """
-        head = self.head(spark)
+        head = self.head(spark) if head is _UNREAD else head
         units = units.select(self.unit).distinct()
         if head is not None:
             done = spark.read.parquet(f"{head[1]}/applied")
@@ -120,8 +127,9 @@ def bar_candidates(payloads: DataFrame) -> DataFrame:
 
 def upsert_current_bars(spark: SparkSession, store: KeyedStore, payloads: DataFrame) -> bool:
     """Apply every not-yet-applied response of ``payloads`` to the store."""
-    new = store.pending(spark, payloads)
-    return store.merge(spark, bar_candidates(new), new.select("response_id"))
+    head = store.head(spark)
+    new = store.pending(spark, payloads, head)
+    return store.merge(spark, bar_candidates(new), new.select("response_id"), head)
 
 
 def current_table(spark: SparkSession, store: KeyedStore) -> DataFrame:

@@ -81,7 +81,8 @@ def stream_observation_latest(spark: SparkSession, stream: DataFrame, store_root
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        new = store.pending(session, batch)
+        head = store.head(session)
+        new = store.pending(session, batch, head)
         usable = usable_observations(observation_elements(new)).select(
             "series_id",
             F.col("obs_date").alias("date"),
@@ -90,7 +91,7 @@ def stream_observation_latest(spark: SparkSession, stream: DataFrame, store_root
             "fetched_at",
             "index",
         )
-        store.merge(session, usable, new.select("response_id"))
+        store.merge(session, usable, new.select("response_id"), head)
 
     _run(stream.writeStream.foreachBatch(merge_batch), checkpoint, "observation_latest")
     rows = store.rows(spark)

@@ -216,3 +216,13 @@ def test_runs_of_varying_rows_match_brute_force(spark):
     from tests.conftest import assert_same_rows
 
     assert_same_rows(got, [tuple(None if isinstance(v, float) and v != v else v for v in r) for r in expected])
+
+
+def test_joined_rows_repeat_each_bar_once_per_macro_row(landing):
+    bars, macro = models.split_bars(landing), models.split_macro(landing)
+    rows = models.joined_rows(bars, macro).collect()
+    assert len(rows) == 8
+    assert sum(1 for r in rows if r.unemployment_rate == 3.9) == 4
+    assert rows[0].__fields__ == [*schemas.BAR_COLUMNS, "unemployment_rate"]
+    deduped = models.joined_rows(bars, macro, dedupe_macro=True).collect()
+    assert len(deduped) == 6 and sum(1 for r in deduped if r.unemployment_rate == 3.9) == 2
