@@ -427,14 +427,19 @@ def upsert_current_bars(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the responses not yet processed to the stored current-bar table.
 
-    The store remembers applied responses in each committed snapshot, so
-    this job can run on every new delivery and resumes cleanly after a stop;
-    here it runs on the whole response table against a fresh store.
+    The store lives at a stable place in the shared folder, keyed by the
+    input folder, and remembers the applied responses in each committed
+    snapshot: every run applies only what earlier runs did not, and a run
+    that stopped part way is completed by the next one.
     """
+    import hashlib
+
     from barwise.plans.upsert import current_bar_store, current_table
     from barwise.plans.upsert import upsert_current_bars as upsert
+    from barwise.session import shared_root
 
-    store = current_bar_store(scratch_path(spark, "incremental"))
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    store = current_bar_store(f"{shared_root(spark)}/barwise/stores/current-bars-{key}")
     upsert(spark, store, payload_io.load_bar_payloads(spark, folder))
     return current_table(spark, store)
 
