@@ -17,12 +17,13 @@ hot symbol in one task. Instead:
    ``ROWS BETWEEN frame_rows - 1 PRECEDING AND CURRENT ROW``, whole-stage
    code generated) over the capped rows gives, row for row, what it would
    give over all copies;
-3. copies past ``frame_rows`` all share the values of the last capped copy
-   (their frame lies inside the run), so they leave as one row with a
-   repetition count;
-4. :func:`expand_counts` turns counts back into rows, in bounded chunks
-   that are shuffled across tasks before being generated, or aggregates
-   weight by the count and never expand at all.
+3. copies past ``frame_rows`` have their whole frame inside the run, so
+   their values follow from the run's value alone; they are computed from
+   the run table without the window and leave as one row with a count;
+4. :func:`expand_counts` passes rows with a count of 1 straight through
+   and turns larger counts back into rows in bounded chunks that are
+   shuffled across tasks before being generated; aggregates weight by the
+   count and never expand at all.
 
 A window partition then holds at most ``frame_rows`` rows per distinct
 run, which the calendar and restated values bound, never the number of
@@ -93,22 +94,35 @@ def sequence_metrics(
         tuple_cols = [partition_col, *tuple_cols]
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
     runs = rows.groupBy(*tuple_cols).agg(F.sum(weight).alias("_w")).where(F.col("_w") > 0)
-    metrics = _capped_window_metrics(runs, partition_col, order_cols, value_col, frame_rows)
 
-    value = F.col(value_col)
-    one = F.struct(F.col("_r").alias("r"), F.col("_a").alias("a"), F.lit(1).cast("long").alias("n"))
-    tail = F.struct(
-        daily_return(value, value).alias("r"), F.col("_a").alias("a"), (F.col("_w") - frame_rows).alias("n")
+    # The first min(w, frame_rows) copies of each run, one row each, from the window.
+    metrics = _capped_window_metrics(runs, partition_col, order_cols, value_col, frame_rows)
+    heads = metrics.select(
+        *tuple_cols,
+        F.col("_r").alias(return_name),
+        F.col("_a").alias(average_name),
+        F.lit(1).cast("long").alias(count_name),
     )
-    has_tail = (F.col("_copy") == frame_rows) & (F.col("_w") > frame_rows)
-    out = metrics.withColumn("_out", F.when(has_tail, F.array(one, tail)).otherwise(F.array(one)))
-    # explode_outer: the array is never empty, and the outer form keeps the
-    # optimizer from copying the array expression into a size filter.
-    return out.select(*tuple_cols, F.explode_outer("_out").alias("_m")).select(
+    # Copies past frame_rows: their frame lies inside the run, so their values
+    # follow from the value alone (the same oldest-first sum the window does)
+    # and need no window; they leave as one row with a count.
+    value = F.col(value_col)
+    tails = runs.where(F.col("_w") > frame_rows).select(
         *tuple_cols,
-        F.col("_m.r").alias(return_name),
-        F.col("_m.a").alias(average_name),
-        F.col("_m.n").alias(count_name),
+        daily_return(value, value).alias(return_name),
+        _repeated_mean(value, frame_rows).alias(average_name),
+        (F.col("_w") - frame_rows).alias(count_name),
+    )
+    return heads.unionByName(tails)
+
+
+def _repeated_mean(value, n: int):
+    """Mean of ``n`` copies of a value, summed one by one as a window frame does."""
+    return F.aggregate(
+        F.array_repeat(value, n),
+        F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n")),
+        lambda a, x: F.when(x.isNull(), a).otherwise(F.struct((a["s"] + x).alias("s"), (a["n"] + 1).alias("n"))),
+        lambda a: F.when(a["n"] > 0, a["s"] / a["n"]),
     )
 
 
@@ -203,20 +217,25 @@ def run_sequence_metrics(
 def expand_counts(rows: DataFrame, count_col: str = "_count", chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
     """Turn rows carrying a repetition count into that many plain rows.
 
-    Each row is first cut into chunks of at most ``chunk_rows`` copies and
-    only these compact chunk rows are shuffled (hashed over all columns and
-    the chunk number) before the copies are generated, so a row repeated
-    millions of times is generated by many tasks, not one.
+    Rows with a count of 1 pass straight through. Repeated rows are cut
+    into chunks of at most ``chunk_rows`` copies and only these compact
+    chunk rows are shuffled (hashed over all columns and the chunk number)
+    before the copies are generated, so a row repeated millions of times is
+    generated by many tasks, not one. When the input is a union whose
+    branches carry a literal count of 1, Catalyst drops those branches from
+    the repeated side, so they are computed once.
     """
     columns = [c for c in rows.columns if c != count_col]
     n = F.col(count_col).cast("long")
+    single = rows.where(n == 1).select(*columns)
     chunk = F.lit(chunk_rows).cast("long")
     chunks = (
-        rows.where(n > 0)
+        rows.where(n > 1)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk).cast("long"))))
         .withColumn("_rows", F.least(chunk, n - F.col("_chunk") * chunk).cast("int"))
         .repartition(F.xxhash64(*columns, "_chunk"))
     )
-    return chunks.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_rows"))).alias("_one")).select(
+    repeated = chunks.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_rows"))).alias("_one")).select(
         *columns
     )
+    return single.unionByName(repeated)
