@@ -161,9 +161,10 @@ def run_sequence_metrics(
     matters for the first ``frame_rows`` positions: the first ``frame_rows``
     distinct rows of each run are picked with a rank filter (a partial
     per-group limit before the shuffle), their start positions come from a
-    window over at most ``frame_rows`` rows, and every later row takes the
-    run's shared tail values. ``order_cols`` must list every column of the
-    row.
+    window over at most ``frame_rows`` rows, and every later position takes
+    values that follow from the run's value alone. ``order_cols`` must list
+    every column of the row. Returns the same compressed form as
+    :func:`sequence_metrics`.
     """
     k = list(order_cols).index(value_col)
     run_cols = [partition_col, *order_cols[: k + 1]]
@@ -173,15 +174,7 @@ def run_sequence_metrics(
     tuples = rows.groupBy(*tuple_cols).agg(F.count(F.lit(1)).alias("_w"))
     runs = tuples.groupBy(*run_cols).agg(F.sum("_w").alias("_w"))
     positions = _capped_window_metrics(runs, partition_col, order_cols[: k + 1], value_col, frame_rows)
-    value = F.col(value_col)
-    positions = positions.select(
-        *run_cols,
-        F.col("_copy").cast("long").alias("_j"),
-        "_r",
-        "_a",
-        daily_return(value, value).alias("_tail_r"),
-        F.col("_w").alias("_run_w"),
-    )
+    positions = positions.select(*run_cols, F.col("_copy").cast("long").alias("_j"), "_r", "_a")
 
     in_run = Window.partitionBy(*run_cols).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
     first = tuples.withColumn("_rn", F.row_number().over(in_run)).where(F.col("_rn") <= frame_rows)
@@ -191,27 +184,28 @@ def run_sequence_metrics(
     marked = _null_safe_join(tuples, first, tuple_cols, "left").withColumn(
         "_p0", F.coalesce(F.col("_p0"), F.lit(frame_rows)).cast("long")
     )
-
-    # Each row's positions inside its run: the capped ones one by one, the
-    # rest (positions past frame_rows) folded onto position frame_rows.
     p0, wt = F.col("_p0"), F.col("_w")
-    last_head = F.least(p0 + wt, F.lit(frame_rows))
-    heads = F.when(p0 < last_head, F.sequence(p0 + 1, last_head)).otherwise(F.array().cast("array<bigint>"))
-    heads = F.transform(heads, lambda j: F.struct(j.alias("j"), F.lit(1).cast("long").alias("n"), F.lit(False).alias("t")))
-    tail_n = p0 + wt - F.greatest(p0, F.lit(frame_rows))
-    tail = F.struct(F.lit(frame_rows).cast("long").alias("j"), tail_n.cast("long").alias("n"), F.lit(True).alias("t"))
-    slots = marked.select(
-        *tuple_cols,
-        F.explode_outer(F.when(tail_n > 0, F.concat(heads, F.array(tail))).otherwise(heads)).alias("_s"),
-    ).select(*tuple_cols, F.col("_s.j").alias("_j"), F.col("_s.n").alias(count_name), F.col("_s.t").alias("_is_tail"))
 
-    joined = _null_safe_join(slots, positions, [*run_cols, "_j"], "inner")
-    return joined.select(
+    # Positions up to frame_rows: one row each, values from the capped window.
+    last_head = F.least(p0 + wt, F.lit(frame_rows))
+    slots = marked.where(p0 < last_head).select(*tuple_cols, F.explode(F.sequence(p0 + 1, last_head)).alias("_j"))
+    heads = _null_safe_join(slots, positions, [*run_cols, "_j"], "inner").select(
         *tuple_cols,
-        F.when(F.col("_is_tail"), F.col("_tail_r")).otherwise(F.col("_r")).alias(return_name),
+        F.col("_r").alias(return_name),
         F.col("_a").alias(average_name),
-        count_name,
+        F.lit(1).cast("long").alias(count_name),
+    )
+    # Positions past frame_rows: the frame lies inside the run, so the values
+    # follow from the value alone; one row with a count per distinct row.
+    value = F.col(value_col)
+    tail_n = p0 + wt - F.greatest(p0, F.lit(frame_rows))
+    tails = marked.where(tail_n > 0).select(
+        *tuple_cols,
+        daily_return(value, value).alias(return_name),
+        _repeated_mean(value, frame_rows).alias(average_name),
+        tail_n.cast("long").alias(count_name),
     )
+    return heads.unionByName(tails)
 
 
 def expand_counts(rows: DataFrame, count_col: str = "_count", chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
