@@ -424,22 +424,20 @@ def upsert_current_bars(spark: SparkSession, folder: str) -> DataFrame:
     return current_table(spark, store)
 
 
-def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Apply the responses not yet processed to the stored current-bar table.
 
-    The store lives at a stable place in the shared folder, keyed by the
-    input folder, and remembers the applied responses in each committed
-    snapshot: every run applies only what earlier runs did not, and a run
-    that stopped part way is completed by the next one.
+    The store remembers the applied responses in each committed snapshot, so
+    every run applies only what earlier runs did not, and a run that stopped
+    part way is completed by the next one. Pass the same ``store_root`` on
+    every run over an append-only response folder; without it the job
+    starts a fresh store (a full rebuild), which can never go stale if the
+    input was rewritten rather than appended.
     """
-    import hashlib
-
     from barwise.plans.upsert import current_bar_store, current_table
     from barwise.plans.upsert import upsert_current_bars as upsert
-    from barwise.session import shared_root
 
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    store = current_bar_store(f"{shared_root(spark)}/barwise/stores/current-bars-{key}")
+    store = current_bar_store(store_root or scratch_path(spark, "incremental"))
     upsert(spark, store, payload_io.load_bar_payloads(spark, folder))
     return current_table(spark, store)
 

@@ -141,3 +141,11 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
     stream = streams.response_stream(spark, str(tmp_path), "bar_payloads", schemas.BAR_PAYLOAD, files_per_batch=1)
     result = streams.stream_current_bars(spark, stream, str(tmp_path / "store"), str(tmp_path / "ckpt"))
     assert_same_rows(result.collect(), run_duckdb(reference_sql("stream_current_bars"), folder))
+
+
+def test_incremental_job_with_a_kept_store(spark, tmp_path):
+    folder = data_dir("odd")
+    first = jobs.incremental_refresh(spark, folder, str(tmp_path / "store")).collect()
+    again = jobs.incremental_refresh(spark, folder, str(tmp_path / "store")).collect()
+    assert_same_rows(again, first, rel=0, abs_tol=0)
+    assert_same_rows(first, run_duckdb(reference_sql("incremental_refresh"), folder))
