@@ -504,3 +504,22 @@ def bar_metrics_current(spark: SparkSession, folder: str) -> DataFrame:
         F.col("date").alias("rate_date"), F.col("value").alias("unemployment_rate")
     )
     return bar_analytics.metrics_with_rate(_current(spark, folder), rates)
+
+
+def fetch_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and fetch day: bars first delivered that day and how late they came."""
+    from barwise.operators import bar_analytics
+
+    elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
+    return bar_analytics.fetch_latency(elements)
+
+
+def watchlist_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per watchlist and date: the mean daily return of its current bars in range."""
+    from barwise.operators import bar_analytics
+    from barwise.operators.watchlists import watchlist_returns as returns
+    from barwise.operators.watchlists import year_span_of_elements
+
+    elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
+    bars = bar_analytics.with_returns(_current(spark, folder))
+    return returns(bars, _watchlist(spark, folder), year_span_of_elements(elements))

@@ -290,3 +290,30 @@ def metrics_with_rate(bars: DataFrame, rates: DataFrame) -> DataFrame:
     )
     joined = asof_join(metrics, rates, row_date="date", obs_date="rate_date", carry=("unemployment_rate",))
     return joined.select(*metrics.columns, "rate_date", "unemployment_rate")
+
+
+def fetch_latency(elements: DataFrame) -> DataFrame:
+    """How long after its date each bar was first delivered, per symbol and fetch day.
+
+    For every (symbol, t) the first delivery is the earliest ``fetched_at`` of
+    any element carrying it (a partial aggregate, so repeated deliveries
+    collapse map-side); latency is whole days from the bar's UTC date to the
+    UTC date of that first fetch. One row per (symbol, first fetch day):
+    bars first delivered that day and their mean and largest latency.
+    """
+    first = (
+        elements.where(F.col("t").isNotNull())
+        .groupBy("symbol", "t")
+        .agg(F.min("fetched_at").alias("first_fetch"))
+        .select(
+            "symbol",
+            epoch_ms_to_date("t").alias("date"),
+            epoch_ms_to_date(F.unix_millis("first_fetch")).alias("fetch_date"),
+        )
+    )
+    latency = F.datediff("fetch_date", "date")
+    return first.groupBy("symbol", "fetch_date").agg(
+        F.count("*").alias("bars"),
+        F.avg(latency).alias("mean_latency_days"),
+        F.max(latency).cast("int").alias("max_latency_days"),
+    )

@@ -24,3 +24,11 @@ def test_current_metrics_with_rate(spark, tables):
     folder = data_dir(tables)
     result = jobs.bar_metrics_current(spark, folder).collect()
     assert_same_rows(result, run_duckdb(reference_sql("bar_metrics_current"), folder))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["fetch_latency", "watchlist_returns"])
+def test_monitoring_jobs(spark, name, tables):
+    folder = data_dir(tables)
+    result = getattr(jobs, name)(spark, folder).collect()
+    assert_same_rows(result, run_duckdb(reference_sql(name), folder))
