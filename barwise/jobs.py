@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise import schemas
-from barwise.operators.sequence import expand_counts
-from barwise.plans import models, reports, warehouse
-from barwise.session import scratch_path
+from barwise.operators import asof, bar_analytics, current, observations, validation, watchlists
+from barwise.plans import ingest, models, quality, refresh, reports, upsert, warehouse
+from barwise.session import read_table, scratch_path
 from barwise.sources import landing as landing_io
 from barwise.sources import payloads as payload_io
+from barwise.streaming import jobs as streams
 
 DATABASE = "market"
 
@@ -171,9 +172,7 @@ def build_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    from barwise.operators.current import current_bars
-
-    return current_bars(payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder)))
+    return current.current_bars(payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder)))
 
 
 def read_bar_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,98 +187,72 @@ def read_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_bar_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Return, 50-bar average, price change and intraday range over current bars."""
-    from barwise.operators import bar_analytics
-
     return bar_analytics.bar_metrics(_current(spark, folder))
 
 
 def top_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest daily returns of each date (ties at the cut kept)."""
-    from barwise.operators import bar_analytics
-
     return bar_analytics.top_returns_by_date(_current(spark, folder), 10)
 
 
 def monthly_bar_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Current daily bars rolled up to one bar per symbol and month."""
-    from barwise.operators import bar_analytics
-
     return bar_analytics.monthly_rollup(_current(spark, folder))
 
 
 def market_breadth_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: symbols traded, advancing, declining, mean close, total volume."""
-    from barwise.operators import bar_analytics
-
     return bar_analytics.market_breadth(_current(spark, folder))
 
 
 def approx_distinct_symbols_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct symbols with bars per month (sketch, within 5%)."""
-    from barwise.operators import bar_analytics
-
     elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
     return bar_analytics.distinct_symbols_by_month(elements)
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: number of returns and estimated median and 90th percentile."""
-    from barwise.operators import bar_analytics
-
     return bar_analytics.return_quantiles(_current(spark, folder))
 
 
 def approx_volume_median(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol: number of volumes and the estimated median daily volume."""
-    from barwise.operators import bar_analytics
-
     return bar_analytics.volume_medians(_current(spark, folder))
 
 
 def latest_bar_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's most recent current bar."""
-    from barwise.operators import bar_analytics
-
     return bar_analytics.latest_bar(_current(spark, folder))
 
 
 def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol: span of current bars and weekdays inside it without a bar."""
-    from barwise.operators import bar_analytics
-
     return bar_analytics.symbol_coverage(_current(spark, folder))
 
 
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Breaks of more than four calendar days between a symbol's consecutive bars."""
-    from barwise.operators import bar_analytics
-
     return bar_analytics.history_gaps(_current(spark, folder))
 
 
 def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Bars whose values changed between fetches of the same symbol and time."""
-    from barwise.operators import bar_analytics
-
     elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
     return bar_analytics.bar_revisions(elements)
 
 
 def validate_bar_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine flags for bar responses and elements, stored as their own table."""
-    from barwise.operators.validation import bar_payload_flags
-
     warehouse.ensure_database(spark, DATABASE)
-    flags = bar_payload_flags(payload_io.load_bar_payloads(spark, folder))
+    flags = validation.bar_payload_flags(payload_io.load_bar_payloads(spark, folder))
     return warehouse.materialize(spark, flags, scratch_path(spark, "bar-flags"), f"{DATABASE}.bar_payload_flags")
 
 
 def validate_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine flags for series responses and observations, stored as their own table."""
-    from barwise.operators.validation import observation_flags
-
     warehouse.ensure_database(spark, DATABASE)
-    flags = observation_flags(payload_io.load_observation_payloads(spark, folder))
+    flags = validation.observation_flags(payload_io.load_observation_payloads(spark, folder))
     return warehouse.materialize(
         spark, flags, scratch_path(spark, "observation-flags"), f"{DATABASE}.observation_flags"
     )
@@ -287,37 +260,28 @@ def validate_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def observation_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Latest usable value of every series and date across all vintages."""
-    from barwise.operators.observations import latest_observations
-
-    return latest_observations(payload_io.read_observations(spark, folder))
+    return observations.latest_observations(payload_io.read_observations(spark, folder))
 
 
 def observation_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Per series and date, how the value changed between vintages."""
-    from barwise.operators.observations import observation_revisions as revisions
-
-    return revisions(payload_io.read_observations(spark, folder))
+    return observations.observation_revisions(payload_io.read_observations(spark, folder))
 
 
 def rate_asof_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each current bar with the latest unemployment rate dated on or before it."""
-    from barwise.operators.asof import asof_join
-    from barwise.operators.observations import latest_observations
-
-    latest = latest_observations(payload_io.read_observations(spark, folder))
+    latest = observations.latest_observations(payload_io.read_observations(spark, folder))
     rates = latest.where(F.col("series_id") == schemas.UNEMPLOYMENT_SERIES).select(
         F.col("date").alias("rate_date"), F.col("value").alias("unemployment_rate")
     )
     bars = _current(spark, folder).select("symbol", "date", "timestamp", "close_price")
-    joined = asof_join(bars, rates, row_date="date", obs_date="rate_date", carry=("unemployment_rate",))
+    joined = asof.asof_join(bars, rates, row_date="date", obs_date="rate_date", carry=("unemployment_rate",))
     return joined.select("symbol", "date", "timestamp", "close_price", "rate_date", "unemployment_rate")
 
 
 def unmatched_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Unemployment-rate observations that the exact-date join attaches to no bar."""
-    from barwise.operators.observations import series_snapshot
-
-    obs = series_snapshot(payload_io.load_observation_payloads(spark, folder))
+    obs = observations.series_snapshot(payload_io.load_observation_payloads(spark, folder))
     bar_dates = _current(spark, folder).select("date").distinct()
     missing = obs.join(bar_dates, "date", "left_anti")
     return missing.select("date", "value", (F.weekday("date") + 1).cast("int").alias("weekday"))
@@ -325,45 +289,33 @@ def unmatched_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_vs_payload_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Landed bars against current bars from the responses: the disagreements."""
-    from barwise.plans.quality import reconcile_landing
-
-    return reconcile_landing(_landing(spark, folder), _current(spark, folder))
+    return quality.reconcile_landing(_landing(spark, folder), _current(spark, folder))
 
 
 # ---------------------------------------------------------------- watchlists
 
 
 def _watchlist(spark: SparkSession, folder: str) -> DataFrame:
-    from barwise.session import read_table
-
     return read_table(spark, folder, "watchlist", schemas.WATCHLIST)
 
 
 def watchlist_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """One entry per list and normalized symbol with a merged date range."""
-    from barwise.operators.watchlists import normalized_entries
-
-    return normalized_entries(_watchlist(spark, folder))
+    return watchlists.normalized_entries(_watchlist(spark, folder))
 
 
 def select_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Current bars restricted to each watchlist's symbols and date ranges."""
-    from barwise.operators.watchlists import select_universe as select
-    from barwise.operators.watchlists import year_span_of_elements
-
     elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
-    span = year_span_of_elements(elements)
-    return select(_current(spark, folder), _watchlist(spark, folder), span)
+    span = watchlists.year_span_of_elements(elements)
+    return watchlists.select_universe(_current(spark, folder), _watchlist(spark, folder), span)
 
 
 def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per watchlist entry: current bars inside its range, first and last date."""
-    from barwise.operators.watchlists import watchlist_coverage as coverage
-    from barwise.operators.watchlists import year_span_of_elements
-
     elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
-    span = year_span_of_elements(elements)
-    return coverage(_current(spark, folder), _watchlist(spark, folder), span)
+    span = watchlists.year_span_of_elements(elements)
+    return watchlists.watchlist_coverage(_current(spark, folder), _watchlist(spark, folder), span)
 
 
 # ---------------------------------------------------------------- ingest and refresh
@@ -371,9 +323,7 @@ def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_integrated(spark: SparkSession, folder: str) -> DataFrame:
     """Integrated table from all responses, landed as text and registered."""
-    from barwise.plans.ingest import ingest
-
-    return ingest(
+    return ingest.ingest(
         spark,
         payload_io.load_bar_payloads(spark, folder),
         payload_io.load_observation_payloads(spark, folder),
@@ -384,19 +334,15 @@ def ingest_integrated(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Integrated rows written as landed text, then read back with the strict scan."""
-    from barwise.plans.ingest import integrate
-
     path = scratch_path(spark, "landing")
-    rows = integrate(payload_io.load_bar_payloads(spark, folder), payload_io.load_observation_payloads(spark, folder))
+    rows = ingest.integrate(payload_io.load_bar_payloads(spark, folder), payload_io.load_observation_payloads(spark, folder))
     landing_io.write_landing(rows, path)
     return landing_io.read_landing(spark, path)
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, land and rebuild all seven relations; one row per relation with its size."""
-    from barwise.plans.refresh import refresh
-
-    return refresh(
+    return refresh.refresh(
         spark,
         payload_io.load_bar_payloads(spark, folder),
         payload_io.load_observation_payloads(spark, folder),
@@ -414,14 +360,11 @@ def upsert_current_bars(spark: SparkSession, folder: str) -> DataFrame:
     Runs the merge twice: the second run finds every response applied and
     leaves the table as it is.
     """
-    from barwise.plans.upsert import current_bar_store, current_table
-    from barwise.plans.upsert import upsert_current_bars as upsert
-
-    store = current_bar_store(scratch_path(spark, "current-bars"))
+    store = upsert.current_bar_store(scratch_path(spark, "current-bars"))
     payloads = payload_io.load_bar_payloads(spark, folder)
-    upsert(spark, store, payloads)
-    upsert(spark, store, payloads)
-    return current_table(spark, store)
+    upsert.upsert_current_bars(spark, store, payloads)
+    upsert.upsert_current_bars(spark, store, payloads)
+    return upsert.current_table(spark, store)
 
 
 def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -434,18 +377,13 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
     starts a fresh store (a full rebuild), which can never go stale if the
     input was rewritten rather than appended.
     """
-    from barwise.plans.upsert import current_bar_store, current_table
-    from barwise.plans.upsert import upsert_current_bars as upsert
-
-    store = current_bar_store(store_root or scratch_path(spark, "incremental"))
-    upsert(spark, store, payload_io.load_bar_payloads(spark, folder))
-    return current_table(spark, store)
+    store = upsert.current_bar_store(store_root or scratch_path(spark, "incremental"))
+    upsert.upsert_current_bars(spark, store, payload_io.load_bar_payloads(spark, folder))
+    return upsert.current_table(spark, store)
 
 
 def stream_current_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Bar responses read as a stream and upserted into the current-bar table."""
-    from barwise.streaming import jobs as streams
-
     root = scratch_path(spark, "stream-current-bars")
     stream = streams.response_stream(spark, folder, "bar_payloads", schemas.BAR_PAYLOAD, files_per_batch=1)
     return streams.stream_current_bars(spark, stream, f"{root}/store", f"{root}/checkpoint")
@@ -453,8 +391,6 @@ def stream_current_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_observation_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Series responses read as a stream; latest value per series and date kept."""
-    from barwise.streaming import jobs as streams
-
     root = scratch_path(spark, "stream-observations")
     stream = streams.response_stream(
         spark, folder, "observation_payloads", schemas.OBSERVATION_PAYLOAD, files_per_batch=1
@@ -464,8 +400,6 @@ def stream_observation_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Responses, bars and failures per symbol and fetch day from a response stream."""
-    from barwise.streaming import jobs as streams
-
     root = scratch_path(spark, "stream-fetch-counts")
     stream = streams.response_stream(spark, folder, "bar_payloads", schemas.BAR_PAYLOAD, files_per_batch=1)
     return streams.stream_fetch_counts(spark, stream, f"{root}/store", f"{root}/checkpoint")
@@ -476,15 +410,11 @@ def stream_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """20-bar rolling volatility of daily returns per current bar, also annualized."""
-    from barwise.operators import bar_analytics
-
     return bar_analytics.rolling_volatility(_current(spark, folder))
 
 
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's deepest close-to-peak fall over its current bars."""
-    from barwise.operators import bar_analytics
-
     return bar_analytics.max_drawdown(_current(spark, folder))
 
 
@@ -496,10 +426,7 @@ def bar_metrics_current(spark: SparkSession, folder: str) -> DataFrame:
     change and intraday range per current bar, plus the latest rate observed
     on or before the bar's date and that observation's date.
     """
-    from barwise.operators import bar_analytics
-    from barwise.operators.observations import latest_observations
-
-    latest = latest_observations(payload_io.read_observations(spark, folder))
+    latest = observations.latest_observations(payload_io.read_observations(spark, folder))
     rates = latest.where(F.col("series_id") == schemas.UNEMPLOYMENT_SERIES).select(
         F.col("date").alias("rate_date"), F.col("value").alias("unemployment_rate")
     )
@@ -508,18 +435,12 @@ def bar_metrics_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and fetch day: bars first delivered that day and how late they came."""
-    from barwise.operators import bar_analytics
-
     elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
     return bar_analytics.fetch_latency(elements)
 
 
 def watchlist_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Per watchlist and date: the mean daily return of its current bars in range."""
-    from barwise.operators import bar_analytics
-    from barwise.operators.watchlists import watchlist_returns as returns
-    from barwise.operators.watchlists import year_span_of_elements
-
     elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
     bars = bar_analytics.with_returns(_current(spark, folder))
-    return returns(bars, _watchlist(spark, folder), year_span_of_elements(elements))
+    return watchlists.watchlist_returns(bars, _watchlist(spark, folder), watchlists.year_span_of_elements(elements))
