@@ -226,3 +226,11 @@ def test_joined_rows_repeat_each_bar_once_per_macro_row(landing):
     assert rows[0].__fields__ == [*schemas.BAR_COLUMNS, "unemployment_rate"]
     deduped = models.joined_rows(bars, macro, dedupe_macro=True).collect()
     assert len(deduped) == 6 and sum(1 for r in deduped if r.unemployment_rate == 3.9) == 2
+
+
+def test_expand_counts_over_several_chunks(spark):
+    from barwise.operators.sequence import expand_counts
+
+    rows = spark.createDataFrame([("a", 1), ("b", 50), ("c", 7), ("d", 0)], "k string, _count long")
+    got = expand_counts(rows, chunk_rows=7).groupBy("k").count().collect()
+    assert sorted((r.k, r["count"]) for r in got) == [("a", 1), ("b", 50), ("c", 7)]
