@@ -128,7 +128,9 @@ def joined_rows(bars: DataFrame, macro: DataFrame, dedupe_macro: bool = False) -
 
     One row per bar and matching macro row (or one row with a NULL rate).
     Built from the per-date reduction and expanded in spread chunks, so a
-    hot date does not generate its pairs in one task.
+    hot date does not generate its pairs in one task. Both broadcast sides
+    are reductions of macro: one row per calendar day, or per day and
+    distinct rate value, whatever the number of macro rows.
     """
     per_date = macro_by_date(macro)
     if dedupe_macro:
