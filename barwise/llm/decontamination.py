@@ -149,12 +149,17 @@ def without_benchmark_items(
     read, so nothing is shuffled.
     """
     for block in _passes(benchmark, item_id_col, item_text_col):
+        docs = docs.where(_free_of(block)(comparable(F.col(f"`{text_col}`"))))
+    return docs
 
-        @F.pandas_udf("boolean")
-        def clean(texts: Iterator[pd.Series], block=block) -> Iterator[pd.Series]:
-            items = ItemSearch([item for _, item in block])
-            for batch in texts:
-                yield batch.map(lambda text: not items.find(text)).astype(bool)
 
-        docs = docs.where(clean(comparable(F.col(f"`{text_col}`"))))
-    return docs
+def _free_of(block: list[tuple]):
+    """A column function: whether a text holds none of the block's items."""
+
+    @F.pandas_udf("boolean")
+    def free(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        items = ItemSearch([item for _, item in block])
+        for texts in batches:
+            yield texts.map(lambda text: not items.find(text)).astype(bool)
+
+    return free

@@ -11,6 +11,7 @@ from barwise.llm.html_extraction import learn_labeller, main_text
 from barwise.llm.language_id import language_of, learn_languages
 from barwise.llm.line_dedup import drop_repeated_lines
 from barwise.llm.mixing import mix, weighted_targets
+from barwise.llm.ngram_join import similar_groups
 from barwise.llm.sharding import record_bytes, shuffle_into_shards
 from barwise.llm.text import word_count
 from barwise.llm.token_counts import count_section_tokens
@@ -42,6 +43,11 @@ def sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def ngram_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 85 % of their four-word shingles."""
+    return similar_groups(read_table(spark, sf_dir, "documents"), width=4, similarity="0.85")
+
+
 def section_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens of every line of every document, from whole-document encodings."""
     return count_section_tokens(read_table(spark, sf_dir, "documents"))
