@@ -34,10 +34,24 @@ FILTER_BITS = 1 << 26
 #: Shingles counted together, and sets compared together.
 RANGE_SHINGLES = 1 << 21
 BLOCK_SETS = 1000
+#: Texts hashed at a time, which bounds a task's memory.
+SLICE_TEXTS = 2000
 #: Width of the signatures that rule out most pairs of a block.
 SIGNATURE_BITS = 2048
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_TEXTS):
+            yield batch.slice(start, SLICE_TEXTS)
+
+
+def set_name(shingles: np.ndarray) -> int | None:
+    """One 64-bit number for a whole set; None for the empty one."""
+    size = np.uint64(len(shingles))
+    return int(scramble(shingles + size).sum().view(np.int64)) if size else None
+
+
 def prefix_size(sizes, least: Fraction):
     """How many elements of a set must be looked at to meet any similar set."""
     return sizes - -(-sizes * least.numerator // least.denominator) + 1
@@ -75,7 +89,7 @@ def frequent_filter(docs: DataFrame, width: int, folder: str) -> tuple[np.ndarra
     ranges = 1 << max(6, ceil(log2(total / 6 / RANGE_SHINGLES + 1)))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = shingle_sets(batch.column("text").to_pylist(), width)
             if sets:
                 hashes = np.sort(np.concatenate(sets))
@@ -106,7 +120,7 @@ def frequent_filter(docs: DataFrame, width: int, folder: str) -> tuple[np.ndarra
     counted = spark.read.parquet(f"{folder}/frequent")
     levels = {r.level: r.n for r in counted.groupBy("level").agg(F.sum("n").alias("n")).collect()}
     least = 1
-    while sum(n for level, n in levels.items() if level >= least) > FILTER_BITS // 8:
+    while sum(n for level, n in levels.items() if level >= least) > FILTER_BITS // 3:
         least += 1
     marked = counted.where(F.col("level") >= least).groupBy("range").applyInPandas(mark, "range int, bits binary")
     found = np.zeros((ranges, FILTER_BITS // ranges // 8), np.uint8)
@@ -171,31 +185,24 @@ def similar_groups(
     shared = spark.sparkContext.broadcast(found)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for shingles in shingle_sets(batch.column("text").to_pylist(), width):
-                size = len(shingles)
-                keys = index_keys(shingles, is_frequent(shingles, shared.value), least, threshold > 2) if size else shingles
-                name = int(scramble(shingles + np.uint64(size)).sum().view(np.int64)) if size else None
-                rows.append((size, name, keys.view(np.int64), shingles.view(np.int64) if len(keys) else None))
-            sizes, names, keys, sets = zip(*rows) if rows else ((), (), (), ())
+        for batch in slices(batches):
+            sets = shingle_sets(batch.column("text").to_pylist(), width)
+            keys = [index_keys(s, is_frequent(s, shared.value), least, threshold > 2).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(names, pa.int64()),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([set_name(s) for s in sets], pa.int64()),
                     pa.array(keys, pa.list_(pa.int64())),
-                    pa.array(sets, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "node", "keys", "shingles"],
+                names=["doc_id", "n_shingles", "node", "keys"],
             )
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_shingles long, node long, keys array<long>, shingles array<long>"
-    texts.mapInArrow(index, schema).write.parquet(f"{folder}/index")
+    texts.mapInArrow(index, f"doc_id {kind}, n_shingles long, node long, keys array<long>").write.parquet(f"{folder}/index")
     indexed = spark.read.parquet(f"{folder}/index")
 
-    labels = connected_components(_links(indexed, least))
+    labels = connected_components(_links(indexed, texts, width, least))
     named = (
         indexed.select("doc_id", "n_shingles", "node")
         .join(labels, "node", "left")
@@ -207,15 +214,15 @@ def similar_groups(
     )
 
 
-def _links(indexed: DataFrame, least: Fraction) -> DataFrame:
+def _links(indexed: DataFrame, texts: DataFrame, width: int, least: Fraction) -> DataFrame:
     """Edges (a, b) that connect all similar sets, from the index entries."""
-    entries = indexed.where(F.size("keys") > 0).select(F.explode("keys").alias("key"), "node").distinct()
+    entries = indexed.select(F.explode("keys").alias("key"), "node")
     leads = entries.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead <> last")
     met = entries.join(leads, "key").select(F.col("node").alias("a"), F.col("lead").alias("b"))
     groups = connected_components(met).select("node", F.col("component").alias("group"))
 
-    sets = indexed.where(F.size("keys") > 0).select("node", "n_shingles", "shingles")
-    one = sets.select("node", "n_shingles").distinct().join(groups, "node")
+    sets = _sets_of(groups, texts, width)
+    one = indexed.select("node", "n_shingles").distinct().join(groups, "node")
     by_size = Window.partitionBy("group").orderBy("n_shingles", "node")
     placed = one.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK_SETS))
     blocks = placed.groupBy("group", "block").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
@@ -227,8 +234,7 @@ def _links(indexed: DataFrame, least: Fraction) -> DataFrame:
     )
     sides = pairs.select("group", "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
     members = (
-        sets.select("node", "shingles")
-        .dropDuplicates(["node"])
+        sets.dropDuplicates(["node"])
         .join(placed.select("node", "group", "block"), "node")
         .join(sides, ["group", "block"])
     )
@@ -245,3 +251,32 @@ def _links(indexed: DataFrame, least: Fraction) -> DataFrame:
         .groupBy("group", "left", "right")
         .applyInPandas(compare, "a long, b long")
     )
+
+
+def _sets_of(groups: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The sets (node, shingles) of the nodes in ``groups``, hashed again from the texts.
+
+    A filter of fixed size picks the texts. It may let others pass, which the join
+    that follows leaves out.
+    """
+    bit = F.pmod("node", F.lit(FILTER_BITS))
+    words = groups.groupBy(F.floor(bit / 64).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits")
+    )
+    wanted = np.zeros(FILTER_BITS // 64, np.int64)
+    for row in words.toLocalIterator():
+        wanted[row.word] = row.bits
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = {}
+            for shingles in shingle_sets(batch.column("text").to_pylist(), width):
+                name = set_name(shingles)
+                if name is not None and int(shared.value[name % FILTER_BITS // 64]) >> (name % 64) & 1:
+                    found[name] = shingles.view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], names=["node", "shingles"]
+            )
+
+    return texts.select("text").mapInArrow(pick, "node long, shingles array<long>")
