@@ -74,6 +74,8 @@ class ItemSearch:
         """For every item found: its least distance and where that match ends."""
         found: dict[int, tuple[int, int]] = {}
         searched: dict[int, int] = {}
+        if not self.items:
+            return found
         for last, places in self.automaton.iter(text):
             for number, offset in places:
                 size, budget = len(self.items[number]), self.budgets[number]

@@ -31,6 +31,8 @@ idiota imbécil estúpido estúpida basura escoria patético asqueroso inútil p
 SECOND_PERSON = "you your yours yourself u ya du dich dir dein deine ihr euch tu toi te ton ta vous votre tú ti eres usted vosotros".split()
 #: Characters that stand for letters in disguised words, and those letters.
 LOOKALIKES = ("013457@$!", "oieastasi")
+#: Words that mix letters with such characters.
+DISGUISED = r"(?:\p{L}+[0-9@$!]|[0-9@$!]+\p{L})[\p{L}0-9@$!]*\p{L}"
 FEATURES = ["insults", "insult_count", "aimed", "second_person", "capitals", "marks", "disguised", "revealed", "length"]
 NOT_LETTERS = r"[^\p{L}]+"
 
@@ -81,7 +83,7 @@ def with_features(docs: DataFrame, lexicon: list[str], text_col: str = "text") -
             F.size(F.filter("words", lambda w: w.isin(SECOND_PERSON))).alias("n_second"),
             share(r"[^\p{Lu}]+").alias("capitals"),
             share(r"[\p{L}\p{N}\s]+").alias("marks"),
-            F.regexp_extract_all("text", F.lit(r"[\p{L}]+[0-9@$!]+[\p{L}]+"), 0).alias("disguises"),
+            F.regexp_extract_all("text", F.lit(DISGUISED), 0).alias("disguises"),
         )
     )
     plain = F.filter("disguises", lambda w: insulting(F.translate(F.lower(w), *LOOKALIKES)))
