@@ -130,6 +130,11 @@ def _compressed_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return models.bar_metrics_compressed(bars, macro)
 
 
+def _compressed_measures(spark: SparkSession, folder: str) -> DataFrame:
+    bars, macro = _bars_and_macro(spark, folder)
+    return models.bar_measures_compressed(bars, macro)
+
+
 def symbol_metric_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol, the mean of every numeric column of the per-bar metrics."""
     return reports.symbol_metric_means(_compressed_metrics(spark, folder))
@@ -137,12 +142,12 @@ def symbol_metric_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_avg_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Average volume per symbol, as charted."""
-    return reports.bar_report(_compressed_metrics(spark, folder), "volume")
+    return reports.bar_report(_compressed_measures(spark, folder), "volume")
 
 
 def report_avg_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Average number of trades per symbol, as charted."""
-    return reports.bar_report(_compressed_metrics(spark, folder), "number_of_trades")
+    return reports.bar_report(_compressed_measures(spark, folder), "number_of_trades")
 
 
 def report_return_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,12 +157,12 @@ def report_return_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_volatility_series(spark: SparkSession, folder: str) -> DataFrame:
     """Mean intraday volatility per symbol and date, ordered by symbol and date."""
-    return reports.series_report(_compressed_metrics(spark, folder), "intraday_volatility")
+    return reports.series_report(_compressed_measures(spark, folder), "intraday_volatility")
 
 
 def report_trades_series(spark: SparkSession, folder: str) -> DataFrame:
     """Mean number of trades per symbol and date, ordered by symbol and date."""
-    return reports.series_report(_compressed_metrics(spark, folder), "number_of_trades")
+    return reports.series_report(_compressed_measures(spark, folder), "number_of_trades")
 
 
 def build_reports(spark: SparkSession, folder: str) -> DataFrame:

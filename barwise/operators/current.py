@@ -51,13 +51,6 @@ def current_bars(elements: DataFrame) -> DataFrame:
     )
 
 
-def current_bars_from_payloads(payloads: DataFrame) -> DataFrame:
-    """Current bars straight from bar responses (explode, then dedup)."""
-    from barwise.sources.payloads import bar_elements
-
-    return current_bars(bar_elements(payloads))
-
-
 def select_range(bars: DataFrame, symbols: list[str] | None = None, start=None, end=None) -> DataFrame:
     """Bars of the given symbols between ``start`` and ``end`` (both included).
 

@@ -26,7 +26,9 @@ hot symbol in one task. Instead:
 
 A window partition then holds at most ``frame_rows`` rows per distinct
 run, which the calendar and restated values bound, never the number of
-copies.
+copies. Rows without a partition value (cut landing lines) form one group
+that no calendar bounds; it is windowed date by date, each date with the
+few rows before it that its frames reach back to.
 """
 
 from __future__ import annotations
@@ -55,10 +57,34 @@ def _capped_window_metrics(
     capped = runs.withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.least(F.col("_w"), F.lit(frame_rows)).cast("int")))
     )
-    w = Window.partitionBy(partition_col).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols], "_copy")
-    return capped.withColumn("_r", daily_return(value_col, F.lag(value_col).over(w))).withColumn(
+    # A struct, so that a NULL first order value is a part of its own.
+    part = F.when(F.col(partition_col).isNull(), F.struct(F.col(order_cols[0]).alias("of")))
+    capped = capped.withColumn("_part", part)
+    reached = _rows_reached(capped.where(F.col(partition_col).isNull()), partition_col, order_cols, frame_rows)
+    both = capped.withColumn("_reached", F.lit(False)).unionByName(reached.withColumn("_reached", F.lit(True)))
+    ascending = [F.col(c).asc_nulls_last() for c in (*order_cols, "_copy")]
+    w = Window.partitionBy(partition_col, "_part").orderBy(*ascending)
+    metrics = both.withColumn("_r", daily_return(value_col, F.lag(value_col).over(w))).withColumn(
         "_a", F.avg(value_col).over(w.rowsBetween(-(frame_rows - 1), 0))
     )
+    return metrics.where(~F.col("_reached")).drop("_part", "_reached")
+
+
+def _rows_reached(group: DataFrame, partition_col: str, order_cols: Sequence[str], frame_rows: int) -> DataFrame:
+    """For every part of one group, the up to ``frame_rows - 1`` rows before it.
+
+    Only the last rows of a part can be reached from a later one, so the group
+    shrinks to ``frame_rows - 1`` rows per part before its parts are lined up.
+    """
+    reach = frame_rows - 1
+    ascending = [F.col(c).asc_nulls_last() for c in (*order_cols, "_copy")]
+    descending = [F.col(c).desc_nulls_first() for c in (*order_cols, "_copy")]
+    from_end = F.row_number().over(Window.partitionBy("_part").orderBy(*descending))
+    ends = group.withColumn("_from_end", from_end).where(F.col("_from_end") <= reach).drop("_from_end")
+    lined_up = ends.withColumn("_at", F.row_number().over(Window.partitionBy(partition_col).orderBy(*ascending)))
+    starts = lined_up.groupBy(F.col("_part").alias("_later")).agg(F.min("_at").alias("_start"))
+    ahead = lined_up.withColumn("_start", F.explode(F.sequence(F.col("_at") + 1, F.col("_at") + reach)))
+    return ahead.join(starts, "_start").withColumn("_part", F.col("_later")).drop("_at", "_start", "_later")
 
 
 def sequence_metrics(

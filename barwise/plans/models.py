@@ -167,6 +167,18 @@ def bar_metrics_compressed(bars: DataFrame, macro: DataFrame, dedupe_macro: bool
     )
 
 
+def bar_measures_compressed(bars: DataFrame, macro: DataFrame) -> DataFrame:
+    """The per-bar columns that need no other row, with ``_count`` joined rows each."""
+    return weighted_join(bars, macro).select(
+        "symbol",
+        "date",
+        "volume",
+        "number_of_trades",
+        intraday_volatility("highest_price", "lowest_price").alias("intraday_volatility"),
+        F.col("_weight").alias("_count"),
+    )
+
+
 def bar_metrics(bars: DataFrame, macro: DataFrame, dedupe_macro: bool = False) -> DataFrame:
     """Daily return, 50-row moving average, price change and intraday range.
 

@@ -25,7 +25,6 @@ itself is a ``groupBy`` + ``max`` that Spark pre-aggregates map-side.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -154,12 +153,3 @@ def _current_schema():
     return T.StructType(
         [T.StructField(c, types.get(c, T.DoubleType())) for c in schemas.CURRENT_BAR_COLUMNS]
     )
-
-
-def apply_in_increments(
-    spark: SparkSession, store: KeyedStore, increments: Sequence[DataFrame]
-) -> DataFrame:
-    """Apply several response sets in order; returns the stored table."""
-    for payloads in increments:
-        upsert_current_bars(spark, store, payloads)
-    return current_table(spark, store)

@@ -54,14 +54,13 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 def materialize(spark: SparkSession, df: DataFrame, path: str, table: str | None = None) -> DataFrame:
     """Store ``df`` as Parquet at ``path`` (replacing it) and return the stored rows.
 
-    With ``table``, any relation of that name is dropped first and the
-    files are registered as an external Parquet table. Reading the files
+    With ``table``, the files are then registered as an external Parquet
+    table, in place of any relation of that name, which a failed write keeps. Reading the files
     back cuts the lineage, so later jobs never recompute ``df``.
     """
-    if table:
-        drop_relation(spark, table)
     df.write.mode("overwrite").parquet(path)
     if table:
+        drop_relation(spark, table)
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     return spark.read.parquet(path)
 

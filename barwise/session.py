@@ -28,12 +28,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/barwise/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the shared root if it is unset."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/barwise/rdd")
-
-
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``.
 

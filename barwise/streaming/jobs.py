@@ -110,13 +110,19 @@ def stream_fetch_counts(spark: SparkSession, stream: DataFrame, store_root: str,
     """
     store = KeyedStore(store_root, keys=("symbol", "fetch_date"), order=("_batch",), unit="_batch")
     counts = (
-        stream.dropDuplicates(["response_id"])
-        .withColumn("fetch_date", epoch_ms_to_date(F.unix_millis("fetched_at")))
+        # Only sizes are kept from here on, so no list of bars is shuffled.
+        stream.select(
+            "response_id",
+            "symbol",
+            epoch_ms_to_date(F.unix_millis("fetched_at")).alias("fetch_date"),
+            F.when(F.col("results").isNotNull(), F.size("results")).alias("delivered"),
+        )
+        .dropDuplicates(["response_id"])
         .groupBy("symbol", "fetch_date")
         .agg(
             F.count("*").alias("responses"),
-            F.sum(F.when(F.col("results").isNull(), F.lit(0)).otherwise(F.size("results"))).cast("long").alias("bars"),
-            F.count_if(F.col("results").isNull()).alias("failed"),
+            F.coalesce(F.sum("delivered"), F.lit(0)).cast("long").alias("bars"),
+            F.count_if(F.col("delivered").isNull()).alias("failed"),
         )
     )
 

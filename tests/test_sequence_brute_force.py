@@ -52,3 +52,30 @@ def test_matches_brute_force(spark, seed):
         assert a[:3] == e[:3]
         for x, y in zip(a[3:], e[3:]):
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12), (a, e)
+
+
+def test_rows_without_symbol_match_a_plain_window(spark):
+    """Thousands of rows without a symbol over many dates, some dates empty or NULL."""
+    rng = random.Random(9)
+    days = [None, *range(0, 120, 3)]
+    closes = [None, 0.0, *(float(c) for c in range(1, 400))]
+    rows = [(None, rng.choice(days), rng.choice(closes), 1) for _ in range(3000)] + [(None, 500, 5.0, 1)]
+    rows += [("A", day, 2.0, 1) for day in range(5)]
+    df = spark.createDataFrame(rows, "symbol string, day int, close double, w long")
+    metrics = sequence_metrics(df, "symbol", ["day", "close"], "close", return_name="r", average_name="a")
+    df.createOrReplaceTempView("plain_rows")
+    plain = spark.sql(
+        """
+        SELECT symbol, day, close, (close - nullif(lag(close) OVER w, 0)) / nullif(lag(close) OVER w, 0) AS r,
+               avg(close) OVER frame AS a
+        FROM plain_rows
+        WINDOW w AS (PARTITION BY symbol ORDER BY day NULLS LAST, close NULLS LAST),
+               frame AS (PARTITION BY symbol ORDER BY day NULLS LAST, close NULLS LAST
+                         ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+        """
+    )
+    rounded = lambda frame: sorted(
+        repr(tuple(round(v, 9) if isinstance(v, float) else v for v in row))
+        for row in frame.select("symbol", "day", "close", "r", "a").collect()
+    )
+    assert rounded(expand_counts(metrics)) == rounded(plain)
