@@ -180,6 +180,10 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return current.current_bars(payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder)))
 
 
+def _times(spark: SparkSession, folder: str) -> DataFrame:
+    return payload_io.bar_times(payload_io.load_bar_payloads(spark, folder))
+
+
 def read_bar_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivered bar element, with response fields and list position."""
     return payload_io.read_bar_payloads(spark, folder)
@@ -212,8 +216,7 @@ def market_breadth_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_symbols_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct symbols with bars per month (sketch, within 5%)."""
-    elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
-    return bar_analytics.distinct_symbols_by_month(elements)
+    return bar_analytics.distinct_symbols_by_month(_times(spark, folder))
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,12 +236,12 @@ def latest_bar_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol: span of current bars and weekdays inside it without a bar."""
-    return bar_analytics.symbol_coverage(_current(spark, folder))
+    return bar_analytics.symbol_coverage(current.current_dates(_times(spark, folder)))
 
 
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Breaks of more than four calendar days between a symbol's consecutive bars."""
-    return bar_analytics.history_gaps(_current(spark, folder))
+    return bar_analytics.history_gaps(current.current_dates(_times(spark, folder)))
 
 
 def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,7 +290,7 @@ def rate_asof_join(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Unemployment-rate observations that the exact-date join attaches to no bar."""
     obs = observations.series_snapshot(payload_io.load_observation_payloads(spark, folder))
-    bar_dates = _current(spark, folder).select("date").distinct()
+    bar_dates = current.current_dates(_times(spark, folder)).select("date").distinct()
     missing = obs.join(bar_dates, "date", "left_anti")
     return missing.select("date", "value", (F.weekday("date") + 1).cast("int").alias("weekday"))
 
@@ -311,15 +314,13 @@ def watchlist_normalized(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Current bars restricted to each watchlist's symbols and date ranges."""
-    elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
-    span = watchlists.year_span_of_elements(elements)
+    span = watchlists.year_span(_times(spark, folder))
     return watchlists.select_universe(_current(spark, folder), _watchlist(spark, folder), span)
 
 
 def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per watchlist entry: current bars inside its range, first and last date."""
-    elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
-    span = watchlists.year_span_of_elements(elements)
+    span = watchlists.year_span(_times(spark, folder))
     return watchlists.watchlist_coverage(_current(spark, folder), _watchlist(spark, folder), span)
 
 
@@ -360,15 +361,9 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_current_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all bar responses into a stored current-bar table and return it.
-
-    Runs the merge twice: the second run finds every response applied and
-    leaves the table as it is.
-    """
+    """Merge all bar responses into a stored current-bar table and return it."""
     store = upsert.current_bar_store(scratch_path(spark, "current-bars"))
-    payloads = payload_io.load_bar_payloads(spark, folder)
-    upsert.upsert_current_bars(spark, store, payloads)
-    upsert.upsert_current_bars(spark, store, payloads)
+    upsert.upsert_current_bars(spark, store, payload_io.load_bar_payloads(spark, folder))
     return upsert.current_table(spark, store)
 
 
@@ -387,26 +382,36 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
     return upsert.current_table(spark, store)
 
 
-def stream_current_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Bar responses read as a stream and upserted into the current-bar table."""
-    root = scratch_path(spark, "stream-current-bars")
-    stream = streams.response_stream(spark, folder, "bar_payloads", schemas.BAR_PAYLOAD, files_per_batch=1)
+def stream_current_bars(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bar responses read as a stream and upserted into the current-bar table.
+
+    ``root`` keeps table and checkpoint between runs, so that a later run over a
+    growing folder applies only what arrived since; by default both start afresh.
+    """
+    root = root or scratch_path(spark, "stream-current-bars")
+    stream = streams.response_stream(spark, folder, "bar_payloads", schemas.BAR_PAYLOAD)
     return streams.stream_current_bars(spark, stream, f"{root}/store", f"{root}/checkpoint")
 
 
-def stream_observation_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Series responses read as a stream; latest value per series and date kept."""
-    root = scratch_path(spark, "stream-observations")
-    stream = streams.response_stream(
-        spark, folder, "observation_payloads", schemas.OBSERVATION_PAYLOAD, files_per_batch=1
-    )
+def stream_observation_latest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Series responses read as a stream; latest value per series and date kept.
+
+    ``root`` keeps table and checkpoint between runs, so that a later run over a
+    growing folder applies only what arrived since; by default both start afresh.
+    """
+    root = root or scratch_path(spark, "stream-observations")
+    stream = streams.response_stream(spark, folder, "observation_payloads", schemas.OBSERVATION_PAYLOAD)
     return streams.stream_observation_latest(spark, stream, f"{root}/store", f"{root}/checkpoint")
 
 
-def stream_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses, bars and failures per symbol and fetch day from a response stream."""
-    root = scratch_path(spark, "stream-fetch-counts")
-    stream = streams.response_stream(spark, folder, "bar_payloads", schemas.BAR_PAYLOAD, files_per_batch=1)
+def stream_fetch_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Responses, bars and failures per symbol and fetch day from a response stream.
+
+    ``root`` keeps table and checkpoint between runs, so that a later run over a
+    growing folder applies only what arrived since; by default both start afresh.
+    """
+    root = root or scratch_path(spark, "stream-fetch-counts")
+    stream = streams.response_stream(spark, folder, "bar_payloads", schemas.BAR_PAYLOAD)
     return streams.stream_fetch_counts(spark, stream, f"{root}/store", f"{root}/checkpoint")
 
 
@@ -440,12 +445,22 @@ def bar_metrics_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and fetch day: bars first delivered that day and how late they came."""
-    elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
-    return bar_analytics.fetch_latency(elements)
+    return bar_analytics.fetch_latency(_times(spark, folder))
 
 
 def watchlist_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Per watchlist and date: the mean daily return of its current bars in range."""
-    elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
     bars = bar_analytics.with_returns(_current(spark, folder))
-    return watchlists.watchlist_returns(bars, _watchlist(spark, folder), watchlists.year_span_of_elements(elements))
+    return watchlists.watchlist_returns(bars, _watchlist(spark, folder), watchlists.year_span(_times(spark, folder)))
+
+
+def stale_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbols whose latest bar is more than five weekdays behind the benchmark's."""
+    return bar_analytics.stale_symbols(_times(spark, folder), schemas.BENCHMARK_SYMBOL)
+
+
+def rate_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: how its monthly returns move with the unemployment rate."""
+    latest = observations.latest_observations(payload_io.read_observations(spark, folder))
+    rates = latest.where(F.col("series_id") == schemas.UNEMPLOYMENT_SERIES).select("date", "value")
+    return bar_analytics.rate_sensitivity(_current(spark, folder), rates)

@@ -100,15 +100,14 @@ def market_breadth(bars: DataFrame) -> DataFrame:
     )
 
 
-def distinct_symbols_by_month(elements: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_symbols_by_month(times: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct symbols with bars per UTC month (HyperLogLog++ sketch).
 
-    Works on raw elements; sketches merge across tasks, so no symbol list is
+    Works on all deliveries; sketches merge across tasks, so no symbol list is
     ever gathered in one place. ``rsd`` 0.01 keeps estimates well within 5%.
     """
     return (
-        elements.where(F.col("t").isNotNull())
-        .withColumn("month", month_start(epoch_ms_to_date("t")))
+        times.withColumn("month", month_start(epoch_ms_to_date("t")))
         .groupBy("month")
         .agg(F.approx_count_distinct("symbol", rsd).alias("symbols"))
     )
@@ -250,15 +249,15 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 
     drawdown = close / highest earlier-or-same close - 1 (NULL for a NULL
     close or a zero peak). Returns the smallest drawdown, the date of that
-    trough (earliest on ties), the trough close and the peak it fell from.
+    trough (earliest on ties), the trough close and the peak it fell from;
+    all NULL for a symbol without any drawdown.
     """
     w = _by_symbol().rowsBetween(Window.unboundedPreceding, 0)
     peak = F.max("close_price").over(w)
     marked = bars.select("symbol", "date", "timestamp", "close_price", peak.alias("peak_close"))
     marked = marked.withColumn("drawdown", F.try_divide(F.col("close_price"), F.col("peak_close")) - 1)
-    trough = marked.where(F.col("drawdown").isNotNull()).groupBy("symbol").agg(
-        F.min(F.struct("drawdown", "timestamp", "date", "close_price", "peak_close")).alias("m")
-    )
+    fall = F.struct("drawdown", "timestamp", "date", "close_price", "peak_close")
+    trough = marked.groupBy("symbol").agg(F.min(F.when(F.col("drawdown").isNotNull(), fall)).alias("m"))
     return trough.select(
         "symbol",
         F.col("m.drawdown").alias("max_drawdown"),
@@ -292,18 +291,17 @@ def metrics_with_rate(bars: DataFrame, rates: DataFrame) -> DataFrame:
     return joined.select(*metrics.columns, "rate_date", "unemployment_rate")
 
 
-def fetch_latency(elements: DataFrame) -> DataFrame:
+def fetch_latency(times: DataFrame) -> DataFrame:
     """How long after its date each bar was first delivered, per symbol and fetch day.
 
     For every (symbol, t) the first delivery is the earliest ``fetched_at`` of
-    any element carrying it (a partial aggregate, so repeated deliveries
+    any delivery of it (a partial aggregate, so repeated deliveries
     collapse map-side); latency is whole days from the bar's UTC date to the
     UTC date of that first fetch. One row per (symbol, first fetch day):
     bars first delivered that day and their mean and largest latency.
     """
     first = (
-        elements.where(F.col("t").isNotNull())
-        .groupBy("symbol", "t")
+        times.groupBy("symbol", "t")
         .agg(F.min("fetched_at").alias("first_fetch"))
         .select(
             "symbol",
@@ -317,3 +315,50 @@ def fetch_latency(elements: DataFrame) -> DataFrame:
         F.avg(latency).alias("mean_latency_days"),
         F.max(latency).cast("int").alias("max_latency_days"),
     )
+
+
+def stale_symbols(times: DataFrame, benchmark: str, max_weekdays: int = 5) -> DataFrame:
+    """Symbols whose latest bar is over ``max_weekdays`` weekdays older than the benchmark's.
+
+    Symbols are compared as stored, so another spelling is another feed. Counts
+    Monday-to-Friday dates after the symbol's latest date up to the benchmark's,
+    holidays included. Without a bar of the benchmark there are no rows.
+    """
+    last = times.groupBy("symbol").agg(epoch_ms_to_date(F.max("t")).alias("last_date"))
+    newest = times.where(F.col("symbol") == benchmark).select(epoch_ms_to_date(F.max("t"))).scalar()
+    behind = weekdays_between(F.date_add("last_date", 1), F.col("benchmark_date")).cast("long")
+    return (
+        last.withColumn("benchmark_date", newest)
+        .withColumn("weekdays_behind", behind)
+        .where(F.col("weekdays_behind") > max_weekdays)
+    )
+
+
+def rate_sensitivity(bars: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per symbol: correlation of monthly returns with the month's change of a rate.
+
+    ``rates`` holds one series as (date, value). A month counts by its last bar
+    and its last rate, and both compare with the calendar month just before; a
+    month lacking either is left out. The correlation is NULL for fewer than two
+    months, or where returns or changes are all equal.
+    """
+    before = lambda column: F.add_months(column, -1)
+    closes = monthly_rollup(bars).select("symbol", "month", "close")
+    by_month = Window.partitionBy("symbol").orderBy("month")
+    earlier = F.when(F.lag("month").over(by_month) == before("month"), F.lag("close").over(by_month))
+    returns = closes.select("symbol", "month", daily_return("close", earlier).alias("return"))
+
+    monthly = rates.groupBy(month_start(F.col("date")).alias("month")).agg(F.max_by("value", "date").alias("rate"))
+    previous = monthly.select(F.add_months("month", 1).alias("month"), F.col("rate").alias("previous"))
+    changes = monthly.join(previous, "month").select("month", F.round(F.col("rate") - F.col("previous"), 6).alias("change"))
+
+    # One row per calendar month, so the changes fit in every task.
+    both = F.col("return").isNotNull() & F.col("change").isNotNull()
+    x, y = F.when(both, F.col("return")), F.when(both, F.col("change"))
+    spread = F.stddev_pop(x) * F.stddev_pop(y)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return (
+        returns.join(F.broadcast(changes), "month", "left")
+        .groupBy("symbol")
+        .agg(F.count(x).alias("months"), F.when(varies, F.try_divide(F.covar_pop(x, y), spread)).alias("correlation"))
+    )

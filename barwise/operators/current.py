@@ -51,6 +51,14 @@ def current_bars(elements: DataFrame) -> DataFrame:
     )
 
 
+def current_dates(times: DataFrame) -> DataFrame:
+    """symbol, date and timestamp of every current bar, from its delivery times alone.
+
+    ``times`` is the output of :func:`barwise.sources.payloads.bar_times`.
+    """
+    return times.select("symbol", epoch_ms_to_date("t").alias("date"), F.col("t").alias("timestamp")).distinct()
+
+
 def select_range(bars: DataFrame, symbols: list[str] | None = None, start=None, end=None) -> DataFrame:
     """Bars of the given symbols between ``start`` and ``end`` (both included).
 

@@ -9,6 +9,5 @@ sel AS (
   FROM r JOIN wl ON r.symbol = wl.symbol
    AND (wl.start_date IS NULL OR r.date >= wl.start_date)
    AND (wl.end_date IS NULL OR r.date <= wl.end_date)
-  WHERE r.ret IS NOT NULL
 )
-SELECT list_name, date, CAST(count(*) AS BIGINT) AS symbols, avg(ret) AS mean_return FROM sel GROUP BY list_name, date
+SELECT list_name, date, CAST(count(ret) AS BIGINT) AS symbols, avg(ret) AS mean_return FROM sel GROUP BY list_name, date

@@ -163,5 +163,8 @@ CURRENT_BAR_COLUMNS = [
     "fetched_at",
 ]
 
+# The symbol that every list and landing run carries; feeds are compared with it.
+BENCHMARK_SYMBOL = "QVX"
+
 # The series the jobs join as the unemployment rate.
 UNEMPLOYMENT_SERIES = "UNEMP_RATE"

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,13 +33,33 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``.
 
-    With a schema, the declared types are applied on read (nested schemas
-    included), so a changed file fails loudly instead of drifting.
+    With a schema, only the declared columns are read. A declared column or
+    nested field that the files lack, or hold as another type, is an error;
+    Spark itself would fill a missing one with NULL.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if schema is None:
+        return table
+    wrong = list(schema_differences(table.schema, schema))
+    if wrong:
+        raise ValueError(f"table {name} does not fit its declared schema: {'; '.join(wrong)}")
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def schema_differences(found: T.DataType, declared: T.DataType, at: str = "") -> Iterator[str]:
+    """What ``found`` lacks of ``declared``, field by field; more fields are fine."""
+    if isinstance(found, T.StructType) and isinstance(declared, T.StructType):
+        fields = {f.name: f.dataType for f in found}
+        for field in declared:
+            name = f"{at}.{field.name}" if at else field.name
+            if field.name in fields:
+                yield from schema_differences(fields[field.name], field.dataType, name)
+            else:
+                yield f"{name} is missing"
+    elif isinstance(found, T.ArrayType) and isinstance(declared, T.ArrayType):
+        yield from schema_differences(found.elementType, declared.elementType, at)
+    elif found != declared:
+        yield f"{at} is {found.simpleString()}, not {declared.simpleString()}"
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

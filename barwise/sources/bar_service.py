@@ -3,7 +3,9 @@
 ``spark.read.format("bar_service")`` with options:
 
 * ``symbols``: comma-separated symbols to fetch;
-* ``start`` and ``end``: the requested date range (yyyy-MM-dd);
+* ``start`` and ``end``: the requested date range (yyyy-MM-dd, both included);
+  bars of other UTC dates are left out whatever the service returns, bars
+  without a timestamp stay;
 * ``url``: URL template with ``{symbol}``, ``{start}`` and ``{end}``
   placeholders (``https://`` for the live service, ``file://`` for landed
   responses);
@@ -22,6 +24,7 @@ eight bar fields v, vw, o, c, h, l, t, n as delivered.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import sys
@@ -94,6 +97,13 @@ class BarServiceReader(DataSourceReader):
         quoted = urllib.parse.quote(symbol, safe="")
         return self.template.format(symbol=quoted, start=self.start, end=self.end)
 
+    def _wanted(self, t: int | None) -> bool:
+        """Whether a bar's timestamp lies within the requested dates."""
+        if t is None:
+            return True
+        day = (dt.date(1970, 1, 1) + dt.timedelta(days=t // 86_400_000)).isoformat()
+        return (not self.start or day >= self.start) and (not self.end or day <= self.end)
+
     def partitions(self):
         parts = []
         for symbol in self.symbols:
@@ -117,17 +127,18 @@ class BarServiceReader(DataSourceReader):
                 if self.strict and doc.get("status") not in ("ERROR", "NOT_AUTHORIZED", "DELAYED"):
                     raise ValueError(f"response for {partition.symbol} has no results")
                 continue
-            if not results:
+            kept = [(index, bar) for index, bar in enumerate(results) if self._wanted(bar.get("t"))]
+            if not kept:
                 continue
             columns = {name: [] for name in FIELDS}
-            for bar in results:
+            for _, bar in kept:
                 for name in FIELDS:
                     columns[name].append(bar.get(name))
             schema = _arrow_schema()
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([partition.symbol] * len(results), pa.string()),
-                    pa.array(range(len(results)), pa.int32()),
+                    pa.array([partition.symbol] * len(kept), pa.string()),
+                    pa.array([index for index, _ in kept], pa.int32()),
                     *[pa.array(columns[name], schema.field(name).type) for name in FIELDS],
                 ],
                 schema=schema,

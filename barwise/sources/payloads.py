@@ -70,6 +70,15 @@ def bar_elements(payloads: DataFrame) -> DataFrame:
     )
 
 
+def bar_times(payloads: DataFrame) -> DataFrame:
+    """symbol, fetched_at and t of every delivered bar with a timestamp.
+
+    For jobs that need no prices: of the nested bars only ``t`` is read.
+    """
+    times = payloads.select("symbol", "fetched_at", F.explode("results.t").alias("t"))
+    return times.where(F.col("t").isNotNull())
+
+
 def observation_elements(payloads: DataFrame) -> DataFrame:
     """One row per element of every response's ``observations`` list, as text.
 

@@ -9,23 +9,27 @@ import pytest
 from barwise.sources.bar_service import read_daily_bars
 
 
+DAY = 86_400_000
+JAN_2 = 19_724 * DAY  # 2024-01-02
+
+
 def _write(path, docs):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(json.dumps(d) + "\n" for d in docs))
 
 
 def test_one_partition_per_symbol_and_every_landed_response(spark, tmp_path):
-    # Invented responses: two files for AAA (read both), one for BBB with a null field.
-    _write(tmp_path / "AAA" / "r1.json", [{"results": [{"v": 1.0, "vw": 1.5, "o": 1, "c": 2, "h": 3, "l": 1, "t": 0, "n": 5}]}])
-    _write(tmp_path / "AAA" / "r2.json", [{"results": [{"v": 2.0, "o": 2, "c": 3, "h": 4, "l": 2, "t": 86400000, "n": 6}]}])
-    _write(tmp_path / "BBB.json", [{"results": [{"v": 3.0, "vw": 2.0, "o": 5, "c": 4, "h": 6, "l": 3, "t": 0}]}])
+    # Invented responses: two files for AAA (read both, one with bars outside January), one for BBB with a null field.
+    _write(tmp_path / "AAA" / "r1.json", [{"results": [{"v": 1.0, "vw": 1.5, "o": 1, "c": 2, "h": 3, "l": 1, "t": JAN_2, "n": 5}]}])
+    _write(tmp_path / "AAA" / "r2.json", [{"results": [{"t": JAN_2 - 2 * DAY}, {"v": 2.0, "o": 2, "c": 3, "h": 4, "l": 2, "t": JAN_2 + DAY, "n": 6}, {"t": JAN_2 + 30 * DAY}]}])
+    _write(tmp_path / "BBB.json", [{"results": [{"v": 3.0, "vw": 2.0, "o": 5, "c": 4, "h": 6, "l": 3, "t": JAN_2}]}])
     url = "file://" + str(tmp_path) + "/{symbol}"
     aaa = read_daily_bars(spark, ["AAA"], "2024-01-01", "2024-01-31", url)
     assert aaa.rdd.getNumPartitions() == 2
     rows = sorted(tuple(r) for r in aaa.collect())
-    assert rows == [("AAA", 0, 1.0, 1.5, 1.0, 2.0, 3.0, 1.0, 0, 5), ("AAA", 0, 2.0, None, 2.0, 3.0, 4.0, 2.0, 86400000, 6)]
+    assert rows == [("AAA", 0, 1.0, 1.5, 1.0, 2.0, 3.0, 1.0, JAN_2, 5), ("AAA", 1, 2.0, None, 2.0, 3.0, 4.0, 2.0, JAN_2 + DAY, 6)]
     bbb = read_daily_bars(spark, ["BBB"], "2024-01-01", "2024-01-31", "file://" + str(tmp_path) + "/{symbol}.json")
-    assert [tuple(r) for r in bbb.collect()] == [("BBB", 0, 3.0, 2.0, 5.0, 4.0, 6.0, 3.0, 0, None)]
+    assert [tuple(r) for r in bbb.collect()] == [("BBB", 0, 3.0, 2.0, 5.0, 4.0, 6.0, 3.0, JAN_2, None)]
 
 
 def test_missing_results_fails_unless_lenient(spark, tmp_path):

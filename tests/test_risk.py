@@ -27,7 +27,7 @@ def test_current_metrics_with_rate(spark, tables):
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["fetch_latency", "watchlist_returns"])
+@pytest.mark.parametrize("name", ["fetch_latency", "watchlist_returns", "stale_symbols", "rate_sensitivity"])
 def test_monitoring_jobs(spark, name, tables):
     folder = data_dir(tables)
     result = getattr(jobs, name)(spark, folder).collect()
