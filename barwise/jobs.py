@@ -320,8 +320,8 @@ def select_universe(spark: SparkSession, folder: str) -> DataFrame:
 
 def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per watchlist entry: current bars inside its range, first and last date."""
-    span = watchlists.year_span(_times(spark, folder))
-    return watchlists.watchlist_coverage(_current(spark, folder), _watchlist(spark, folder), span)
+    dates = current.current_dates(_times(spark, folder))
+    return watchlists.watchlist_coverage(dates, _watchlist(spark, folder))
 
 
 # ---------------------------------------------------------------- ingest and refresh

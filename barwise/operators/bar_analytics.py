@@ -197,12 +197,16 @@ def bar_revisions(elements: DataFrame) -> DataFrame:
 
     A version is the tuple (v, vw, o, c, h, l, n) with NULLs equal. Repeated
     deliveries of one response count once. Returns versions, responses and
-    the close of the earliest and of the latest delivered element.
+    the close of the earliest and of the latest delivered element. Bars whose
+    smallest and largest version agree are set aside before anything is counted.
     """
     version = F.struct("v", "vw", "o", "c", "h", "l", "n")
     order = ["fetched_at", "response_id", "index"]
+    delivered = elements.where(F.col("t").isNotNull())
+    extremes = delivered.groupBy("symbol", "t").agg(F.min(version).alias("low"), F.max(version).alias("high"))
+    revised = extremes.where(~F.col("low").eqNullSafe(F.col("high"))).select("symbol", "t")
     grouped = (
-        elements.where(F.col("t").isNotNull())
+        delivered.join(revised, ["symbol", "t"], "left_semi")
         .groupBy("symbol", "t")
         .agg(
             F.count_distinct(version).alias("versions"),
@@ -211,7 +215,7 @@ def bar_revisions(elements: DataFrame) -> DataFrame:
             F.max(F.struct(*order, "c"))["c"].alias("last_close"),
         )
     )
-    return grouped.where(F.col("versions") >= 2).select(
+    return grouped.select(
         "symbol",
         F.col("t").alias("timestamp"),
         epoch_ms_to_date("t").alias("date"),

@@ -51,7 +51,7 @@ def ingest(
     from barwise.plans.warehouse import preview, register_landing_table
     from barwise.sources.landing import write_landing
 
-    null_payload_counts(bar_payloads.select("results"), observation_payloads.select("observations"))
+    null_payload_counts(bar_payloads, observation_payloads)
     write_landing(integrate(bar_payloads, observation_payloads), landing_path)
     integrated = register_landing_table(spark, table, landing_path)
     if show_rows:

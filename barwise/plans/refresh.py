@@ -31,7 +31,7 @@ def refresh(
 ) -> DataFrame:
     """Run ingest, landing and the models; one row per relation with its size."""
     landing_path = f"{location.rstrip('/')}/integrated"
-    null_payload_counts(bar_payloads.select("results"), observation_payloads.select("observations"))
+    null_payload_counts(bar_payloads, observation_payloads)
     write_landing(integrate(bar_payloads, observation_payloads), landing_path)
 
     warehouse.ensure_database(spark, database)

@@ -106,21 +106,21 @@ def observation_elements(payloads: DataFrame) -> DataFrame:
 def null_payload_counts(bar_payloads: DataFrame | None = None, observation_payloads: DataFrame | None = None) -> dict:
     """Count responses whose element list is NULL (error responses).
 
-    A small aggregate over one nested column's null flags; it runs as its own
-    job and is meant for run logs and health checks, not for the data path.
+    Runs as its own job, which of each element reads one field only; meant for
+    run logs and health checks. :func:`read_bar_payloads` counts as it reads.
     """
     counts = {}
     if bar_payloads is not None:
         row = bar_payloads.agg(
             F.count("*").alias("responses"),
-            F.count_if(F.col("results").isNull()).alias("null_results"),
+            F.count_if(F.col("results.t").isNull()).alias("null_results"),
         ).first()
         counts["bar_responses"] = row["responses"]
         counts["bar_null_results"] = row["null_results"]
     if observation_payloads is not None:
         row = observation_payloads.agg(
             F.count("*").alias("responses"),
-            F.count_if(F.col("observations").isNull()).alias("null_observations"),
+            F.count_if(F.col("observations.date").isNull()).alias("null_observations"),
         ).first()
         counts["observation_responses"] = row["responses"]
         counts["observation_null_observations"] = row["null_observations"]
@@ -131,12 +131,16 @@ def null_payload_counts(bar_payloads: DataFrame | None = None, observation_paylo
 def read_bar_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Element rows of every delivered bar response under ``folder``.
 
-    Logs how many responses carry no ``results`` list (error responses),
-    then returns the flattened rows.
+    While the rows are read, Spark counts the responses and those without a
+    ``results`` list (error responses); query listeners receive both counts as
+    the observed metrics ``bar_responses``.
     """
-    payloads = load_bar_payloads(spark, folder)
-    null_payload_counts(bar_payloads=payloads.select("results"))
-    return bar_elements(payloads)
+    counted = load_bar_payloads(spark, folder).observe(
+        "bar_responses",
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(F.col("results").isNull()).alias("null_results"),
+    )
+    return bar_elements(counted)
 
 
 def read_observations(spark: SparkSession, folder: str) -> DataFrame:
