@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise import schemas
-from barwise.operators import asof, bar_analytics, current, observations, validation, watchlists
+from barwise.operators import asof, bar_analytics, current, fetch_plan, observations, validation, versions, watchlists
 from barwise.plans import ingest, models, quality, refresh, reports, upsert, warehouse
 from barwise.session import read_table, scratch_path
 from barwise.sources import landing as landing_io
@@ -20,6 +20,8 @@ from barwise.sources import payloads as payload_io
 from barwise.streaming import jobs as streams
 
 DATABASE = "market"
+#: Dates that a watchlist entry without start or end asks for.
+HISTORY = ("2015-01-01", "2024-12-31")
 
 
 # ---------------------------------------------------------------- landing
@@ -119,7 +121,18 @@ def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_models(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the six models from the landed lines; one row per relation with its size."""
-    return warehouse.build_models(spark, _landing(spark, folder), scratch_path(spark, "models"), DATABASE)
+    warehouse.ensure_database(spark, DATABASE)
+    location = scratch_path(spark, "models")
+    warehouse.materialize(spark, _landing(spark, folder), f"{location}/landing", f"{DATABASE}.landing")
+    return warehouse.build_models(spark, f"{DATABASE}.landing", location, DATABASE)
+
+
+def consolidate_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The current row of every symbol and date over all landed runs, stored as a table."""
+    warehouse.ensure_database(spark, DATABASE)
+    files = read_table(spark, folder, "landing_files", schemas.LANDING_FILE)
+    rows = landing_io.consolidate(landing_io.load_landing_lines(spark, folder), files)
+    return warehouse.materialize(spark, rows, scratch_path(spark, "consolidated"), f"{DATABASE}.consolidated")
 
 
 # ---------------------------------------------------------------- reports
@@ -250,6 +263,11 @@ def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return bar_analytics.bar_revisions(elements)
 
 
+def bar_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What each bar said and from when to when, for analyses as of an earlier day."""
+    return versions.bar_history(payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder)))
+
+
 def validate_bar_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine flags for bar responses and elements, stored as their own table."""
     warehouse.ensure_database(spark, DATABASE)
@@ -324,6 +342,17 @@ def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return watchlists.watchlist_coverage(dates, _watchlist(spark, folder))
 
 
+def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of symbols that share a watchlist, the correlation of their daily returns."""
+    return watchlists.return_correlations(bar_analytics.with_returns(_current(spark, folder)), _watchlist(spark, folder))
+
+
+def plan_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Date ranges that watchlists want and no successful response covers yet."""
+    payloads = payload_io.load_bar_payloads(spark, folder)
+    return fetch_plan.missing_ranges(payloads, _watchlist(spark, folder), *HISTORY)
+
+
 # ---------------------------------------------------------------- ingest and refresh
 
 
@@ -357,6 +386,17 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def refresh_and_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run: refresh the warehouse, then build the five chart tables from it.
+
+    The reports run in a session of their own, which finds the metrics by name.
+    """
+    refresh_warehouse(spark, folder)
+    later = spark.newSession()
+    reports.build_reports(later, later.table(f"{DATABASE}.bar_metric_runs"), scratch_path(spark, "reports"), DATABASE)
+    return reports.long_reports({name: spark.table(f"{DATABASE}.report_{name}") for name in [*reports.BAR_REPORTS, *reports.SERIES_REPORTS]})
+
+
 # ---------------------------------------------------------------- stored current bars and streams
 
 

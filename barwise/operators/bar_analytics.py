@@ -151,7 +151,7 @@ def latest_bar(bars: DataFrame) -> DataFrame:
     )
 
 
-def _weekdays_before(date: Column) -> Column:
+def weekdays_before(date: Column) -> Column:
     """Number of Monday-to-Friday days from a fixed Monday up to (not incl.) ``date``."""
     n = F.datediff(date, F.lit(_MONDAY).cast("date"))
     weeks = F.floor(n / 7)
@@ -159,9 +159,15 @@ def _weekdays_before(date: Column) -> Column:
     return weeks * 5 + F.least(rest, F.lit(5))
 
 
+def weekday_date(number: Column) -> Column:
+    """The Monday-to-Friday date that has ``number`` weekdays before it."""
+    days = F.floor(number / 5) * 7 + F.pmod(number, F.lit(5))
+    return F.date_add(F.lit(_MONDAY).cast("date"), days.cast("int"))
+
+
 def weekdays_between(first: Column, last: Column) -> Column:
     """Monday-to-Friday dates from ``first`` to ``last`` inclusive."""
-    return _weekdays_before(F.date_add(last, 1)) - _weekdays_before(first)
+    return weekdays_before(F.date_add(last, 1)) - weekdays_before(first)
 
 
 def symbol_coverage(bars: DataFrame) -> DataFrame:

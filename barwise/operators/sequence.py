@@ -226,23 +226,29 @@ def run_sequence_metrics(
     )
 
 
-def expand_counts(rows: DataFrame, count_col: str = "_count", chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
-    """Turn rows carrying a repetition count into that many plain rows.
+def spread_counts(rows: DataFrame, count_col: str = "_count", chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
+    """Cut rows carrying a repetition count into rows that stand for at most ``chunk_rows`` copies.
 
-    Each row is first cut into chunks of at most ``chunk_rows`` copies and
-    only these compact chunk rows are shuffled (hashed over all columns and
-    the chunk number) before the copies are generated, so a row repeated
-    millions of times is generated by many tasks, not one.
+    They are shuffled over all columns and the chunk number, so the copies of a
+    row repeated millions of times can be generated by many tasks.
     """
     columns = [c for c in rows.columns if c != count_col]
     n = F.col(count_col).cast("long")
     chunk = F.lit(chunk_rows).cast("long")
-    chunks = (
+    return (
         rows.where(n > 0)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk).cast("long"))))
-        .withColumn("_rows", F.least(chunk, n - F.col("_chunk") * chunk).cast("int"))
         .repartition(F.xxhash64(*columns, "_chunk"))
+        .select(*columns, F.least(chunk, n - F.col("_chunk") * chunk).alias(count_col))
     )
-    return chunks.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_rows"))).alias("_one")).select(
-        *columns
-    )
+
+
+def expand_counts(rows: DataFrame, count_col: str = "_count", chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
+    """Turn rows carrying a repetition count into that many plain rows.
+
+    Only compact rows are shuffled (:func:`spread_counts`) before the copies are
+    generated.
+    """
+    columns = [c for c in rows.columns if c != count_col]
+    copies = F.array_repeat(F.lit(1), F.col(count_col).cast("int"))
+    return spread_counts(rows, count_col, chunk_rows).select(*columns, F.explode(copies).alias("_one")).select(*columns)

@@ -1,11 +1,9 @@
 """End-to-end warehouse refresh: responses to landed text to all models.
 
-Order matters for safety: the landed files are written first, so a folder
-that cannot be written fails the run before any relation is dropped. Then
-all seven relations are dropped with the drop that fits their kind and
-recreated: ``integrated`` over the landed folder, then the six models over
-the freshly landed rows. A second run on the same input yields the same
-relations and rows.
+Every relation is replaced only after its new rows are written, so a run that
+fails part way leaves the others as they were. The landed files come first,
+``integrated`` is registered over them, and the six models are built from it.
+A second run on the same input yields the same relations and rows.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barwise.plans import warehouse
 from barwise.plans.ingest import integrate
-from barwise.sources.landing import read_landing, write_landing
+from barwise.sources.landing import write_landing
 from barwise.sources.payloads import null_payload_counts
 
 RELATIONS = ["integrated", *warehouse.MODEL_RELATIONS]
@@ -34,16 +32,11 @@ def refresh(
     null_payload_counts(bar_payloads, observation_payloads)
     write_landing(integrate(bar_payloads, observation_payloads), landing_path)
 
-    warehouse.ensure_database(spark, database)
-    for name in [f"{database}.integrated", "staging", f"{database}.bars", f"{database}.macro",
-                 "bar_metrics", "daily_summary", "symbol_summary"]:
-        warehouse.drop_relation(spark, name)
     integrated = warehouse.register_landing_table(spark, f"{database}.integrated", landing_path)
     if show_rows:
         warehouse.preview(integrated, show_rows).show(truncate=False)
-    landed = read_landing(spark, landing_path)
-    sizes = warehouse.build_models(spark, landed, f"{location.rstrip('/')}/models", database)
-    integrated_size = landed.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+    sizes = warehouse.build_models(spark, f"{database}.integrated", f"{location.rstrip('/')}/models", database)
+    integrated_size = integrated.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
         F.lit("integrated").alias("relation"), "row_count"
     )
     return integrated_size.unionByName(sizes)

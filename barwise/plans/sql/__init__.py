@@ -2,15 +2,15 @@
 
 Each ``<name>.sql`` file computes one job's result over the raw tables,
 registered as views under their table names. Tests run them in DuckDB and
-compare with the Spark jobs. ``{landing_rows}`` and ``{current_bars}`` stand
-for shared fragments that parse landed lines and deduplicate bar elements.
+compare with the Spark jobs. Names in braces, such as
+``{landing_rows}``, stand for shared fragments (``_<name>.sql``).
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_FRAGMENTS = ("landing_rows", "current_bars", "usable_observations")
+_FRAGMENTS = ("landing_rows", "current_bars", "usable_observations", "integrated_rows", "chart_reports")
 
 
 def _read(name: str) -> str:

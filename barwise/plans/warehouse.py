@@ -1,10 +1,11 @@
 """Warehouse relations: stored Parquet tables, views and the landed text table.
 
-A refresh drops every relation with the drop that fits its kind (a view
-cannot be dropped with DROP TABLE and the reverse), then recreates it:
-``bars`` and ``macro`` are stored as Parquet tables, ``staging``,
-``bar_metrics``, ``daily_summary`` and ``symbol_summary`` are views, and
-``integrated`` is an external comma-separated table over the landed files.
+A refresh replaces every relation with the drop that fits its kind (a view
+cannot be dropped with DROP TABLE and the reverse), each after its new rows are
+written: ``bars`` and ``macro`` are stored as Parquet tables, ``staging``,
+``bar_metrics``, ``daily_summary`` and ``symbol_summary`` are catalog views,
+which later sessions find by name, and ``integrated`` is an external
+comma-separated table over the landed files.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise import schemas
+from barwise.operators.sequence import spread_counts
 from barwise.plans import models
 
 log = logging.getLogger(__name__)
@@ -74,6 +76,13 @@ def publish_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def publish_stored_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Name a SQL query over stored relations as a catalog view, which outlives the session."""
+    drop_relation(spark, name)
+    spark.sql(f"CREATE VIEW {name} AS {query}")
+    return spark.table(name)
+
+
 def register_landing_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Name landed comma-separated files as an external table (header skipped).
 
@@ -105,39 +114,43 @@ def _row_count(name: str, df: DataFrame, count_col: str | None = None) -> DataFr
 
 
 def build_models(
-    spark: SparkSession,
-    landing: DataFrame,
-    location: str,
-    database: str = "market",
-    dedupe_macro: bool = False,
-    landing_name: str = "landing",
+    spark: SparkSession, landing_table: str, location: str, database: str = "market", dedupe_macro: bool = False
 ) -> DataFrame:
-    """Rebuild the six models from landing rows, in dependency order.
-
-    Drops and recreates ``staging`` (view), ``<database>.bars`` and
-    ``<database>.macro`` (Parquet tables under ``location``) and the views
-    ``bar_metrics``, ``daily_summary`` and ``symbol_summary`` over the stored
-    tables. Returns one row per relation with the number of rows it holds;
-    the counts run as one lazy job when the result is read.
+    """Rebuild the six models from a stored landing table, in dependency order.
+
+    ``bars`` and ``macro`` are Parquet tables under ``location``. ``staging`` is a
+    view of the landing table. The other views show results stored beside the
+    tables, so that readers don't compute them again: ``bar_metric_runs`` holds the
+    rows of ``bar_metrics`` with a count instead of their repetition.
+    Returns one row per relation with the number of rows it holds; the counts run
+    as one lazy job when the result is read.
     """
     ensure_database(spark, database)
-    for name in ("staging", "bar_metrics", "daily_summary", "symbol_summary"):
-        drop_relation(spark, name)
-    staging = publish_view(spark, models.staging(landing), "staging")
-    bars = materialize(spark, models.split_bars(staging), f"{location}/bars", f"{database}.bars")
-    macro = materialize(spark, models.split_macro(staging), f"{location}/macro", f"{database}.macro")
-    compressed = models.bar_metrics_compressed(bars, macro, dedupe_macro)
-    from barwise.operators.sequence import expand_counts
-
-    publish_view(spark, expand_counts(compressed), "bar_metrics")
-    daily = publish_view(spark, models.daily_summary(bars, macro, dedupe_macro), "daily_summary")
-    per_symbol = publish_view(spark, models.symbol_summary(bars, macro, dedupe_macro), "symbol_summary")
-    log.info("rebuilt models from %s under %s", landing_name, location)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return materialize(spark, df, f"{location}/{name}", f"{database}.{name}")
+
+    landing_columns = ", ".join(f"`{c}`" for c in schemas.LANDING_COLUMNS)
+    staging = publish_stored_view(spark, f"{database}.staging", f"SELECT {landing_columns} FROM {landing_table}")
+    bars = store(models.split_bars(staging), "bars")
+    macro = store(models.split_macro(staging), "macro")
+    runs = store(spread_counts(models.bar_metrics_compressed(bars, macro, dedupe_macro)), "bar_metric_runs")
+    publish_stored_view(
+        spark,
+        f"{database}.bar_metrics",
+        f"SELECT {', '.join(c for c in runs.columns if c != '_count')} FROM {database}.bar_metric_runs "
+        "LATERAL VIEW explode(array_repeat(1, CAST(_count AS INT))) AS _one",
+    )
+    daily = store(models.daily_summary(bars, macro, dedupe_macro), "daily_means")
+    publish_stored_view(spark, f"{database}.daily_summary", f"SELECT * FROM {database}.daily_means")
+    per_symbol = store(models.symbol_summary(bars, macro, dedupe_macro), "symbol_means")
+    publish_stored_view(spark, f"{database}.symbol_summary", f"SELECT * FROM {database}.symbol_means")
+    log.info("rebuilt models from %s under %s", landing_table, location)
     counts = [
         _row_count("staging", staging),
         _row_count("bars", bars),
         _row_count("macro", macro),
-        _row_count("bar_metrics", compressed, "_count"),
+        _row_count("bar_metrics", runs, "_count"),
         _row_count("daily_summary", daily),
         _row_count("symbol_summary", per_symbol),
     ]

@@ -77,6 +77,14 @@ LANDING_LINE = T.StructType(
     ]
 )
 
+LANDING_FILE = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+)
+
 # The integrated (landing) table: 14 columns in file order.
 LANDING = T.StructType(
     [

@@ -159,3 +159,20 @@ def write_landing(df: DataFrame, path: str) -> None:
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+
+
+def consolidate(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The current landing row of every symbol and date over all landed runs.
+
+    Of all rows of a symbol and date the one from the file landed last counts,
+    then the larger file_id and line_no; a file missing in ``files`` counts as
+    landed before all others. Lines with other than 14 fields and rows without
+    symbol or date are left out. NULL fields of the row stay NULL. Adds the row's
+    ``file_id`` and ``landed_at``.
+    """
+    whole = lines.where(F.size(_fields(F.col("line"))) == len(schemas.LANDING_COLUMNS))
+    rows = parse_landing(whole, keep=("file_id", "line_no")).where("symbol is not null and date is not null")
+    values = [c for c in schemas.LANDING_COLUMNS if c not in ("symbol", "date")]
+    latest = F.max(F.struct("landed_at", "file_id", "line_no", *values)).alias("latest")
+    current = rows.join(files.select("file_id", "landed_at"), "file_id", "left").groupBy("symbol", "date").agg(latest)
+    return current.select("symbol", "date", "latest.*").select(*schemas.LANDING_COLUMNS, "file_id", "landed_at")

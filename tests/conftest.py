@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["bar_payloads", "observation_payloads", "watchlist", "landing_lines"]
+TABLES = ["bar_payloads", "observation_payloads", "watchlist", "landing_lines", "landing_files"]
 
 
 def data_dir(name: str) -> str:

@@ -21,6 +21,7 @@ JOBS = [
     "symbol_summary_dedup",
     "enriched_wide_table",
     "landing_quarantine",
+    "consolidate_landing",
     "symbol_metric_means",
     "report_avg_volume",
     "report_avg_trades",
