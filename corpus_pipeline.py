@@ -29,12 +29,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts the document with the smallest id.
+    """Of each group of similar texts the one row with the smallest id.
 
-    Texts are similar if they share 80 % of their five-word shingles.
+    Texts are similar if they share 80 % of their five-word shingles. Ids may
+    repeat or be null: rows are told apart by a number of their own. A row without
+    an id stays only if its whole group has none. Among rows with the same id a
+    hash of the text decides, among equal ones the first stored. Texts without
+    words are similar to nothing, so all of them stay.
     """
-    others = similar_groups(docs).where(F.col("component_id") < F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    path = scratch_path(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    doc_id, text = F.col("document.doc_id"), F.col("document.text")
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("hash"), "row")
+    groups = similar_groups(numbered.select(place.alias("doc_id"), text.alias("text")))
+    others = groups.where("component_id.row <> doc_id.row").select("doc_id.row")
+    return numbered.join(others, "row", "left_anti").select("document.*")
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

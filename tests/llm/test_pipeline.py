@@ -19,3 +19,23 @@ def test_stages_keep_what_they_should(spark, tmp_path):
         assert docs.count() <= before or name == "mixing"
     assert docs.count() > given / 2
     assert {"shard", "slot"} <= set(docs.columns)
+
+
+def test_one_row_of_similar_texts_stays(spark):
+    # Texts made up for this test; each has its own words.
+    own = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"}
+    rows = [
+        (1, own["a"], "x"), (1, own["a"], "x"), (1, own["a"], "x"),  # repeated rows
+        (None, own["b"], "x"), (None, own["b"], "x"), (None, own["b"] + " end", "x"),  # no ids at all
+        (None, own["c"], "x"), (7, own["c"] + " end", "y"),  # an id goes before none
+        (2, own["d"], "x"), (3, own["d"] + " end", "x"), (3, own["e"], "y"),  # a copy shares its id with another text
+        (4, own["f"], "x"), (None, None, "x"), (None, "", "x"), (5, " ", "x"), (5, " ", "x"),  # no words
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert kept.columns == docs.columns
+    kept = [tuple(r) for r in kept.collect()]
+    unnamed = [r for r in kept if r[0] is None and (r[1] or "").startswith("b")]
+    assert len(unnamed) == 1
+    expected = [rows[0], rows[7], rows[8], *rows[10:]]
+    assert sorted((r for r in kept if r not in unnamed), key=str) == sorted(expected, key=str)
