@@ -30,6 +30,9 @@ AROUND = frozenset(
 )
 #: The same for text that usually is.
 WITHIN = frozenset("article main content post story entry".split())
+#: Elements around the whole page or article. Their class and id names tell its layout
+#: (no-sidebar, comments-open), not what a block in them is.
+WHOLE = frozenset("html body article main".split())
 _NAME = re.compile(r"[a-z]+")
 
 
@@ -52,8 +55,10 @@ class BlockParser(HTMLParser):
                 self.close_to(len(self.open) - 1)
         if tag in VOID:
             return
-        names = self.open[-1][1] if self.open else frozenset()
-        own = {tag, *(w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v.lower()))}
+        names = self.open[-1][1] if self.open and tag != "main" else frozenset()  # never part of what is around
+        own = {tag}
+        if tag not in WHOLE:
+            own.update(w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v.lower()))
         self.open.append((tag, names if own <= names else names | own))
         self.links += tag == "a"
         self.hidden += tag in HIDDEN

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from barwise.llm import jobs
-from barwise.llm.html_extraction import learn_labeller, main_text
+from barwise.llm.html_extraction import learn_labeller, main_text, marked_labels, page_blocks
 from barwise.llm.language_id import language_of, learn_languages
 from barwise.llm.toxicity import learn_toxicity, with_features
 
@@ -65,3 +65,20 @@ def test_main_text(spark):
     assert texts[5] == "A & B First bold line. Second one."
     assert texts[4] == texts[5]
     assert learn_labeller(table.where("page_id < 3")).weights.shape == (10, 2)
+
+
+def test_main_text_under_layout_classes(spark):
+    # Pages made up for this test.
+    page = (
+        "<html class='has-banner'><body id=top class='single no-sidebar'><nav class=menu><a href=/>Home</a></nav>"
+        "<{0} class='post comments-open' id=share-7><h1>Title {1}</h1><p>First line {1}.</p><p>Second one.</p>"
+        "<div class=comments><a href=/>Reply</a></div></{0}><footer>About us</footer></body></html>"
+    )
+    pages = [page.format(tag, i) for i in range(20) for tag in ("article", "main")]
+    pages += [h.replace("<main", "<div class=with-sidebar><main").replace("</main>", "</main></div>") for h in pages]
+    assert all(marked_labels(page_blocks(h)).tolist() == [0, 1, 1, 1, 0, 0] for h in pages)
+    table = spark.createDataFrame([(h,) for h in pages], "html string")
+    given = spark.read.parquet(folder("sf0.01/pages.parquet"))
+    for labeller in (learn_labeller(table), learn_labeller(given)):
+        texts = {r.t for r in table.select(main_text(F.col("html"), labeller).alias("t")).collect()}
+        assert texts == {f"Title {i} First line {i}. Second one." for i in range(20)}
