@@ -19,9 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-SPACING = frozenset("br img input wbr".split())
+#: Parts of a formula, which is text like any other.
+INLINE |= frozenset(
+    """math annotation annotation-xml maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts
+    mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics""".split()
+)
+SPACING = frozenset("br img input wbr mspace mtd".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style template noscript head title svg math iframe object".split())
+#: Not shown as text; an annotation repeats its formula in another notation.
+HIDDEN = frozenset("script style template noscript head title svg iframe object annotation annotation-xml".split())
+#: What can stand in a head. Anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Words in tag, class and id names around text that is not the article's.
 AROUND = frozenset(
     """nav navigation menu header masthead footer aside sidebar ad ads advert advertisement sponsored promo banner cookie
@@ -47,6 +55,8 @@ class BlockParser(HTMLParser):
         self.linked = self.links = self.hidden = 0
 
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self.finish_head()
         if tag in SPACING:
             self.pieces.append(" ")
         elif tag not in INLINE:
@@ -73,6 +83,10 @@ class BlockParser(HTMLParser):
             if tag in INLINE and self.open[at][0] not in INLINE:
                 break
 
+    def finish_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_to(len(self.open) - 1)
+
     def close_to(self, at: int) -> None:
         for tag, _ in self.open[at:]:
             self.links -= tag == "a"
@@ -80,6 +94,8 @@ class BlockParser(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data):
+        if self.hidden and data.strip():
+            self.finish_head()
         if not self.hidden:
             self.pieces.append(data)
             self.linked += len(data) * (self.links > 0)

@@ -82,3 +82,16 @@ def test_main_text_under_layout_classes(spark):
     for labeller in (learn_labeller(table), learn_labeller(given)):
         texts = {r.t for r in table.select(main_text(F.col("html"), labeller).alias("t")).collect()}
         assert texts == {f"Title {i} First line {i}. Second one." for i in range(20)}
+
+
+def test_blocks_after_an_open_head_and_with_formulas():
+    # Pages made up for this test.
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x>off</noscript><style>p{}</style>\n"
+    for end in ("</head><body>", "<body>", "</head>", ""):
+        for text in ("<p>One.</p>Two.", "One.<p>Two.", "<b>One.</b><div>Two.</div>"):
+            assert [b[0] for b in page_blocks(head + end + text)] == ["One.", "Two."]
+    formula = (
+        "<math><semantics><mrow><mi>x</mi><mo>=</mo><msup><mn>2</mn><mi>n</mi></msup></mrow>"
+        "<annotation encoding='application/x-tex'>x=2^n</annotation></semantics></math>"
+    )
+    assert [b[0] for b in page_blocks(f"<article><p>Let {formula} hold.</p><p>So.</p></article>")] == ["Let x=2n hold.", "So."]
