@@ -73,7 +73,7 @@ class ItemSearch:
     def find(self, text: str) -> dict[int, tuple[int, int]]:
         """For every item found: its least distance and where that match ends."""
         found: dict[int, tuple[int, int]] = {}
-        searched: dict[int, int] = {}
+        searched: set[tuple[int, int]] = set()
         if not self.items:
             return found
         for last, places in self.automaton.iter(text):
@@ -81,9 +81,9 @@ class ItemSearch:
                 size, budget = len(self.items[number]), self.budgets[number]
                 start = max(0, last + 1 - offset - budget)
                 stop = start + size + 3 * budget
-                if found.get(number, (1, 0))[0] == 0 or stop <= searched.get(number, 0):
+                if found.get(number, (1, 0))[0] == 0 or (number, start) in searched:
                     continue
-                searched[number] = stop
+                searched.add((number, start))  # an item's windows are all of one size
                 distance, end = best_match(self.items[number], text[start:stop])
                 if distance <= budget and distance < found.get(number, (size, 0))[0]:
                     found[number] = (distance, start + end)

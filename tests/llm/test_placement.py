@@ -106,3 +106,19 @@ def test_items_are_found_within_their_budget_only(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(3, 7, 0), (4, 7, 0), (5, 7, 1)]
     assert sorted(r.doc_id for r in without_benchmark_items(docs(spark, texts), benchmark).collect()) == [0, 1, 2, 6]
     assert ItemSearch([]).find("anything") == {}
+
+
+def test_items_of_repeated_pieces_match_brute_force():
+    draw = random.Random(11)
+    search = ItemSearch(["abcdefabcdefuvwxyz"], chars_per_edit=9)
+    assert search.find("--ab#defabcdefuvwxyz--") == {0: (1, 20)}
+    for _ in range(1500):
+        pieces = ["".join(draw.choices("abc", k=4)) for _ in range(2)]
+        item = "".join(draw.choices(pieces, k=draw.randrange(3, 6)))
+        text = list("".join(draw.choices(pieces, k=2)) + item + "".join(draw.choices(pieces, k=2)))
+        for _ in range(draw.randrange(5)):
+            text[draw.randrange(len(text))] = draw.choice(["", "#", "a", "bc"])
+        text = "".join(text)
+        least = distance_to_any_part(item, text)
+        found = ItemSearch([item], chars_per_edit=6).find(text)
+        assert {number: edits for number, (edits, _) in found.items()} == ({0: least} if least <= len(item) // 6 else {})
