@@ -8,6 +8,7 @@ distance then verifies the surroundings of every hit.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from math import ceil
@@ -23,6 +24,10 @@ from barwise.llm.text import SPACE_CHARS, SPACE_RUN, lower_ascii
 CHARS_PER_EDIT = 20
 #: Items searched in one pass over the documents; it bounds the automaton.
 ITEMS_PER_PASS = 5000
+#: Shorter items, such as "yes" or "4", occur in texts that have never seen the benchmark.
+EVIDENCE_CHARS = 20
+#: Two characters within a word. Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+_JOINED = re.compile("[^\\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2}")
 
 
 def comparable(text):
@@ -54,8 +59,16 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def whole_words(text: str, start: int, stop: int) -> bool:
+    """Whether ``text[start:stop]`` neither begins nor ends within a word."""
+    return not any(_JOINED.match(text[at - 1 : at + 1]) for at in (start, stop) if at)
+
+
 class ItemSearch:
-    """Searches texts for a set of items, each within its own error budget."""
+    """Searches texts for a set of items, each within its own error budget.
+
+    An item too short for any edit must stand in the text as whole words.
+    """
 
     def __init__(self, items: list[str], chars_per_edit: int = CHARS_PER_EDIT):
         self.items = items
@@ -79,6 +92,10 @@ class ItemSearch:
         for last, places in self.automaton.iter(text):
             for number, offset in places:
                 size, budget = len(self.items[number]), self.budgets[number]
+                if not budget:
+                    if number not in found and whole_words(text, last + 1 - size, last + 1):
+                        found[number] = (0, last + 1)
+                    continue
                 start = max(0, last + 1 - offset - budget)
                 stop = start + size + 3 * budget
                 if found.get(number, (1, 0))[0] == 0 or (number, start) in searched:
@@ -90,10 +107,10 @@ class ItemSearch:
         return found
 
 
-def _passes(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple]]:
-    """The items with text, in blocks of about ITEMS_PER_PASS."""
+def _passes(benchmark: DataFrame, id_col: str, text_col: str, least_chars: int = 1) -> Iterator[list[tuple]]:
+    """The items of at least so many characters, in blocks of about ITEMS_PER_PASS."""
     items = benchmark.select(F.col(f"`{id_col}`").alias("id"), comparable(F.col(f"`{text_col}`")).alias("item"))
-    items = items.where("item <> ''").distinct()
+    items = items.where(F.char_length("item") >= max(1, least_chars)).distinct()
     blocks = ceil(items.count() / ITEMS_PER_PASS)
     for block in range(blocks):
         yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).sort("id", "item").collect()]
@@ -111,7 +128,7 @@ def find_benchmark_items(
 
     ``edits`` is the distance of the best match, ``match_end`` the offset after it
     in the text as compared (lower case, single spaces). One edit is allowed per
-    20 characters, so shorter items must occur unchanged. Null and empty texts and
+    20 characters, so shorter items must occur unchanged, and as whole words. Null and empty texts and
     items match nothing; other columns are ignored. The items are read to the
     driver in blocks of bounded size, with one pass over the documents for each.
     """
@@ -144,13 +161,15 @@ def without_benchmark_items(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
+    least_chars: int = EVIDENCE_CHARS,
 ) -> DataFrame:
     """The documents in which no test item occurs, with all their columns.
 
-    Same rule as :func:`find_benchmark_items`; texts are tested where they are
-    read, so nothing is shuffled.
+    Same rule as :func:`find_benchmark_items`, but items of fewer than
+    ``least_chars`` characters are no evidence of a leak and remove nothing.
+    Texts are tested where they are read, so nothing is shuffled.
     """
-    for block in _passes(benchmark, item_id_col, item_text_col):
+    for block in _passes(benchmark, item_id_col, item_text_col, least_chars):
         docs = docs.where(_free_of(block)(comparable(F.col(f"`{text_col}`"))))
     return docs
 

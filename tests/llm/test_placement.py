@@ -122,3 +122,14 @@ def test_items_of_repeated_pieces_match_brute_force():
         least = distance_to_any_part(item, text)
         found = ItemSearch([item], chars_per_edit=6).find(text)
         assert {number: edits for number, (edits, _) in found.items()} == ({0: least} if least <= len(item) // 6 else {})
+
+
+def test_short_items_are_whole_words_and_remove_nothing(spark):
+    texts = ["eyes on 14", "Yes, 4.", "(yes)", "他说你好吗然后", "a yes4", "nothing", "which river is the longest?"]
+    items = [(1, "yes"), (2, "4"), (3, "你好吗"), (4, "Which river is the longest?")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_benchmark_items(docs(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (1, 2), (2, 1), (3, 3), (6, 4)]
+    assert sorted(r.doc_id for r in without_benchmark_items(docs(spark, texts), benchmark).collect()) == [0, 1, 2, 3, 4, 5]
+    strict = without_benchmark_items(docs(spark, texts), benchmark, least_chars=1)
+    assert sorted(r.doc_id for r in strict.collect()) == [0, 4, 5]
