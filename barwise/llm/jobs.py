@@ -14,13 +14,23 @@ from barwise.llm.mixing import mix, weighted_targets
 from barwise.llm.ngram_join import similar_groups
 from barwise.llm.sharding import record_bytes, shuffle_into_shards
 from barwise.llm.text import word_count
+from barwise.llm.token_alignment import align_tokens, rate_links
 from barwise.llm.token_counts import count_section_tokens
 from barwise.llm.toxicity import ToxicityModel, learn_toxicity, with_features
+from barwise.llm.url_rules import judge_urls
 from barwise.session import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MIX_REPEATS = 2
+#: Which sites and sections a crawl keeps; longer rules override shorter ones.
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -133,3 +143,17 @@ def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     text = main_text(F.col("html"), learn_labeller(pages))
     extracted = pages.select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the tokens that two tokenizers make of each document match, judged by the whole corpus."""
+    aligned = align_tokens(read_table(spark, sf_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether a crawl keeps each page, by the rules for its URL."""
+    return judge_urls(read_table(spark, sf_dir, "pages"), spark.createDataFrame(URL_RULES, "rule string, verdict string"))

@@ -8,25 +8,17 @@ token that crosses a boundary goes to one section by an explicit rule.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How byte-level BPE vocabularies of this family cut text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RULES = ("start", "end", "most")
-
+from barwise.llm.byte_bpe import ByteEncoder, read_ranks
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """The vocabulary of a ``.tiktoken`` file: base64 token and rank on each line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+RULES = ("start", "end", "most")
 
 
 def tokens_per_section(starts: np.ndarray, ends: np.ndarray, cuts: np.ndarray, rule: str) -> np.ndarray:
@@ -68,7 +60,7 @@ def count_section_tokens(
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("sections", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encoder = ByteEncoder(ranks.value)
         widths = np.zeros(max(ranks.value.values()) + 1, np.int64)
         widths[list(ranks.value.values())] = [len(token) for token in ranks.value]
         for batch in batches:
@@ -77,7 +69,7 @@ def count_section_tokens(
                 text = text.as_py()
                 raw = np.frombuffer(text.encode(), np.uint8)
                 cuts = np.append(np.flatnonzero(raw[:-1] == 10) + 1, len(raw))
-                ends = np.cumsum(widths[np.asarray(encoding.encode_ordinary(text), np.int64)])
+                ends = np.cumsum(widths[np.asarray(encoder.encode(text), np.int64)])
                 starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
                 sections.append(len(cuts))
                 sizes.append(np.diff(cuts, prepend=0))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from barwise.llm.decontamination import ItemSearch, best_match, find_benchmark_items, without_benchmark_items
 from barwise.llm.mixing import mix, mixed_documents, route_words, weighted_targets
 from barwise.llm.sharding import shuffle_into_shards
-from barwise.llm.token_counts import SPLIT_PATTERN, count_section_tokens, read_ranks, tokens_per_section
+from barwise.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from barwise.llm.token_counts import count_section_tokens, tokens_per_section
 
 SCHEMA = "doc_id long, text string, source string, shard string, bucket int"
 
