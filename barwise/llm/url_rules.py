@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.text import lower_ascii
+from barwise.session import scratch_path
 
 TOKEN = "[A-Za-z0-9]+"
 #: Runs of letters and digits that any matching URL holds as a whole token.
@@ -70,15 +71,19 @@ def judge_urls(
     held = F.regexp_extract_all(F.concat("host", "path"), F.lit(TOKEN), 0)
     tokens = urls.select("*", F.explode(F.array_distinct(F.array_append(held, ""))).alias("token"))
 
-    compiled = _compiled(rules)
-    literals = compiled.select("*", F.explode_outer("tokens").alias("token")).drop("tokens").fillna("", ["token"])
+    # Stored, so that Spark knows the sizes and sends the rules to the URLs where they fit in memory.
+    path = scratch_path(pages.sparkSession, "url-rules")
+    _compiled(rules).select("*", F.explode_outer("tokens").alias("token")).drop("tokens").fillna("", ["token"]).write.parquet(f"{path}/literals")
+    literals = pages.sparkSession.read.parquet(f"{path}/literals")
     wanted = literals.select("token").distinct()
     frequency = tokens.join(wanted, "token", "left_semi").groupBy("token").agg(F.count(F.lit(1)).alias("urls"))
-    index = (
+    (
         literals.join(frequency, "token", "left")
         .groupBy("rule", "verdict", "host_length", "pattern")
         .agg(F.min(F.struct(F.coalesce("urls", F.lit(0)), "token"))["token"].alias("token"))
+        .write.parquet(f"{path}/index")
     )
+    index = pages.sparkSession.read.parquet(f"{path}/index")
 
     rank = F.struct(F.length("rule").alias("length"), "host_length", "verdict", "rule")
     decisive = F.max(F.when(F.regexp_like(F.concat("host", "path"), "pattern"), rank))
