@@ -31,8 +31,9 @@ idiota imbécil estúpido estúpida basura escoria patético asqueroso inútil p
 SECOND_PERSON = "you your yours yourself u ya du dich dir dein deine ihr euch tu toi te ton ta vous votre tú ti eres usted vosotros".split()
 #: Characters that stand for letters in disguised words, and those letters.
 LOOKALIKES = ("013457@$!", "oieastasi")
-#: Words that mix letters with such characters.
-DISGUISED = r"(?:\p{L}+[0-9@$!]|[0-9@$!]+\p{L})[\p{L}0-9@$!]*\p{L}"
+#: Words that mix letters with such characters. A match can only begin where the word
+#: does, and no run is tried again, so the time grows with the length of a word.
+DISGUISED = r"(?<![\p{L}0-9@$!])(?:\p{L}++[0-9@$!]|[0-9@$!]++\p{L})[\p{L}0-9@$!]*\p{L}"
 FEATURES = ["insults", "insult_count", "aimed", "second_person", "capitals", "marks", "disguised", "revealed", "length"]
 NOT_LETTERS = r"[^\p{L}]+"
 
