@@ -9,6 +9,7 @@ step from block to block; Viterbi decoding then picks the best labelling of a pa
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -51,6 +52,7 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, frozenset[str], float]] = []
         self.open: list[tuple[str, frozenset[str]]] = []
+        self.opened: Counter[str] = Counter()  # how often each tag is open
         self.pieces: list[str] = []
         self.linked = self.links = self.hidden = 0
 
@@ -70,12 +72,15 @@ class BlockParser(HTMLParser):
         if tag not in WHOLE:
             own.update(w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v.lower()))
         self.open.append((tag, names if own <= names else names | own))
+        self.opened[tag] += 1
         self.links += tag == "a"
         self.hidden += tag in HIDDEN
 
     def handle_endtag(self, tag):
         if tag not in INLINE and tag not in VOID:
             self.finish_block()
+        if not self.opened[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 self.close_to(at)
@@ -89,6 +94,7 @@ class BlockParser(HTMLParser):
 
     def close_to(self, at: int) -> None:
         for tag, _ in self.open[at:]:
+            self.opened[tag] -= 1
             self.links -= tag == "a"
             self.hidden -= tag in HIDDEN
         del self.open[at:]
@@ -117,11 +123,14 @@ def page_blocks(html: str | None) -> list[tuple[str, frozenset[str], float]]:
 
 
 def block_features(blocks: list[tuple[str, frozenset[str], float]]) -> np.ndarray:
-    """A row of numbers for each block; the second column tells WITHIN names."""
+    """A row of numbers for each block; the second column tells WITHIN names.
+
+    Those don't count under AROUND names: a comment in an article is a comment.
+    """
     rows = [
         (
             1.0,
-            not names.isdisjoint(WITHIN),
+            not names.isdisjoint(WITHIN) and names.isdisjoint(AROUND),
             not names.isdisjoint(AROUND),
             "p" in names,
             not names.isdisjoint(("h1", "h2", "h3", "h4")),
@@ -143,6 +152,13 @@ def marked_labels(blocks: list[tuple[str, frozenset[str], float]]) -> np.ndarray
     )
 
 
+def name_weights() -> np.ndarray:
+    """Weights that go by names alone, for what the learned pages don't show."""
+    weights = np.zeros((10, 2))
+    weights[:3, 1] = (0.5, 2.0, -4.0)
+    return weights
+
+
 @dataclass
 class BlockLabeller:
     """A linear-chain CRF with labels 0 (around) and 1 (main text)."""
@@ -152,7 +168,10 @@ class BlockLabeller:
 
     @classmethod
     def train(cls, pages: list[tuple[np.ndarray, np.ndarray]], rounds: int = 150) -> BlockLabeller:
-        """Maximise the likelihood of (features, labels) pages by Adam, all pages at once."""
+        """Maximise the likelihood of (features, labels) pages by Adam, all pages at once.
+
+        Weights start from those of the names and are drawn towards them.
+        """
         longest = max(len(labels) for _, labels in pages)
         x = np.zeros((len(pages), longest, pages[0][0].shape[1]))
         y, real = np.zeros((len(pages), longest), int), np.zeros((len(pages), longest))
@@ -161,12 +180,12 @@ class BlockLabeller:
         both = real[:, 1:] * real[:, :-1]
         at = np.eye(2)[y] * real[..., None]
         moves = np.einsum("pta,ptb,pt->ab", at[:, :-1], at[:, 1:], both)
-        model = cls(np.zeros((x.shape[2], 2)), np.zeros((2, 2)))
+        model = cls(name_weights(), np.zeros((2, 2)))
         means, squares = [0.0, 0.0], [0.0, 0.0]
         for step in range(1, rounds + 1):
             single, double = model.marginals(x, real, both)
             slopes = [
-                np.einsum("ptf,pta->fa", x, at - single) / real.sum() - 1e-4 * model.weights,
+                np.einsum("ptf,pta->fa", x, at - single) / real.sum() - 1e-4 * (model.weights - name_weights()),
                 (moves - double) / real.sum() - 1e-4 * model.steps,
             ]
             for i, (values, slope) in enumerate(zip((model.weights, model.steps), slopes)):
@@ -229,9 +248,7 @@ def learn_labeller(pages: DataFrame, html_col: str = "html", sample: int = 300,
             hidden[:, 1] = 0
             shown += [(features, labels), (hidden, labels)]
     if not shown:
-        weights = np.zeros((10, 2))
-        weights[:3, 1] = (0.5, 2.0, -4.0)
-        return BlockLabeller(weights, np.zeros((2, 2)))
+        return BlockLabeller(name_weights(), np.zeros((2, 2)))
     return BlockLabeller.train(shown)
 
 

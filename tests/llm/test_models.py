@@ -95,3 +95,23 @@ def test_blocks_after_an_open_head_and_with_formulas():
         "<annotation encoding='application/x-tex'>x=2^n</annotation></semantics></math>"
     )
     assert [b[0] for b in page_blocks(f"<article><p>Let {formula} hold.</p><p>So.</p></article>")] == ["Let x=2n hold.", "So."]
+
+
+def test_comments_and_asides_inside_an_article(spark):
+    # A page made up for this test.
+    page = (
+        "<body><nav><a href=/>Home</a></nav><article><h1>A title.</h1><p>The first paragraph is long enough to be read.</p>"
+        "<aside><h3>About us</h3><p>We write about things every day of the week.</p></aside><p>The second one is, too.</p>"
+        "<section class=comments><h3>3 comments</h3><div><p>I liked this a lot, thank you for writing it.</p></div>"
+        "<div><p>Me too! It was very long and very good.</p></div><p>No, I don't agree with any of you.</p></section></article>"
+    )
+    table = spark.createDataFrame([(page,)], "html string")
+    text = main_text(F.col("html"), learn_labeller(spark.read.parquet(folder("sf0.01/pages.parquet"))))
+    assert table.select(text).first()[0] == "A title. The first paragraph is long enough to be read. The second one is, too."
+
+
+def test_very_long_words_and_many_open_tags(spark):
+    assert [b[0] for b in page_blocks("<div>" * 100_000 + "x" + "</p></span>" * 100_000 + "y")] == ["x", "y"]
+    words = [("a" * 1_000_000,), ("1" * 1_000_000,), ("you f00l, h3llo 1a 2b2 3c3d x1",)]
+    rows = with_features(spark.createDataFrame(words, "text string"), ["fool"]).collect()
+    assert [r.disguised > 0 for r in rows] == [False, False, True]

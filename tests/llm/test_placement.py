@@ -134,3 +134,13 @@ def test_short_items_are_whole_words_and_remove_nothing(spark):
     assert sorted(r.doc_id for r in without_benchmark_items(docs(spark, texts), benchmark).collect()) == [0, 1, 2, 3, 4, 5]
     strict = without_benchmark_items(docs(spark, texts), benchmark, least_chars=1)
     assert sorted(r.doc_id for r in strict.collect()) == [0, 4, 5]
+
+
+def test_token_counts_of_long_white_space(spark):
+    texts = [" " * 2_000_000, "\n" * 300_000 + "x", "a" + " " * 20_000 + "b", "a" + "\t" * 20_000 + " b", " " * 20_000 + "!"]
+    counted = count_section_tokens(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    sums = {r.doc_id: r.n for r in counted.groupBy("doc_id").agg({"n_tokens": "sum"}).toDF("doc_id", "n").collect()}
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    whole = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    assert [sums[i] for i in range(1, 5)] == [len(whole.encode_ordinary(t)) for t in texts[1:]]
+    assert sums[0] > 0
