@@ -27,21 +27,25 @@ hot symbol in one task. Instead:
 A window partition then holds at most ``frame_rows`` rows per distinct
 run, which the calendar and restated values bound, never the number of
 copies. Rows without a partition value (cut landing lines) form one group
-that no calendar bounds; it is windowed date by date, each date with the
-few rows before it that its frames reach back to.
+that nothing bounds, not even within one date; it is numbered in order and
+windowed in blocks, each with the few rows before it that its frames reach
+back to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwise.functions.indicators import daily_return
+from barwise.session import scratch_path
 
 # Rows generated per chunk when repeated rows are expanded.
 EXPAND_CHUNK_ROWS = 100_000
+# Rows of one window task when a sequence without groups is cut into blocks.
+BLOCK_ROWS = 100_000
 
 
 def _capped_window_metrics(
@@ -57,34 +61,54 @@ def _capped_window_metrics(
     capped = runs.withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.least(F.col("_w"), F.lit(frame_rows)).cast("int")))
     )
-    # A struct, so that a NULL first order value is a part of its own.
-    part = F.when(F.col(partition_col).isNull(), F.struct(F.col(order_cols[0]).alias("of")))
-    capped = capped.withColumn("_part", part)
-    reached = _rows_reached(capped.where(F.col(partition_col).isNull()), partition_col, order_cols, frame_rows)
-    both = capped.withColumn("_reached", F.lit(False)).unionByName(reached.withColumn("_reached", F.lit(True)))
     ascending = [F.col(c).asc_nulls_last() for c in (*order_cols, "_copy")]
-    w = Window.partitionBy(partition_col, "_part").orderBy(*ascending)
-    metrics = both.withColumn("_r", daily_return(value_col, F.lag(value_col).over(w))).withColumn(
-        "_a", F.avg(value_col).over(w.rowsBetween(-(frame_rows - 1), 0))
+
+    def with_metrics(rows: DataFrame, w: WindowSpec) -> DataFrame:
+        return rows.withColumn("_r", daily_return(value_col, F.lag(value_col).over(w))).withColumn(
+            "_a", F.avg(value_col).over(w.rowsBetween(-(frame_rows - 1), 0))
+        )
+
+    grouped = capped.where(F.col(partition_col).isNotNull())
+    blocks = _overlapping_blocks(capped.where(F.col(partition_col).isNull()), ascending, frame_rows - 1)
+    ungrouped = with_metrics(blocks, Window.partitionBy("_block").orderBy("_at")).where(~F.col("_carried"))
+    return with_metrics(grouped, Window.partitionBy(partition_col).orderBy(*ascending)).unionByName(
+        ungrouped.drop("_at", "_block", "_carried")
     )
-    return metrics.where(~F.col("_reached")).drop("_part", "_reached")
 
 
-def _rows_reached(group: DataFrame, partition_col: str, order_cols: Sequence[str], frame_rows: int) -> DataFrame:
-    """For every part of one group, the up to ``frame_rows - 1`` rows before it.
+def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``rows`` with ``_at``, their place from 0 in the order of all rows.
 
-    Only the last rows of a part can be reached from a later one, so the group
-    shrinks to ``frame_rows - 1`` rows per part before its parts are lined up.
+    A range shuffle sorts them over many tasks and they are stored that way, so that
+    places don't change when a task runs again. A row's place is its place within its
+    range plus the sizes of the ranges before, one number for each range.
     """
-    reach = frame_rows - 1
-    ascending = [F.col(c).asc_nulls_last() for c in (*order_cols, "_copy")]
-    descending = [F.col(c).desc_nulls_first() for c in (*order_cols, "_copy")]
-    from_end = F.row_number().over(Window.partitionBy("_part").orderBy(*descending))
-    ends = group.withColumn("_from_end", from_end).where(F.col("_from_end") <= reach).drop("_from_end")
-    lined_up = ends.withColumn("_at", F.row_number().over(Window.partitionBy(partition_col).orderBy(*ascending)))
-    starts = lined_up.groupBy(F.col("_part").alias("_later")).agg(F.min("_at").alias("_start"))
-    ahead = lined_up.withColumn("_start", F.explode(F.sequence(F.col("_at") + 1, F.col("_at") + reach)))
-    return ahead.join(starts, "_start").withColumn("_part", F.col("_later")).drop("_at", "_start", "_later")
+    spark = rows.sparkSession
+    path = scratch_path(spark, "numbered")
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id counts the rows of a partition in its lower 33 bits.
+    in_ranges.withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path).withColumn("_range", F.shiftright("_at", 33))
+    sizes = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_at").bitwiseAND((1 << 33) - 1)
+    return stored.join(F.broadcast(starts), "_range").withColumn("_at", place).drop("_range", "_start")
+
+
+def _overlapping_blocks(rows: DataFrame, order: Sequence[Column], reach: int) -> DataFrame:
+    """Cut one long sequence into blocks that each begin with the ``reach`` rows before them.
+
+    Adds the place ``_at``, the ``_block`` and whether the row is ``_carried`` in from
+    the block before. Windows of up to ``reach`` earlier rows can then run block by block.
+    """
+    block = F.floor(F.col("_at") / BLOCK_ROWS)
+    reached = F.floor((F.col("_at") + reach) / BLOCK_ROWS)
+    return (
+        numbered(rows, order)
+        .withColumn("_block", F.explode(F.sequence(block, reached)))
+        .withColumn("_carried", F.col("_block") > block)
+    )
 
 
 def sequence_metrics(

@@ -10,6 +10,7 @@ import random
 
 import pytest
 
+from barwise.operators import sequence
 from barwise.operators.sequence import expand_counts, sequence_metrics
 
 
@@ -54,10 +55,11 @@ def test_matches_brute_force(spark, seed):
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12), (a, e)
 
 
-def test_rows_without_symbol_match_a_plain_window(spark):
-    """Thousands of rows without a symbol over many dates, some dates empty or NULL."""
+@pytest.mark.parametrize("days", [[None, *range(0, 120, 3)], [7]], ids=["many dates", "one date"])
+def test_rows_without_symbol_match_a_plain_window(spark, monkeypatch, days):
+    """Thousands of rows without a symbol, in blocks that are far smaller than a date's rows or hold several."""
+    monkeypatch.setattr(sequence, "BLOCK_ROWS", 60)
     rng = random.Random(9)
-    days = [None, *range(0, 120, 3)]
     closes = [None, 0.0, *(float(c) for c in range(1, 400))]
     rows = [(None, rng.choice(days), rng.choice(closes), 1) for _ in range(3000)] + [(None, 500, 5.0, 1)]
     rows += [("A", day, 2.0, 1) for day in range(5)]
