@@ -69,7 +69,7 @@ def stream_current_bars(spark: SparkSession, stream: DataFrame, store_root: str,
 
 def observation_store(root: str) -> KeyedStore:
     """Store of latest observation values keyed by (series_id, date)."""
-    return KeyedStore(root, keys=("series_id", "date"), order=("fetched_at", "response_id", "index"))
+    return KeyedStore(root, keys=("series_id", "date"), order=("fetched_at", "response_id", "index"), part="string(year(date))")
 
 
 def stream_observation_latest(spark: SparkSession, stream: DataFrame, store_root: str, checkpoint: str) -> DataFrame:
@@ -108,7 +108,7 @@ def stream_fetch_counts(spark: SparkSession, stream: DataFrame, store_root: str,
     their day instead of being dropped. Each micro-batch's changed totals
     are merged into a keyed store (later batch wins).
     """
-    store = KeyedStore(store_root, keys=("symbol", "fetch_date"), order=("_batch",), unit="_batch")
+    store = KeyedStore(store_root, keys=("symbol", "fetch_date"), order=("_batch",), unit="_batch", part="string(year(fetch_date))")
     counts = (
         # Only sizes are kept from here on, so no list of bars is shuffled.
         stream.select(

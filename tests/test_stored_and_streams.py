@@ -99,6 +99,37 @@ def test_late_older_fetch_does_not_overwrite(spark, tmp_path):
     assert [(r.response_id, r.close_price) for r in rows] == [(2, 20.0)]
 
 
+def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
+    import datetime as dt
+    from pathlib import Path
+
+    from barwise import schemas
+    from barwise.plans import upsert
+
+    day = 86_400_000
+
+    def payload(rid, *bars):
+        results = [(1.0, 1.0, 1.0, close, 1.0, 1.0, t, 1) for t, close in bars]
+        return (rid, "AAA", dt.date(2024, 1, 1), dt.date(2024, 3, 31), dt.datetime(2024, 4, rid), "OK", "r", True, 1, results, None)
+
+    january, february = 1_704_171_600_000, 1_704_171_600_000 + 31 * day
+    store = upsert.current_bar_store(str(tmp_path / "store"))
+    apply = lambda *payloads: upsert.upsert_current_bars(spark, store, spark.createDataFrame([*payloads], schemas.BAR_PAYLOAD))
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in Path(tmp_path).rglob("versions/*/rows/*/*.parquet")}
+    apply(payload(1))
+    assert store.rows(spark).count() == 0
+    apply(payload(2, (january, 1.0), (february, 2.0)))
+    before, first = files(), store.head(spark)
+    apply(payload(3, (february, 3.0), (february + day, 4.0)))
+    after, second = files(), store.head(spark)
+    assert before.items() <= after.items()
+    assert second.parts["2024-01"] == first.parts["2024-01"]
+    assert {f.split("_part=")[1][:7] for f in after.keys() - before.keys()} == {"2024-02"}
+    assert sorted(r.close_price for r in store.rows(spark).collect()) == [1.0, 3.0, 4.0]
+    assert store.retired(spark) == [first.parts["2024-02"]]
+    assert apply(payload(3, (february, 3.0))) is False and files() == after
+
+
 @pytest.mark.parametrize("name", ["stream_current_bars", "stream_observation_latest", "stream_fetch_counts"])
 def test_streams_over_many_batches_with_restart(spark, tmp_path, name):
     from barwise import schemas
