@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barwise import schemas
 from barwise.operators import asof, bar_analytics, current, fetch_plan, observations, validation, versions, watchlists
-from barwise.plans import ingest, models, quality, refresh, reports, upsert, warehouse
+from barwise.plans import ingest, metric_changes, models, quality, refresh, reports, upsert, warehouse
 from barwise.session import read_table, scratch_path
 from barwise.sources import landing as landing_io
 from barwise.sources import payloads as payload_io
@@ -504,3 +504,19 @@ def rate_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     latest = observations.latest_observations(payload_io.read_observations(spark, folder))
     rates = latest.where(F.col("series_id") == schemas.UNEMPLOYMENT_SERIES).select("date", "value")
     return bar_analytics.rate_sensitivity(_current(spark, folder), rates)
+
+
+def trailing_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's return over the usual periods up to one date, next to the benchmark's."""
+    return bar_analytics.trailing_returns(_current(spark, folder), schemas.BENCHMARK_SYMBOL)
+
+
+def publish_metric_changes(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Bring the stored bar metrics up to date and return the rows that the newest day changed.
+
+    Pass the same ``store_root`` on every run to keep one table; by default it starts afresh.
+    """
+    payloads = payload_io.load_bar_payloads(spark, folder)
+    store = metric_changes.metric_store(store_root or scratch_path(spark, "bar-metrics"))
+    metric_changes.update_metrics(spark, store, payloads)
+    return metric_changes.newest_changes(payloads)

@@ -372,3 +372,41 @@ def rate_sensitivity(bars: DataFrame, rates: DataFrame) -> DataFrame:
         .groupBy("symbol")
         .agg(F.count(x).alias("months"), F.when(varies, F.try_divide(F.covar_pop(x, y), spread)).alias("correlation"))
     )
+
+
+#: Months back to where the periods of a factsheet begin.
+TRAILING_MONTHS = {"1M": 1, "3M": 3, "6M": 6, "1Y": 12, "3Y": 36, "5Y": 60}
+
+
+def trailing_returns(bars: DataFrame, benchmark: str, max_age_days: int = 4) -> DataFrame:
+    """Every symbol's return over the usual periods up to the benchmark's latest bar.
+
+    One row per symbol and period; ``YTD`` begins on the last day of the year before.
+    The close on a day is that of the latest bar dated on it or up to
+    ``max_age_days`` before. Without one at either end the return is NULL. One
+    aggregate picks all closes, so no bars are sorted or joined.
+    """
+    bars = bars.where(F.col("close_price").isNotNull())
+    as_of = bars.where(F.col("symbol") == benchmark).agg(F.max("date")).scalar()
+    dated = bars.withColumn("as_of", as_of).where("as_of is not null")
+    begins = {period: F.add_months("as_of", -months) for period, months in TRAILING_MONTHS.items()}
+    begins["YTD"] = F.date_sub(F.trunc("as_of", "year"), 1)
+
+    def close_on(day: Column) -> Column:
+        near = F.col("date").between(F.date_sub(day, max_age_days), day)
+        return F.max(F.when(near, F.struct("timestamp", "close_price")))["close_price"]
+
+    closes = dated.groupBy("symbol", "as_of").agg(
+        close_on(F.col("as_of")).alias("last"), *[close_on(day).alias(period) for period, day in begins.items()]
+    )
+    periods = [
+        F.struct(F.lit(period).alias("period"), day.alias("begin_date"), F.col(period).alias("first")) for period, day in begins.items()
+    ]
+    returns = closes.select("symbol", "as_of", "last", F.inline(F.array(*periods))).select(
+        "symbol", "period", "begin_date", "as_of", daily_return("last", F.col("first")).alias("total_return")
+    )
+    # One row per period.
+    reference = returns.where(F.col("symbol") == benchmark).select("period", F.col("total_return").alias("benchmark_return"))
+    return returns.join(F.broadcast(reference), "period").select(
+        "symbol", "period", "begin_date", "as_of", "total_return", "benchmark_return"
+    )

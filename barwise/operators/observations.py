@@ -67,7 +67,11 @@ def series_snapshot(payloads: DataFrame, series_id: str = UNEMPLOYMENT_SERIES) -
     from barwise.sources.payloads import observation_elements
 
     chosen = payloads.where(F.col("response_id") == latest_response_id(payloads, series_id))
-    elements = observation_elements(chosen)
+    return dated_rates(observation_elements(chosen))
+
+
+def dated_rates(elements: DataFrame) -> DataFrame:
+    """Observations with a valid date, their value also read as ``unemployment_rate``."""
     return elements.select(
         parse_iso_date("date").alias("date"),
         F.col("value"),

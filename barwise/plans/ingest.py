@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from barwise import schemas
 from barwise.operators.current import current_bars
-from barwise.operators.observations import series_snapshot
-from barwise.sources.payloads import bar_elements, null_payload_counts
+from barwise.functions.parsing import epoch_ms_to_date
+from barwise.operators.observations import dated_rates, series_snapshot
+from barwise.sources.bar_service import fetch_bars
+from barwise.sources.landing import write_landing
+from barwise.sources.payloads import bar_elements, counted, null_payload_counts
+from barwise.sources.series_service import read_series
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +30,27 @@ log = logging.getLogger(__name__)
 def integrate(bar_payloads: DataFrame, observation_payloads: DataFrame) -> DataFrame:
     """The integrated table: current bars with the rate of their exact date."""
     bars = current_bars(bar_elements(bar_payloads))
-    rates = series_snapshot(observation_payloads).select(
-        "date", "realtime_start", "realtime_end", "unemployment_rate"
-    )
-    joined = bars.join(F.broadcast(rates), "date", "left")
-    return joined.select(*schemas.LANDING_COLUMNS)
+    return with_rates(bars, series_snapshot(observation_payloads))
+
+
+def with_rates(bars: DataFrame, rates: DataFrame) -> DataFrame:
+    """Landing rows: each bar with every observation of its date, or with none.
+
+    ``rates`` are the observations of one document, so they are broadcast.
+    """
+    rates = rates.select("date", "realtime_start", "realtime_end", "unemployment_rate")
+    return bars.join(F.broadcast(rates), "date", "left").select(*schemas.LANDING_COLUMNS)
+
+
+def land(bar_payloads: DataFrame, observation_payloads: DataFrame, landing_path: str) -> None:
+    """Write the integrated rows as landed text, and log how many responses came without a list.
+
+    Bar responses are read once: they are counted on the way to the files.
+    """
+    bar_payloads, counts = counted(bar_payloads)
+    write_landing(integrate(bar_payloads, observation_payloads), landing_path)
+    log.info("bar responses: %s", counts.get)
+    null_payload_counts(observation_payloads=observation_payloads)
 
 
 def ingest(
@@ -49,11 +69,34 @@ def ingest(
     of it. Returns the registered table.
     """
     from barwise.plans.warehouse import preview, register_landing_table
-    from barwise.sources.landing import write_landing
 
-    null_payload_counts(bar_payloads, observation_payloads)
-    write_landing(integrate(bar_payloads, observation_payloads), landing_path)
+    land(bar_payloads, observation_payloads, landing_path)
     integrated = register_landing_table(spark, table, landing_path)
     if show_rows:
         preview(integrated, show_rows).show(truncate=False)
     return integrated
+
+
+def fetch_and_ingest(
+    spark: SparkSession,
+    bar_requests: DataFrame,
+    series_requests: DataFrame,
+    landing_path: str,
+    start: str | None = None,
+    end: str | None = None,
+    api_key: str | None = None,
+    table: str = "market.integrated",
+) -> DataFrame:
+    """Fetch bars and one economic series from their services, join, land and register them.
+
+    ``bar_requests`` has ``symbol`` and ``url``, ``series_requests`` the ``series_id``
+    and ``url`` of the series with the rate, or no row, and then rates are NULL.
+    ``index`` is a bar's place among all bars of its symbol. Nothing is registered
+    unless every page was fetched.
+    """
+    from barwise.plans.warehouse import register_landing_table
+
+    bars = fetch_bars(bar_requests, start, end, api_key)
+    renamed = bars.withColumnsRenamed(schemas.BAR_FIELD_NAMES).withColumn("date", epoch_ms_to_date("timestamp"))
+    write_landing(with_rates(renamed, dated_rates(read_series(series_requests))), landing_path)
+    return register_landing_table(spark, table, landing_path)

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.plans import warehouse
-from barwise.plans.ingest import integrate
-from barwise.sources.landing import write_landing
-from barwise.sources.payloads import null_payload_counts
+from barwise.plans.ingest import land
 
 RELATIONS = ["integrated", *warehouse.MODEL_RELATIONS]
 
@@ -29,8 +27,7 @@ def refresh(
 ) -> DataFrame:
     """Run ingest, landing and the models; one row per relation with its size."""
     landing_path = f"{location.rstrip('/')}/integrated"
-    null_payload_counts(bar_payloads, observation_payloads)
-    write_landing(integrate(bar_payloads, observation_payloads), landing_path)
+    land(bar_payloads, observation_payloads, landing_path)
 
     integrated = warehouse.register_landing_table(spark, f"{database}.integrated", landing_path)
     if show_rows:

@@ -1,186 +1,78 @@
-"""A Spark data source that fetches daily bars from the bar service.
+"""Fetch daily bars from the bar service, page by page.
 
-``spark.read.format("bar_service")`` with options:
-
-* ``symbols``: comma-separated symbols to fetch;
-* ``start`` and ``end``: the requested date range (yyyy-MM-dd, both included);
-  bars of other UTC dates are left out whatever the service returns, bars
-  without a timestamp stay;
-* ``url``: URL template with ``{symbol}``, ``{start}`` and ``{end}``
-  placeholders (``https://`` for the live service, ``file://`` for landed
-  responses);
-* ``api_key`` (optional): appended as ``apiKey``.
-
-Each symbol is one input partition, so symbols are fetched in parallel by
-executors and no bar passes through the driver. A response is a JSON
-document with a ``results`` array; pages named by ``next_url`` are
-followed. A ``file://`` URL naming a folder reads every file in it, one
-response document per line, and then each file is its own partition, so a
-symbol with many landed responses is spread over tasks.
-
-Rows: symbol (as requested), index (position in its response) and the
-eight bar fields v, vw, o, c, h, l, t, n as delivered.
+What to fetch is a table of requests, one row per symbol and URL, so no list of symbols
+passes through the driver and a symbol may hold any character. Executors fetch the
+documents. Responses that are already landed as files need no service: Spark's own
+readers read those (:func:`barwise.sources.payloads.read_bar_payload_files`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import os
-import sys
 import urllib.parse
 import urllib.request
-from dataclasses import dataclass
-
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-SCHEMA = (
-    "symbol string, index int, v double, vw double, o double, c double, "
-    "h double, l double, t bigint, n int"
-)
-FIELDS = ["v", "vw", "o", "c", "h", "l", "t", "n"]
-
-
-def _arrow_schema():
-    """Arrow schema of the rows (pyarrow is imported in the worker that reads)."""
-    import pyarrow as pa
+from collections.abc import Iterator
 
-    doubles = [(name, pa.float64()) for name in ["v", "vw", "o", "c", "h", "l"]]
-    return pa.schema([("symbol", pa.string()), ("index", pa.int32()), *doubles, ("t", pa.int64()), ("n", pa.int32())])
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+SCHEMA = "symbol string, index int, v double, vw double, o double, c double, h double, l double, t bigint, n int"
+BAR_TYPES = {**dict.fromkeys(["v", "vw", "o", "c", "h", "l"], pa.float64()), "t": pa.int64(), "n": pa.int32()}
+DAY_MS = 86_400_000
 
-@dataclass
-class BarRequest(InputPartition):
-    """One input partition: a symbol and the URL of its responses."""
 
-    symbol: str
-    url: str
+def bar_requests(symbols: DataFrame, url: str, start: str, end: str) -> DataFrame:
+    """A request for every distinct ``symbol``, from a URL with ``{symbol}``, ``{start}`` and ``{end}`` in it."""
+    template = url.replace("{start}", start).replace("{end}", end)
+    quoted = F.replace(F.url_encode("symbol"), F.lit("+"), F.lit("%20"))
+    wanted = symbols.where("symbol is not null").select("symbol").distinct()
+    return wanted.select("symbol", F.replace(F.lit(template), F.lit("{symbol}"), quoted).alias("url"))
 
 
-def _local_path(url: str) -> str | None:
-    parsed = urllib.parse.urlparse(url)
-    return urllib.parse.unquote(parsed.path) if parsed.scheme == "file" else None
+def bar_pages(url: str | None, api_key: str | None = None, timeout: int = 60) -> Iterator[list[dict]]:
+    """The bars of each page, from ``url`` on along the ``next_url`` of every page.
 
-
-def _documents(url: str, api_key: str | None):
-    """Response documents behind a URL: one per line of each file, or one per page."""
-    path = _local_path(url)
-    if path is not None:
-        files = [path] if os.path.isfile(path) else sorted(
-            os.path.join(path, f) for f in os.listdir(path) if not f.startswith((".", "_"))
-        )
-        for name in files:
-            with open(name, encoding="utf-8") as fh:
-                for line in fh:
-                    if line.strip():
-                        yield json.loads(line)
-        return
+    A page that can't be fetched is an error, and so is one that lacks its bars without
+    saying that there are none (``resultsCount`` 0).
+    """
     while url:
         if api_key:
             url += ("&" if "?" in url else "?") + urllib.parse.urlencode({"apiKey": api_key})
-        with urllib.request.urlopen(url, timeout=60) as resp:
-            doc = json.load(resp)
-        yield doc
-        url = doc.get("next_url")
-
-
-class BarServiceReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.symbols = [s for s in options.get("symbols", "").split(",") if s != ""]
-        self.start = options.get("start", "")
-        self.end = options.get("end", "")
-        self.template = options["url"]
-        self.api_key = options.get("api_key")
-        self.strict = options.get("strict", "true").lower() == "true"
-
-    def _url(self, symbol: str) -> str:
-        quoted = urllib.parse.quote(symbol, safe="")
-        return self.template.format(symbol=quoted, start=self.start, end=self.end)
-
-    def _wanted(self, t: int | None) -> bool:
-        """Whether a bar's timestamp lies within the requested dates."""
-        if t is None:
-            return True
-        day = (dt.date(1970, 1, 1) + dt.timedelta(days=t // 86_400_000)).isoformat()
-        return (not self.start or day >= self.start) and (not self.end or day <= self.end)
-
-    def partitions(self):
-        parts = []
-        for symbol in self.symbols:
-            url = self._url(symbol)
-            path = _local_path(url)
-            if path is not None and os.path.isdir(path):
-                for f in sorted(os.listdir(path)):
-                    if not f.startswith((".", "_")):
-                        parts.append(BarRequest(symbol, "file://" + urllib.parse.quote(os.path.join(path, f))))
-            else:
-                parts.append(BarRequest(symbol, url))
-        return parts
-
-    def read(self, partition: BarRequest):
-        """One Arrow record batch per response document (columnar transfer to the JVM)."""
-        import pyarrow as pa
-
-        for doc in _documents(partition.url, self.api_key):
-            results = doc.get("results")
-            if results is None:
-                if self.strict and doc.get("status") not in ("ERROR", "NOT_AUTHORIZED", "DELAYED"):
-                    raise ValueError(f"response for {partition.symbol} has no results")
-                continue
-            kept = [(index, bar) for index, bar in enumerate(results) if self._wanted(bar.get("t"))]
-            if not kept:
-                continue
-            columns = {name: [] for name in FIELDS}
-            for _, bar in kept:
-                for name in FIELDS:
-                    columns[name].append(bar.get(name))
-            schema = _arrow_schema()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([partition.symbol] * len(kept), pa.string()),
-                    pa.array([index for index, _ in kept], pa.int32()),
-                    *[pa.array(columns[name], schema.field(name).type) for name in FIELDS],
-                ],
-                schema=schema,
-            )
-
-
-class BarServiceDataSource(DataSource):
-    """Daily bars for a symbol list and date range, one partition per symbol."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "bar_service"
-
-    def schema(self) -> str:
-        return SCHEMA
-
-    def reader(self, schema) -> DataSourceReader:
-        return BarServiceReader(self.options)
-
-
-def register(spark) -> None:
-    """Make ``spark.read.format("bar_service")`` available in this session.
-
-    The source's classes run in Python workers; they are pickled by value so
-    the workers need not have this package installed.
+        with urllib.request.urlopen(url, timeout=timeout) as response:
+            page = json.load(response)
+        bars = page.get("results")
+        if bars is None and page.get("resultsCount") != 0:
+            raise ValueError(f"a page of the bar service has no results: {page.get('status')} {page.get('error', '')}")
+        yield bars or []
+        url = page.get("next_url")
+
+
+def fetch_bars(
+    requests: DataFrame, start: str | None = None, end: str | None = None, api_key: str | None = None, parallel: int = 32
+) -> DataFrame:
+    """One row per bar of every request, as delivered.
+
+    ``requests`` has columns ``symbol`` and ``url``, the URL of the first page.
+    ``index`` counts the bars of a request from 0 across its pages. Bars of UTC days
+    outside ``start`` to ``end`` (``yyyy-MM-dd``, both included) are left out whatever
+    the service returns; bars without a time stay. Up to ``parallel`` requests run at a
+    time, and a page that can't be fetched fails the run.
     """
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(BarServiceDataSource)
-
-
-def read_daily_bars(spark, symbols, start: str, end: str, url: str, api_key: str | None = None):
-    """Daily bars for ``symbols`` between ``start`` and ``end`` from ``url``."""
-    register(spark)
-    reader = (
-        spark.read.format("bar_service")
-        .option("symbols", ",".join(symbols))
-        .option("start", start)
-        .option("end", end)
-        .option("url", url)
-    )
-    if api_key:
-        reader = reader.option("api_key", api_key)
-    return reader.load()
+    midnight = lambda day: (dt.date.fromisoformat(day) - dt.date(1970, 1, 1)).days * DAY_MS
+    first = midnight(start) if start else -(1 << 63)
+    last = midnight(end) + DAY_MS if end else 1 << 63
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for request in batch.to_pylist():
+                seen = 0
+                for page in bar_pages(request["url"], api_key):
+                    bars = [(i, bar) for i, bar in enumerate(page, seen) if bar.get("t") is None or first <= bar["t"] < last]
+                    seen += len(page)
+                    columns = {name: pa.array([bar.get(name) for _, bar in bars], kind) for name, kind in BAR_TYPES.items()}
+                    symbol = pa.array([request["symbol"]] * len(bars), pa.string())
+                    yield pa.RecordBatch.from_pydict({"symbol": symbol, "index": pa.array([i for i, _ in bars], pa.int32()), **columns})
+
+    return requests.select("symbol", "url").repartition(parallel, "url").mapInArrow(fetch, SCHEMA)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,6 +128,15 @@ def null_payload_counts(bar_payloads: DataFrame | None = None, observation_paylo
     return counts
 
 
+def counted(bar_payloads: DataFrame) -> tuple[DataFrame, Observation]:
+    """The responses, and what Spark counts while a job reads them: all, and those without a list."""
+    counts = Observation("responses")
+    found = bar_payloads.observe(
+        counts, F.count(F.lit(1)).alias("bar_responses"), F.count_if(F.col("results").isNull()).alias("bar_null_results")
+    )
+    return found, counts
+
+
 def read_bar_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Element rows of every delivered bar response under ``folder``.
 

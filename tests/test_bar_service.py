@@ -1,4 +1,4 @@
-"""The bar-service data source, over small response documents made up for the test."""
+"""Fetching from the bar service, over small pages made up for the test."""
 
 from __future__ import annotations
 
@@ -6,43 +6,53 @@ import json
 
 import pytest
 
-from barwise.sources.bar_service import read_daily_bars
-
+from barwise.plans.ingest import fetch_and_ingest
+from barwise.sources.bar_service import bar_requests, fetch_bars
 
 DAY = 86_400_000
 JAN_2 = 19_724 * DAY  # 2024-01-02
 
 
-def _write(path, docs):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(json.dumps(d) + "\n" for d in docs))
-
-
-def test_one_partition_per_symbol_and_every_landed_response(spark, tmp_path):
-    # Invented responses: two files for AAA (read both, one with bars outside January), one for BBB with a null field.
-    _write(tmp_path / "AAA" / "r1.json", [{"results": [{"v": 1.0, "vw": 1.5, "o": 1, "c": 2, "h": 3, "l": 1, "t": JAN_2, "n": 5}]}])
-    _write(tmp_path / "AAA" / "r2.json", [{"results": [{"t": JAN_2 - 2 * DAY}, {"v": 2.0, "o": 2, "c": 3, "h": 4, "l": 2, "t": JAN_2 + DAY, "n": 6}, {"t": JAN_2 + 30 * DAY}]}])
-    _write(tmp_path / "BBB.json", [{"results": [{"v": 3.0, "vw": 2.0, "o": 5, "c": 4, "h": 6, "l": 3, "t": JAN_2}]}])
-    url = "file://" + str(tmp_path) + "/{symbol}"
-    aaa = read_daily_bars(spark, ["AAA"], "2024-01-01", "2024-01-31", url)
-    assert aaa.rdd.getNumPartitions() == 2
-    rows = sorted(tuple(r) for r in aaa.collect())
-    assert rows == [("AAA", 0, 1.0, 1.5, 1.0, 2.0, 3.0, 1.0, JAN_2, 5), ("AAA", 1, 2.0, None, 2.0, 3.0, 4.0, 2.0, JAN_2 + DAY, 6)]
-    bbb = read_daily_bars(spark, ["BBB"], "2024-01-01", "2024-01-31", "file://" + str(tmp_path) + "/{symbol}.json")
-    assert [tuple(r) for r in bbb.collect()] == [("BBB", 0, 3.0, 2.0, 5.0, 4.0, 6.0, 3.0, JAN_2, None)]
-
-
-def test_missing_results_fails_unless_lenient(spark, tmp_path):
-    # Invented response without its results array.
-    _write(tmp_path / "CCC.json", [{"status": "OK"}])
-    url = "file://" + str(tmp_path) + "/{symbol}.json"
+def page(path, bars, following=None, **more):
+    """Write one page and return its URL."""
+    path.write_text(json.dumps({"results": bars, "next_url": following, **more}))
+    return path.as_uri()
+
+
+def test_requests_quote_any_symbol(spark):
+    symbols = spark.createDataFrame([("A,B",), ("A,B",), ("Q X/1",), (None,)], "symbol string")
+    found = bar_requests(symbols, "https://service.example/{symbol}/{start}/{end}", "2024-01-01", "2024-01-31")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("A,B", "https://service.example/A%2CB/2024-01-01/2024-01-31"),
+        ("Q X/1", "https://service.example/Q%20X%2F1/2024-01-01/2024-01-31"),
+    ]
+
+
+def test_every_page_is_followed_and_counted_on(spark, tmp_path):
+    last = page(tmp_path / "2", [{"t": JAN_2 + DAY, "c": 3, "n": 6}, {"t": JAN_2 + 30 * DAY}, {"c": 4.5}])
+    first = page(tmp_path / "1", [{"t": JAN_2 - 2 * DAY}, {"t": JAN_2, "v": 1.0, "vw": 1.5, "o": 1, "c": 2, "h": 3, "l": 1, "n": 5}], last)
+    none = page(tmp_path / "3", None, resultsCount=0)
+    requests = spark.createDataFrame([("A,B ", first), ("NONE", none)], "symbol string, url string")
+    rows = sorted(tuple(r) for r in fetch_bars(requests, "2024-01-01", "2024-01-31").collect())
+    assert rows == [
+        ("A,B ", 1, 1.0, 1.5, 1.0, 2.0, 3.0, 1.0, JAN_2, 5),
+        ("A,B ", 2, None, None, None, 3.0, None, None, JAN_2 + DAY, 6),
+        ("A,B ", 4, None, None, None, 4.5, None, None, None, None),
+    ]
+
+
+@pytest.mark.parametrize("broken", ["missing", "refused"])
+def test_a_page_that_fails_fails_the_run_and_keeps_the_old_table(spark, tmp_path, broken):
+    bad = page(tmp_path / "bad", None, status="NOT_AUTHORIZED") if broken == "refused" else (tmp_path / "gone").as_uri()
+    rates = tmp_path / "rates"
+    rates.write_text(json.dumps({"observations": [{"date": "2024-01-02", "value": "3.7"}, {"date": "2024-01-02", "value": "."}]}))
+    series = spark.createDataFrame([("UNEMP_RATE", rates.as_uri())], "series_id string, url string")
+    good = spark.createDataFrame([("A", page(tmp_path / "a", [{"t": JAN_2, "c": 1.0}, {"t": JAN_2 + DAY}]))], "symbol string, url string")
+    table = f"fetched_{broken}"
+    fetch_and_ingest(spark, good, series, str(tmp_path / "landed"), table=table)
+    failing = spark.createDataFrame([("A", page(tmp_path / "b", [{"t": JAN_2}], bad))], "symbol string, url string")
     with pytest.raises(Exception):
-        read_daily_bars(spark, ["CCC"], "2024-01-01", "2024-01-31", url).collect()
-    lenient = (
-        spark.read.format("bar_service")
-        .option("symbols", "CCC")
-        .option("url", url)
-        .option("strict", "false")
-        .load()
-    )
-    assert lenient.count() == 0
+        fetch_and_ingest(spark, failing, series, str(tmp_path / "second"), table=table)
+    rows = [(r["index"], r.close_price, r.unemployment_rate) for r in spark.table(table).collect()]
+    assert sorted(rows, key=repr) == [(0, 1.0, 3.7), (0, 1.0, None), (1, None, None)]
+    spark.sql(f"DROP TABLE {table}")
