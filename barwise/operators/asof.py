@@ -5,8 +5,9 @@ so each is turned into a validity interval [date, next date) and expanded to
 the calendar months it touches; rows then equi-join on month and keep the
 interval that contains their date. Rows dated after the last observation
 map to the last observation's month through a scalar subquery, so the open
-last interval needs no expansion. No global sort or single-partition window
-is involved, and every row matches at most one interval.
+last interval needs no expansion. The only window
+lines up the observations of that one series, and every row matches at most one
+interval.
 """
 
 from __future__ import annotations
