@@ -15,7 +15,7 @@ import tiktoken
 #: How byte-level BPE vocabularies of this family cut text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs of Unicode white space on which the pattern's look-ahead would exhaust its stack.
-LONG_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]{10000,}")
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def byte_characters() -> dict[str, int]:
