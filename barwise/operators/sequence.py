@@ -162,20 +162,6 @@ def sequence_metrics(
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys`` treating NULL as equal to NULL; keeps the left key columns.
-
-    The right side's keys are renamed first, so the two sides may derive
-    from the same DataFrame.
-    """
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for c in keys:
-        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
-
-
 def run_sequence_metrics(
     rows: DataFrame,
     partition_col: str,
@@ -189,17 +175,16 @@ def run_sequence_metrics(
     """:func:`sequence_metrics` for rows whose other columns vary from copy to copy.
 
     The metrics of a row depend only on the values before it, so rows are
-    grouped into *runs*: consecutive rows sharing the order columns up to
-    and including ``value_col`` (for bars: symbol, date and close). The
-    window runs over runs capped at ``frame_rows`` positions, whose number
-    per partition is bounded by the calendar and restated values, not by how
-    many copies or variants a run holds. Inside a run, a row's position only
-    matters for the first ``frame_rows`` positions: the first ``frame_rows``
-    distinct rows of each run are picked with a rank filter (a partial
-    per-group limit before the shuffle), their start positions come from a
-    window over at most ``frame_rows`` rows, and every later row takes the
-    run's shared tail values. ``order_cols`` must list every column of the
-    row.
+    grouped into *runs*: rows sharing the order columns up to and including
+    ``value_col`` (for bars: symbol, date and close). Only the first
+    ``frame_rows`` places of a run can differ in their metrics. The rows that
+    take them are picked with a rank filter (a partial per-group limit before
+    the shuffle), and the window runs over those, so its size is bounded by the
+    calendar and restated values, not by how many copies or variants a run
+    holds. All later rows take the values of the run's last such place; they
+    come from one join with the few runs that are long enough to have one.
+    ``order_cols`` must list every column of the row, with at least one after
+    ``value_col``.
     """
     k = list(order_cols).index(value_col)
     run_cols = [partition_col, *order_cols[: k + 1]]
@@ -207,47 +192,32 @@ def run_sequence_metrics(
     tuple_cols = [partition_col, *order_cols]
 
     tuples = rows.groupBy(*tuple_cols).agg(F.count(F.lit(1)).alias("_w"))
-    runs = tuples.groupBy(*run_cols).agg(F.sum("_w").alias("_w"))
-    positions = _capped_window_metrics(runs, partition_col, order_cols[: k + 1], value_col, frame_rows)
-    value = F.col(value_col)
-    positions = positions.select(
-        *run_cols,
-        F.col("_copy").cast("long").alias("_j"),
-        "_r",
-        "_a",
-        daily_return(value, value).alias("_tail_r"),
-        F.col("_w").alias("_run_w"),
-    )
-
     in_run = Window.partitionBy(*run_cols).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
-    first = tuples.withColumn("_rn", F.row_number().over(in_run)).where(F.col("_rn") <= frame_rows)
-    first = first.withColumn(
-        "_p0", F.coalesce(F.sum("_w").over(in_run.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select(*tuple_cols, "_p0")
-    marked = _null_safe_join(tuples, first, tuple_cols, "left").withColumn(
-        "_p0", F.coalesce(F.col("_p0"), F.lit(frame_rows)).cast("long")
+    before = F.sum("_w").over(in_run.rowsBetween(Window.unboundedPreceding, -1))
+    first = (
+        tuples.withColumn("_rank", F.row_number().over(in_run))
+        .where(F.col("_rank") <= frame_rows)
+        .withColumn("_before", F.coalesce(before, F.lit(0)))
+        .where(F.col("_before") < frame_rows)
+        .withColumn("_w", F.least(F.col("_w"), frame_rows - F.col("_before")))
+        .drop("_rank")
     )
+    heads = _capped_window_metrics(first, partition_col, order_cols, value_col, frame_rows)
 
-    # Each row's positions inside its run: the capped ones one by one, the
-    # rest (positions past frame_rows) folded onto position frame_rows.
-    p0, wt = F.col("_p0"), F.col("_w")
-    last_head = F.least(p0 + wt, F.lit(frame_rows))
-    heads = F.when(p0 < last_head, F.sequence(p0 + 1, last_head)).otherwise(F.array().cast("array<bigint>"))
-    heads = F.transform(heads, lambda j: F.struct(j.alias("j"), F.lit(1).cast("long").alias("n"), F.lit(False).alias("t")))
-    tail_n = p0 + wt - F.greatest(p0, F.lit(frame_rows))
-    tail = F.struct(F.lit(frame_rows).cast("long").alias("j"), tail_n.cast("long").alias("n"), F.lit(True).alias("t"))
-    slots = marked.select(
-        *tuple_cols,
-        F.explode_outer(F.when(tail_n > 0, F.concat(heads, F.array(tail))).otherwise(heads)).alias("_s"),
-    ).select(*tuple_cols, F.col("_s.j").alias("_j"), F.col("_s.n").alias(count_name), F.col("_s.t").alias("_is_tail"))
-
-    joined = _null_safe_join(slots, positions, [*run_cols, "_j"], "inner")
-    return joined.select(
-        *tuple_cols,
-        F.when(F.col("_is_tail"), F.col("_tail_r")).otherwise(F.col("_r")).alias(return_name),
-        F.col("_a").alias(average_name),
-        count_name,
+    # NULLs last, as in the windows.
+    place = F.struct(*[part for i, c in enumerate(rest) for part in (F.isnull(c).alias(f"n{i}"), F.col(c).alias(f"v{i}"))])
+    full = heads.where(F.col("_before") + F.col("_copy") == frame_rows).select(
+        *[F.col(c).alias(f"_run_{c}") for c in run_cols], place.alias("_last"), F.col("_w").alias("_taken"), "_a"
+    )
+    same_run = [F.col(c).eqNullSafe(F.col(f"_run_{c}")) for c in run_cols]
+    left = F.col("_w") - F.when(place == F.col("_last"), F.col("_taken")).otherwise(0)
+    value = F.col(value_col)
+    tails = tuples.join(full, [*same_run, place >= F.col("_last")]).select(
+        *tuple_cols, daily_return(value, value).alias(return_name), F.col("_a").alias(average_name), left.alias(count_name)
     )
+    return heads.select(
+        *tuple_cols, F.col("_r").alias(return_name), F.col("_a").alias(average_name), F.lit(1).cast("long").alias(count_name)
+    ).unionByName(tails.where(F.col(count_name) > 0))
 
 
 def spread_counts(rows: DataFrame, count_col: str = "_count", chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:

@@ -9,9 +9,11 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from barwise.operators import sequence
-from barwise.operators.sequence import expand_counts, sequence_metrics
+from barwise.operators.sequence import expand_counts, run_sequence_metrics, sequence_metrics
 
 
 def _brute_force(rows, frame=50):
@@ -81,3 +83,36 @@ def test_rows_without_symbol_match_a_plain_window(spark, monkeypatch, days):
         for row in frame.select("symbol", "day", "close", "r", "a").collect()
     )
     assert rounded(expand_counts(metrics)) == rounded(plain)
+
+
+def test_long_runs_of_varying_rows_match_a_plain_window(spark):
+    """Runs shorter and far longer than the frame, with repeated rows, nulls and variants in the last columns."""
+    rng = random.Random(4)
+    rows = [
+        (symbol, day, rng.choice([None, 0.0, 4.0, 7.0]), rng.choice([None, *range(40)]), rng.choice([None, "x", "y"]))
+        for symbol, many in (("A", 900), ("B", 60), (None, 300))
+        for day in (None, 1, 2)
+        for _ in range(many)
+    ]
+    rows += [("C", 1, 3.0, 5, "x")] * 120 + [("C", 1, 3.0, None, "x"), ("C", 2, 6.0, 1, None)]
+    columns = ["day", "close", "file", "note"]
+    df = spark.createDataFrame(rows, "symbol string, day int, close double, file int, note string")
+    metrics = run_sequence_metrics(df, "symbol", columns, "close", return_name="r", average_name="a")
+    order = Window.partitionBy("symbol").orderBy(*[F.col(c).asc_nulls_last() for c in columns])
+    before = F.lag("close").over(order)
+    plain = df.withColumn("r", F.when(before != 0, (F.col("close") - before) / before)).withColumn(
+        "a", F.avg("close").over(order.rowsBetween(-49, 0))
+    )
+    rounded = lambda frame: sorted(
+        repr(tuple(round(v, 9) if isinstance(v, float) else v for v in row))
+        for row in frame.select("symbol", *columns, "r", "a").collect()
+    )
+    assert rounded(expand_counts(metrics)) == rounded(plain)
+
+
+def test_rows_are_joined_once_only(spark):
+    df = spark.createDataFrame([("A", 1, 2.0, 3)], "symbol string, day int, close double, file int")
+    plan = run_sequence_metrics(df, "symbol", ["day", "close", "file"], "close")._jdf.queryExecution().optimizedPlan()
+    # Joins on _range only add the number of rows before a range.
+    joins = [line for line in plan.toString().splitlines() if "Join " in line and "_range" not in line]
+    assert len(joins) == 1
