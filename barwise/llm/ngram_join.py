@@ -34,8 +34,11 @@ FILTER_BITS = 1 << 26
 #: Shingles counted together, and sets compared together.
 RANGE_SHINGLES = 1 << 21
 BLOCK_SETS = 1000
-#: Texts hashed at a time, which bounds a task's memory.
+#: More ranges than this would leave the filter less than eight bytes for each.
+MOST_RANGES = FILTER_BITS // 64
+#: Texts hashed at a time, and shingles gathered before they are sent; both bound a task's memory.
 SLICE_TEXTS = 2000
+SENT_SHINGLES = 1 << 22
 #: Width of the signatures that rule out most pairs of a block.
 SIGNATURE_BITS = 2048
 
@@ -63,7 +66,9 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, least: Fraction, inde
     Let two similar sets A and B (B the smaller) have prefixes of a and b elements.
     Extended by a + b - 1, they share so many elements that some two of them are
     neighbours in both: at most a + b - 2 others can stand between. If they share
-    no rare element, those two are frequent.
+    no rare element, those two are frequent. Where the whole sets are shorter than
+    that, they must share at least two elements more than they differ in, which
+    holds for every similarity above 2/3.
     """
     size = len(shingles)
     own, common = shingles[~frequent], shingles[frequent]
@@ -76,32 +81,57 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, least: Fraction, inde
     return keys
 
 
+def count_by_range(sets: list[np.ndarray], ranges: int) -> pa.RecordBatch:
+    """The shingles of ``sets`` in ranges of their hash, as packed 32-bit numbers.
+
+    ``shingles`` holds each one once, ``again`` those met more than once, each
+    followed by how many more times.
+    """
+    hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
+    starts = np.searchsorted(hashes, np.arange(ranges, dtype=np.uint64) * np.uint64(2**64 // ranges))
+    edges = np.append(starts, len(hashes))
+    short = (hashes * np.uint64(ranges) >> np.uint64(32)).astype(np.uint32)
+    repeated = np.flatnonzero(counts > 1)
+    again = np.stack((short[repeated], counts[repeated] - 1), axis=1).astype(np.uint32)
+    again_edges = np.searchsorted(repeated, edges)
+    found = np.flatnonzero(np.diff(edges))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(found, pa.int32()),
+            pa.array([short[edges[r] : edges[r + 1]].tobytes() for r in found], pa.binary()),
+            pa.array([again[again_edges[r] : again_edges[r + 1]].tobytes() for r in found], pa.binary()),
+        ],
+        names=["range", "shingles", "again"],
+    )
+
+
 def frequent_filter(docs: DataFrame, width: int, folder: str) -> tuple[np.ndarray, int]:
     """Bits that are set for frequent shingles, and in how many texts those occur.
 
-    All shingles of all texts are counted, in ranges of their hash: tasks send each
-    range as packed numbers, which is a fraction of a row for each shingle. The
-    threshold starts at 2 and doubles until the filter has room. A bit that is set
+    All shingles of all texts are counted, in ranges of their hash. Tasks gather
+    theirs, count them and send each range that holds any as packed numbers, a
+    shingle once however often it was met. The threshold starts at 2 and doubles until the filter has room. A bit that is set
     by chance only makes a shingle count as frequent; no link depends on it.
     """
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = 1 << max(6, ceil(log2(total / 6 / RANGE_SHINGLES + 1)))
+    ranges = min(MOST_RANGES, 1 << max(6, ceil(log2(total / 6 / RANGE_SHINGLES + 1))))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in slices(batches):
-            sets = shingle_sets(batch.column("text").to_pylist(), width)
-            if sets:
-                hashes = np.sort(np.concatenate(sets))
-                cuts = np.searchsorted(hashes, np.arange(ranges, dtype=np.uint64) * np.uint64(2**64 // ranges))
-                parts = np.split((hashes * np.uint64(ranges) >> np.uint64(32)).astype(np.uint32), cuts[1:])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(ranges), pa.int32()), pa.array([part.tobytes() for part in parts], pa.binary())],
-                    names=["range", "shingles"],
-                )
+            held += shingle_sets(batch.column("text").to_pylist(), width)
+            size = sum(map(len, held))
+            if size >= SENT_SHINGLES:
+                yield count_by_range(held, ranges)
+                held, size = [], 0
+        if size:
+            yield count_by_range(held, ranges)
 
     def count(part: pd.DataFrame) -> pd.DataFrame:
         values, counts = np.unique(np.frombuffer(b"".join(part["shingles"]), np.uint32), return_counts=True)
+        again, more = np.frombuffer(b"".join(part["again"]), np.uint32).reshape(-1, 2).T
+        np.add.at(counts, np.searchsorted(values, again), more)
         levels = np.log2(counts).astype(int)
         found = [(level, values[levels == level]) for level in np.unique(levels[levels > 0])]
         return pd.DataFrame(
@@ -114,7 +144,7 @@ def frequent_filter(docs: DataFrame, width: int, folder: str) -> tuple[np.ndarra
         bits[np.frombuffer(b"".join(part["shingles"]), np.uint32) % len(bits)] = True
         return pd.DataFrame({"range": part["range"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
 
-    docs.select("text").mapInArrow(split, "range int, shingles binary").groupBy("range").applyInPandas(
+    docs.select("text").mapInArrow(split, "range int, shingles binary, again binary").groupBy("range").applyInPandas(
         count, "range int, level int, n long, shingles binary"
     ).write.parquet(f"{folder}/frequent")
     counted = spark.read.parquet(f"{folder}/frequent")
@@ -175,10 +205,13 @@ def similar_groups(
     fewer words than ``width`` is one shingle. Texts without words, and null, are
     linked with nothing, and their ``component_id`` is their own id. Rows that
     share an id are linked only by their texts. Other columns are ignored.
-    Shingles are told apart by 64-bit hashes.
+    Shingles are told apart by 64-bit hashes. The similarity must be above 2/3:
+    below, the index could miss links.
     """
     spark = docs.sparkSession
     least = Fraction(str(similarity))
+    if not Fraction(2, 3) < least <= 1:
+        raise ValueError(f"similarity must be above 2/3 and at most 1, not {similarity}")
     folder = scratch_path(spark, "similar")
     texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     found, threshold = frequent_filter(texts, width, folder)
@@ -223,8 +256,13 @@ def _links(indexed: DataFrame, texts: DataFrame, width: int, least: Fraction) ->
 
     sets = _sets_of(groups, texts, width)
     one = indexed.select("node", "n_shingles").distinct().join(groups, "node")
-    by_size = Window.partitionBy("group").orderBy("n_shingles", "node")
-    placed = one.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK_SETS))
+    # Only the sizes of a group are put in order. Among sets of one size the name, a hash,
+    # picks the place, so blocks are nearly equal and no task sees a whole group.
+    smaller = Window.partitionBy("group").orderBy("n_shingles").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = one.groupBy("group", "n_shingles").agg(F.count(F.lit(1)).alias("alike"))
+    sizes = sizes.withColumn("start", F.coalesce(F.sum("alike").over(smaller), F.lit(0)))
+    place = F.col("start") + F.pmod("node", "alike")
+    placed = one.join(sizes, ["group", "n_shingles"]).withColumn("block", F.floor(place / BLOCK_SETS))
     blocks = placed.groupBy("group", "block").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     larger = blocks.select("group", F.col("block").alias("right"), F.col("low").alias("right_low"))
     pairs = (

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from barwise.llm import ngram_join
@@ -70,6 +71,46 @@ def test_similar_groups_match_brute_force(spark, monkeypatch, settings):
             for _ in range(draw.randrange(4)):
                 copy[draw.randrange(len(copy))] = draw.choice(words)
             texts.append(" ".join(copy))
+    assert_brute_force_groups(spark, texts)
+
+
+@pytest.mark.parametrize("filter_bits", [1 << 12, 1 << 26], ids=["full filter", "roomy filter"])
+def test_one_large_group_of_near_copies_matches_brute_force(spark, monkeypatch, filter_bits):
+    """Copies of two lengths with some edits each, among texts that share only a passage with them."""
+    monkeypatch.setattr(ngram_join, "FILTER_BITS", filter_bits)
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 16)
+    monkeypatch.setattr(ngram_join, "SLICE_TEXTS", 50)
+    monkeypatch.setattr(ngram_join, "SENT_SHINGLES", 5000)
+    draw = random.Random(12)
+    words = [f"w{i}" for i in range(2000)]
+    passage = draw.choices(words, k=80)
+    texts = [" ".join(passage + draw.choices(words, k=80)) for _ in range(60)]
+    for _ in range(250):
+        copy = passage + ["end"] * draw.choice([0, 1, 2]) + passage[: draw.choice([0, 20])]
+        for _ in range(draw.randrange(5)):
+            copy[draw.randrange(len(copy))] = draw.choice(words)
+        texts.append(" ".join(copy))
+    assert_brute_force_groups(spark, texts)
+
+
+def test_shingles_are_counted_before_they_are_sent():
+    draw = random.Random(2)
+    everywhere, ranges = 1 << 40, 64
+    sets = [np.unique(np.array([everywhere, *(draw.randrange(1 << 64) for _ in range(3))], np.uint64)) for _ in range(9)]
+    sent = ngram_join.count_by_range(sets, ranges).to_pydict()
+    assert len(sent["range"]) == len({int(x) >> 58 for s in sets for x in s})
+    assert sum(map(len, sent["shingles"])) == 4 * (9 * 3 + 1)
+    again = np.frombuffer(b"".join(sent["again"]), np.uint32)
+    assert again.tolist() == [(everywhere * ranges >> 32) % (1 << 32), 8]
+
+
+def test_too_low_a_similarity_is_refused(spark):
+    with pytest.raises(ValueError, match="2/3"):
+        similar_groups(table(spark, ["a b c"]), similarity="0.6")
+
+
+def assert_brute_force_groups(spark, texts):
+    """Links of 85 % of four-word shingles, found by comparing all pairs."""
     sets = []
     for text in texts:
         tokens = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
