@@ -2,7 +2,7 @@
 
 The first pass scatters whole records by seeded hashes: the id picks the shard, a
 second hash picks one of the shard's buckets, and there are as many buckets as it
-takes for each to fit in memory. The second pass runs a Fisher-Yates shuffle over
+takes for each to fit in memory. A task takes many buckets. The second pass runs a Fisher-Yates shuffle over
 each bucket (Spark's ``shuffle``) and numbers the records through the shard.
 """
 
@@ -13,7 +13,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BYTES = 8 << 20
+#: An aggregation holds up to 128 buckets at a time before it sorts them instead.
+BUCKET_BYTES = 1 << 20
 
 
 def record_bytes(text: Column) -> Column:
@@ -43,7 +44,7 @@ def shuffle_into_shards(
     ``slot`` numbers a shard's records from 0 without gaps, in shuffled order;
     ``grown_shard`` is where the record goes with one shard more. Columns of
     ``docs`` with these three names are replaced. Reruns over the same rows give
-    the same order. Records without an id share one shard but not one bucket. An
+    the same order, as long as ``spark.sql.shuffle.partitions`` stays. Records without an id share one shard but not one bucket. An
     empty table gives an empty result.
     """
     placed = ["shard", "slot", "grown_shard"]
@@ -58,10 +59,11 @@ def shuffle_into_shards(
         F.xxhash64(F.lit(seed + 2), F.col(id_col), content).alias("deal"),
         record.alias("record"),
     )
-    # A fixed partition count and sorted buckets give the seeded shuffle the same
+    # A stated partition count and sorted buckets give the seeded shuffle the same
     # input whenever a task is repeated.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucketed = (
-        scattered.repartition(shards * buckets, "shard", "bucket")
+        scattered.repartition(tasks, "shard", "bucket")
         .groupBy("shard", "bucket")
         .agg(F.sort_array(F.collect_list(F.struct("deal", "grown_shard", "record"))).alias("records"))
         .sortWithinPartitions("shard", "bucket")

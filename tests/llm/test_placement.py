@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -36,6 +37,24 @@ def test_shards_are_gapless_repeatable_and_grow_only_into_the_new_one(spark):
     assert ordered != sorted(ordered)
 
 
+def test_tasks_do_not_follow_the_buckets(spark):
+    table = docs(spark, ["word " * (i % 9) for i in range(400)])
+    plan = shuffle_into_shards(table, shards=4, bucket_bytes=50)._jdf.queryExecution().executedPlan().toString()
+    tasks = {int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)}
+    assert tasks == {int(spark.conf.get("spark.sql.shuffle.partitions"))}
+
+
+def test_shards_hold_each_row_once_whatever_it_is(spark):
+    """Repeated rows, rows without an id and one long text."""
+    rows = [(1, "a")] * 5 + [(None, None)] * 3 + [(None, "b"), (2, "long " * 100_000), (3, "")]
+    placed = shuffle_into_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=3).collect()
+    assert sorted(((r.doc_id, r.text) for r in placed), key=repr) == sorted(rows, key=repr)
+    assert len({(r.shard, r.slot) for r in placed}) == len(rows)
+    assert len({r.shard for r in placed if r.doc_id == 1}) == 1
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert shuffle_into_shards(empty).collect() == []
+
+
 def test_targets_and_flow():
     assert weighted_targets([100, 100, 100], [5, 2, 1], 1.5, 2) == pytest.approx([200, 500 / 3, 250 / 3])
     assert weighted_targets([], [], 1.5, 2) == []
