@@ -8,7 +8,6 @@ then applied to every window of every text, wherever Spark has placed it.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 WIDTHS = (2, 3, 4, 5)
 WINDOW = 256
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def byte_windows(raw: bytes, window: int = WINDOW) -> np.ndarray:
@@ -164,7 +162,7 @@ def language_of(text: Column, network: ByteNetwork | None) -> Column:
         for texts in batches:
             found = []
             for text in texts:
-                if network is None or text is None or not _LETTER.search(text):
+                if network is None or text is None or not any(map(str.isalpha, text)):
                     found.append((UNKNOWN, 0.0))
                     continue
                 windows = byte_windows(text.encode())

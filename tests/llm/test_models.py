@@ -23,7 +23,7 @@ def test_language_of_held_out_documents(spark):
 
 
 def test_language_of_odd_texts(spark):
-    odd = spark.createDataFrame([(1, None, None), (2, "", None), (3, "12 34 !", None)], "doc_id long, text string, lang string")
+    odd = spark.createDataFrame([(1, None, None), (2, "", None), (3, "12 34 !", None), (4, "½ ² ①", None)], "doc_id long, text string, lang string")
     assert learn_languages(odd) is None
     trained = learn_languages(spark.createDataFrame([(1, "ab ab", "x"), (2, "zz zz", "y")], odd.schema), steps=50)
     for network in (None, trained):
