@@ -12,8 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise import schemas
-from barwise.operators import asof, bar_analytics, current, fetch_plan, observations, validation, versions, watchlists
-from barwise.plans import ingest, metric_changes, models, quality, refresh, reports, upsert, warehouse
+from barwise.operators import (
+    asof,
+    bar_analytics,
+    current,
+    fetch_plan,
+    observations,
+    point_in_time,
+    validation,
+    versions,
+    watchlists,
+)
+from barwise.plans import delivery, ingest, metric_changes, models, quality, refresh, reports, upsert, warehouse
 from barwise.session import read_table, scratch_path
 from barwise.sources import landing as landing_io
 from barwise.sources import payloads as payload_io
@@ -135,6 +145,21 @@ def consolidate_landing(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.materialize(spark, rows, scratch_path(spark, "consolidated"), f"{DATABASE}.consolidated")
 
 
+def repair_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows with missing values mended, stored as a table and as landing text.
+
+    Lines that don't have 14 fields can't be mended; they are stored as ``unmended_lines``.
+    """
+    warehouse.ensure_database(spark, DATABASE)
+    path = scratch_path(spark, "repaired")
+    whole, broken = landing_io.split_by_width(landing_io.load_landing_lines(spark, folder))
+    warehouse.materialize(spark, broken, f"{path}/unmended", f"{DATABASE}.unmended_lines")
+    rows = landing_io.repair(whole, _current(spark, folder))
+    rows = warehouse.materialize(spark, rows, f"{path}/rows", f"{DATABASE}.repaired_landing")
+    landing_io.write_landing(rows, f"{path}/text", quote="")
+    return rows
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -347,6 +372,17 @@ def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return watchlists.return_correlations(bar_analytics.with_returns(_current(spark, folder)), _watchlist(spark, folder))
 
 
+def deliver_watchlists(spark: SparkSession, folder: str) -> DataFrame:
+    """One comma-separated file per watchlist with its bars and their metrics, read back."""
+    warehouse.ensure_database(spark, DATABASE)
+    metrics = bar_analytics.bar_metrics(_current(spark, folder), keep=("volume",))
+    watchlist = _watchlist(spark, folder)
+    span = watchlists.year_span(_times(spark, folder))
+    rows = watchlists.select_universe(metrics, watchlist, span, keep=delivery.METRICS)
+    path = scratch_path(spark, "watchlist-files")
+    return delivery.deliver(spark, rows, watchlist, path, f"{DATABASE}.watchlist_files")
+
+
 def plan_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """Date ranges that watchlists want and no successful response covers yet."""
     payloads = payload_io.load_bar_payloads(spark, folder)
@@ -520,3 +556,14 @@ def publish_metric_changes(spark: SparkSession, folder: str, store_root: str | N
     store = metric_changes.metric_store(store_root or scratch_path(spark, "bar-metrics"))
     metric_changes.update_metrics(spark, store, payloads)
     return metric_changes.newest_changes(payloads)
+
+
+def point_in_time_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bar's return and 50-bar average as they stood when the bar was first known."""
+    elements = payload_io.bar_elements(payload_io.load_bar_payloads(spark, folder))
+    return point_in_time.point_in_time_metrics(elements, _times(spark, folder))
+
+
+def trend_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: holding it only after closes above its 50-bar average against holding it throughout."""
+    return point_in_time.trend_backtest(_current(spark, folder), point_in_time_metrics(spark, folder))

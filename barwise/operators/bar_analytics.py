@@ -31,8 +31,11 @@ def with_returns(bars: DataFrame) -> DataFrame:
     return bars.withColumn("daily_return", daily_return("close_price", prev))
 
 
-def bar_metrics(bars: DataFrame, frame_rows: int = 50) -> DataFrame:
-    """Daily return, trailing ``frame_rows``-bar mean close, price change, intraday range."""
+def bar_metrics(bars: DataFrame, frame_rows: int = 50, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Daily return, trailing ``frame_rows``-bar mean close, price change, intraday range.
+
+    ``keep`` names further columns of the bars to pass through.
+    """
     w = _by_symbol()
     return bars.select(
         "symbol",
@@ -43,6 +46,7 @@ def bar_metrics(bars: DataFrame, frame_rows: int = 50) -> DataFrame:
         F.avg("close_price").over(w.rowsBetween(-(frame_rows - 1), 0)).alias("moving_avg_50"),
         price_change("close_price", "opening_price").alias("price_change"),
         intraday_volatility("highest_price", "lowest_price").alias("intraday_volatility"),
+        *keep,
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ def _changes(fetches: DataFrame, *keys: str) -> DataFrame:
     return fetches.withColumn("_before", before).where(~F.col("version").eqNullSafe(F.col("_before"))).drop("_before")
 
 
-def bar_history(elements: DataFrame) -> DataFrame:
-    """One row per (symbol, t) and period of unchanged values.
+def bar_history(elements: DataFrame, fields: Sequence[str] = _VALUE_FIELDS) -> DataFrame:
+    """One row per (symbol, t) and period in which the given fields kept their values.
 
     ``elements`` is the output of :func:`barwise.sources.payloads.bar_elements`.
     Of one fetch time the largest response_id and its last element count;
@@ -34,7 +36,7 @@ def bar_history(elements: DataFrame) -> DataFrame:
         .withColumn("day", F.to_date("fetched_at"))
         .repartition("symbol", "t", "day")
         .groupBy("symbol", "t", "day", "fetched_at")
-        .agg(F.max_by(F.struct(*_VALUE_FIELDS), F.struct("response_id", "index")).alias("version"))
+        .agg(F.max_by(F.struct(*fields), F.struct("response_id", "index")).alias("version"))
     )
     periods = _changes(_changes(fetches, "symbol", "t", "day"), "symbol", "t")
     following = Window.partitionBy("symbol", "t").orderBy("fetched_at")
@@ -42,7 +44,7 @@ def bar_history(elements: DataFrame) -> DataFrame:
         "symbol",
         epoch_ms_to_date("t").alias("date"),
         F.col("t").alias("timestamp"),
-        *[F.col(f"version.{f}").alias(BAR_FIELD_NAMES[f]) for f in _VALUE_FIELDS],
+        *[F.col(f"version.{f}").alias(BAR_FIELD_NAMES[f]) for f in fields],
         F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(following).alias("valid_to"),
     )

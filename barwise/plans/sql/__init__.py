@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FRAGMENTS = ("landing_rows", "current_bars", "usable_observations", "integrated_rows", "chart_reports")
+_FRAGMENTS = ("landing_rows", "current_bars", "usable_observations", "integrated_rows", "chart_reports", "known_metrics")
 
 
 def _read(name: str) -> str:

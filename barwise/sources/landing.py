@@ -138,14 +138,15 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def write_landing(df: DataFrame, path: str) -> None:
+def write_landing(df: DataFrame, path: str, quote: str = '"') -> None:
     """Write integrated rows as comma-separated text with a header per file.
 
     Fields follow the 14 landing columns; NULL is an empty field, integers
     carry no fraction and doubles use Java's shortest round-trip form.
     White space inside values is kept (symbols may carry a trailing space).
     The folder's previous contents are replaced; an unwritable folder fails
-    the job.
+    the job. An empty ``quote`` writes quotation marks inside values as they are,
+    which suits values without commas.
     """
     (
         df.select(*schemas.LANDING_COLUMNS)
@@ -156,6 +157,7 @@ def write_landing(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("quoteAll", False)
+        .option("quote", quote)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
@@ -176,3 +178,57 @@ def consolidate(lines: DataFrame, files: DataFrame) -> DataFrame:
     latest = F.max(F.struct("landed_at", "file_id", "line_no", *values)).alias("latest")
     current = rows.join(files.select("file_id", "landed_at"), "file_id", "left").groupBy("symbol", "date").agg(latest)
     return current.select("symbol", "date", "latest.*").select(*schemas.LANDING_COLUMNS, "file_id", "landed_at")
+
+
+#: Landing columns that a missing value may take from the current bar of the same day.
+_MENDABLE = [
+    "volume",
+    "volume_weighted_avg_price",
+    "opening_price",
+    "close_price",
+    "highest_price",
+    "lowest_price",
+    "number_of_trades",
+]
+
+
+def split_by_width(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Data lines with exactly the 14 fields of the landing schema, and the others."""
+    fits = F.size(_fields(F.col("line"))) == len(schemas.LANDING_COLUMNS)
+    return lines.where(fits), data_lines(lines).where(~fits)
+
+
+def repair(lines: DataFrame, bars: DataFrame) -> DataFrame:
+    """Landing rows with missing values filled in where the right value is known.
+
+    ``lines`` have 14 fields each, ``bars`` are current bars. An integer written with
+    a zero fraction, such as ``12345.0``, is read as that integer. Volume, prices and
+    trade count still missing then come from the latest bar of the same symbol and
+    date. Values that could be read never change. ``mended`` counts the filled columns
+    of a row.
+    """
+    fields = _fields(F.col("line"))
+    whole = {
+        field.name: F.regexp_extract(F.get(fields, i), r"^([+-]?[0-9]+)\.0+$", 1).try_cast(field.dataType)
+        for i, field in enumerate(schemas.LANDING.fields)
+        if _type_name(field) in ("int", "bigint")
+    }
+    rows = data_lines(lines).select(
+        "file_id",
+        "line_no",
+        F.struct(*[_typed_field(fields, i, f) for i, f in enumerate(schemas.LANDING.fields)]).alias("read"),
+        F.struct(*[value.alias(name) for name, value in whole.items()]).alias("whole"),
+    )
+    latest = bars.groupBy(F.col("symbol").alias("bar_symbol"), F.col("date").alias("bar_date")).agg(
+        F.max_by(F.struct(*_MENDABLE), "timestamp").alias("bar")
+    )
+    joined = rows.join(latest, (F.col("read.symbol") == F.col("bar_symbol")) & (F.col("read.date") == F.col("bar_date")), "left")
+
+    def final(name: str) -> Column:
+        sources = [f"read.{name}"] + [f"whole.{name}"] * (name in whole) + [f"bar.{name}"] * (name in _MENDABLE)
+        return F.coalesce(*sources)
+
+    mended = [(F.col(f"read.{c}").isNull() & final(c).isNotNull()).cast("int") for c in schemas.LANDING_COLUMNS]
+    return joined.select(
+        "file_id", "line_no", *[final(c).alias(c) for c in schemas.LANDING_COLUMNS], sum(mended, F.lit(0)).alias("mended")
+    )
