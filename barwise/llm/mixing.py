@@ -22,6 +22,8 @@ from barwise.session import scratch_path
 
 #: Documents per bucket when a pattern gives only part of its documents.
 BUCKET_DOCS = 2000
+#: Membership patterns that the driver plans for and sends to every task.
+MOST_PATTERNS = 100_000
 
 
 def weighted_targets(sizes: Sequence[int], weights: Sequence[float], share: float, most: float) -> list[float]:
@@ -113,8 +115,8 @@ def mix(
     is a source of its own, and sources without a quota get nothing. ``repeats``
     runs from 0 to ``max_repeats``. A source gets its quota but for less than one
     document of each pattern. Texts without words are read once; they add nothing
-    to any quota. One small row per membership pattern goes to the driver. The
-    same rows and seed give the same choice.
+    to any quota. One small row per membership pattern goes to the driver; more than
+    ``MOST_PATTERNS`` of them are an error. The same rows and seed give the same choice.
     """
     spark = docs.sparkSession
     text = F.col(f"`{text_col}`")
@@ -127,7 +129,10 @@ def mix(
     ).write.parquet(path)
     sized = spark.read.parquet(path)
 
-    found = sized.groupBy("sources").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("docs")).collect()
+    totals = sized.groupBy("sources").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("docs"))
+    found = totals.limit(MOST_PATTERNS + 1).collect()
+    if len(found) > MOST_PATTERNS:
+        raise ValueError(f"more than {MOST_PATTERNS} membership patterns; merge small sources first")
     patterns = {tuple(r.sources or ()): (tuple(r.sources or ()), r.words) for r in found}
     given: dict[tuple, int] = dict.fromkeys(patterns, 0)
     for (name, _), words in route_words(patterns, quotas, max_repeats).items():

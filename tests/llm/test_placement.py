@@ -61,7 +61,8 @@ def test_targets_and_flow():
     given = route_words({"both": (("x", "y"), 100), "only": (("x",), 100)}, {"x": 100, "y": 100}, 2)
     assert given == {("both", "y"): 100, ("only", "x"): 100}  # nothing is read twice
     given = route_words({"both": (("x", "y"), 100), "only": (("x",), 10)}, {"x": 60, "y": 120}, 2)
-    assert given == {("only", "x"): 20, ("both", "x"): 40, ("both", "y"): 120} or sum(given.values()) == 180
+    assert sum(n for (_, source), n in given.items() if source == "x") == 60 and given["both", "y"] == 120
+    assert max(0, given["only", "x"] - 10) + given["both", "x"] + 120 - 100 == 70  # words read twice
 
 
 def test_mix_reaches_quotas_with_whole_documents(spark):
