@@ -1,14 +1,14 @@
 """Link documents whose sets of word shingles are similar, and group the linked.
 
-Similar sets must share something near the front of any common order, so only a
-prefix of each set is indexed. The order here puts rare shingles first:
+All sets are put in one common order: first shingles that no other text has, then
+those of a few texts, last those of many, such as a passage that is quoted often.
 
-- a *rare* shingle in the prefix is indexed by itself;
-- *frequent* shingles, such as those of a passage that many documents share, are
-  indexed as combinations of two neighbours in the order, over a longer prefix.
+- A set with enough shingles of its own is similar to no other and is not indexed.
+- Two similar sets differ in few places, so near the front of the order some
+  neighbours are the same in both. Such *runs* of neighbours are indexed.
 
-A document with enough shingles of its own therefore never meets the many others
-that share its common passages. What the index brings together forms candidate
+Unrelated texts hardly ever share a run, however many there are, even if they share
+single shingles or a common passage. What the index brings together forms candidate
 groups. Within a group the sets are compared in blocks of bounded size, and only
 links that connect something new are kept, never all pairs.
 """
@@ -29,13 +29,15 @@ from barwise.llm.components import connected_components
 from barwise.llm.shingles import scramble, shingle_sets
 from barwise.session import scratch_path
 
-#: Bits of the filter that marks frequent shingles; every task gets a copy (8 MB).
-FILTER_BITS = 1 << 26
+#: Most bits of a filter (32 MB); every task gets a copy. Less text takes a smaller one.
+FILTER_BITS = 1 << 28
+#: A shingle met this often is common and comes last in the order.
+COMMON = 32
+#: Neighbours in the order that are indexed together.
+RUN = 3
 #: Shingles counted together, and sets compared together.
 RANGE_SHINGLES = 1 << 21
 BLOCK_SETS = 1000
-#: More ranges than this would leave the filter less than eight bytes for each.
-MOST_RANGES = FILTER_BITS // 64
 #: Texts hashed at a time, and shingles gathered before they are sent; both bound a task's memory.
 SLICE_TEXTS = 2000
 SENT_SHINGLES = 1 << 22
@@ -60,24 +62,33 @@ def prefix_size(sizes, least: Fraction):
     return sizes - -(-sizes * least.numerator // least.denominator) + 1
 
 
-def index_keys(shingles: np.ndarray, frequent: np.ndarray, least: Fraction, index_rare: bool) -> np.ndarray:
-    """Index entries of one set, given which of its sorted shingles are frequent.
+def runs(shingles: np.ndarray, length: int) -> np.ndarray:
+    """One number for each ``length`` neighbours."""
+    count = max(0, len(shingles) - length + 1)
+    keys = shingles[:count]
+    for i in range(1, length):
+        keys = scramble(keys * np.uint64(3) + shingles[i : i + count])
+    return keys
+
+
+def index_keys(shingles: np.ndarray, spread: np.ndarray, least: Fraction) -> np.ndarray:
+    """Index entries of one set; ``spread`` is 0 for its own shingles, 1 for shared and 2 for common ones.
 
-    Let two similar sets A and B (B the smaller) have prefixes of a and b elements.
-    Extended by a + b - 1, they share so many elements that some two of them are
-    neighbours in both: at most a + b - 2 others can stand between. If they share
-    no rare element, those two are frequent. Where the whole sets are shorter than
-    that, they must share at least two elements more than they differ in, which
-    holds for every similarity above 2/3.
+    A similar set lacks fewer than ``prefix_size`` of these shingles, and the two differ
+    in d elements or less, d being ``differ`` at most. Of the first r * (d + 1) elements
+    of their union at least r * (d + 1) - d are in both sets, in d + 1 runs or fewer, so
+    one run has r elements. The union has that many if it is large enough: for r = 2
+    always, given a similarity above 2/3, for r = ``RUN`` from ``RUN / (1 - RUN * (1 - least))``
+    elements on. Smaller sets are indexed by both.
     """
-    size = len(shingles)
-    own, common = shingles[~frequent], shingles[frequent]
-    prefix = prefix_size(size, least)
-    keys = own[:prefix] if index_rare else own[:0]
-    if len(own) < prefix:
-        partner = prefix_size(size * least.denominator // least.numerator, least)
-        common = common[: 2 * prefix + partner - 1 - len(own)]
-        keys = np.concatenate((keys, scramble(common[:-1] * np.uint64(3) + common[1:])))
+    size, own = len(shingles), np.count_nonzero(spread == 0)
+    differ = size * (least.denominator - least.numerator) // least.numerator
+    if not differ or own >= prefix_size(size, least):
+        return shingles[:0]
+    shared = shingles[np.argsort(spread, kind="stable")][own:]
+    keys = runs(shared[: max(0, RUN * (differ + 1) - own)], RUN)
+    if size * (1 - RUN * (1 - least)) < RUN:
+        keys = np.concatenate((keys, runs(shared[: max(0, 2 * (differ + 1) - own)], 2)))
     return keys
 
 
@@ -105,17 +116,23 @@ def count_by_range(sets: list[np.ndarray], ranges: int) -> pa.RecordBatch:
     )
 
 
-def frequent_filter(docs: DataFrame, width: int, folder: str) -> tuple[np.ndarray, int]:
-    """Bits that are set for frequent shingles, and in how many texts those occur.
+def filter_bits(most: int) -> int:
+    """Size of a filter in which ``most`` entries leave room, within the limit."""
+    return min(FILTER_BITS, 1 << max(16, ceil(log2(4 * most + 1))))
+
+
+def spread_filter(docs: DataFrame, width: int, folder: str) -> np.ndarray:
+    """Bits that are set for shingles of several texts, and bits for common ones.
 
     All shingles of all texts are counted, in ranges of their hash. Tasks gather
     theirs, count them and send each range that holds any as packed numbers, a
-    shingle once however often it was met. The threshold starts at 2 and doubles until the filter has room. A bit that is set
-    by chance only makes a shingle count as frequent; no link depends on it.
+    shingle once however often it was met. A bit that is set by chance, as happens
+    in a full filter, only adds entries to the index; no link depends on it.
     """
-    spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = min(MOST_RANGES, 1 << max(6, ceil(log2(total / 6 / RANGE_SHINGLES + 1))))
+    # About one shingle in 12 is met again in a corpus with some copies; a word takes about 6 bytes.
+    bits = filter_bits(total // 72)
+    ranges = min(bits // 64, 1 << max(6, ceil(log2(total / 6 / RANGE_SHINGLES + 1))))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -128,43 +145,31 @@ def frequent_filter(docs: DataFrame, width: int, folder: str) -> tuple[np.ndarra
         if size:
             yield count_by_range(held, ranges)
 
-    def count(part: pd.DataFrame) -> pd.DataFrame:
+    def mark(part: pd.DataFrame) -> pd.DataFrame:
         values, counts = np.unique(np.frombuffer(b"".join(part["shingles"]), np.uint32), return_counts=True)
         again, more = np.frombuffer(b"".join(part["again"]), np.uint32).reshape(-1, 2).T
         np.add.at(counts, np.searchsorted(values, again), more)
-        levels = np.log2(counts).astype(int)
-        found = [(level, values[levels == level]) for level in np.unique(levels[levels > 0])]
-        return pd.DataFrame(
-            [(part["range"].iloc[0], level, len(v), v.tobytes()) for level, v in found],
-            columns=["range", "level", "n", "shingles"],
-        )
-
-    def mark(part: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(FILTER_BITS // ranges, bool)
-        bits[np.frombuffer(b"".join(part["shingles"]), np.uint32) % len(bits)] = True
-        return pd.DataFrame({"range": part["range"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
+        marks = np.zeros((2, bits // ranges), bool)
+        for row, least in zip(marks, (2, COMMON)):
+            row[values[counts >= least] % len(row)] = True
+        return pd.DataFrame({"range": part["range"].iloc[:1], "bits": [np.packbits(marks).tobytes()]})
 
     docs.select("text").mapInArrow(split, "range int, shingles binary, again binary").groupBy("range").applyInPandas(
-        count, "range int, level int, n long, shingles binary"
-    ).write.parquet(f"{folder}/frequent")
-    counted = spark.read.parquet(f"{folder}/frequent")
-    levels = {r.level: r.n for r in counted.groupBy("level").agg(F.sum("n").alias("n")).collect()}
-    least = 1
-    while sum(n for level, n in levels.items() if level >= least) > FILTER_BITS // 3:
-        least += 1
-    marked = counted.where(F.col("level") >= least).groupBy("range").applyInPandas(mark, "range int, bits binary")
-    found = np.zeros((ranges, FILTER_BITS // ranges // 8), np.uint8)
-    for row in marked.toLocalIterator():
-        found[row.range] = np.frombuffer(row.bits, np.uint8)
-    return found, 1 << least
-
-
-def is_frequent(shingles: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Whether the filter's bit is set, for each shingle."""
-    ranges, width = found.shape
+        mark, "range int, bits binary"
+    ).write.parquet(f"{folder}/filter")
+    found = np.zeros((ranges, 2, bits // ranges // 8), np.uint8)
+    for row in docs.sparkSession.read.parquet(f"{folder}/filter").toLocalIterator():
+        found[row.range] = np.frombuffer(row.bits, np.uint8).reshape(2, -1)
+    return found
+
+
+def spread_of(shingles: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """For each shingle 0 if only one text has it, 1 if several have it, 2 if it is common."""
+    ranges, _, width = found.shape
     at = (shingles // np.uint64(2**64 // ranges)).astype(np.int64)
     bit = ((shingles * np.uint64(ranges) >> np.uint64(32)) % np.uint64(8 * width)).astype(np.int64)
-    return (found[at, bit >> 3] >> (7 - (bit & 7)) & 1).astype(bool)
+    several, common = (found[at, row, bit >> 3] >> (7 - (bit & 7)) & 1 for row in (0, 1))
+    return several + (several & common)
 
 
 def link_block(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, least: Fraction) -> list[tuple[int, int]]:
@@ -214,13 +219,12 @@ def similar_groups(
         raise ValueError(f"similarity must be above 2/3 and at most 1, not {similarity}")
     folder = scratch_path(spark, "similar")
     texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    found, threshold = frequent_filter(texts, width, folder)
-    shared = spark.sparkContext.broadcast(found)
+    shared = spark.sparkContext.broadcast(spread_filter(texts, width, folder))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text").to_pylist(), width)
-            keys = [index_keys(s, is_frequent(s, shared.value), least, threshold > 2).view(np.int64) for s in sets]
+            keys = [index_keys(s, spread_of(s, shared.value), least).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -294,14 +298,15 @@ def _links(indexed: DataFrame, texts: DataFrame, width: int, least: Fraction) ->
 def _sets_of(groups: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The sets (node, shingles) of the nodes in ``groups``, hashed again from the texts.
 
-    A filter of fixed size picks the texts. It may let others pass, which the join
+    A filter of bounded size picks the texts. It may let others pass, which the join
     that follows leaves out.
     """
-    bit = F.pmod("node", F.lit(FILTER_BITS))
+    bits = filter_bits(groups.count())
+    bit = F.pmod("node", F.lit(bits))
     words = groups.groupBy(F.floor(bit / 64).alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits")
     )
-    wanted = np.zeros(FILTER_BITS // 64, np.int64)
+    wanted = np.zeros(bits // 64, np.int64)
     for row in words.toLocalIterator():
         wanted[row.word] = row.bits
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
@@ -311,7 +316,7 @@ def _sets_of(groups: DataFrame, texts: DataFrame, width: int) -> DataFrame:
             found = {}
             for shingles in shingle_sets(batch.column("text").to_pylist(), width):
                 name = set_name(shingles)
-                if name is not None and int(shared.value[name % FILTER_BITS // 64]) >> (name % 64) & 1:
+                if name is not None and int(shared.value[name % bits // 64]) >> (name % 64) & 1:
                     found[name] = shingles.view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], names=["node", "shingles"]

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -16,6 +17,7 @@ from barwise.llm.components import connected_components
 from barwise.llm.exact_dedup import exact_groups
 from barwise.llm.line_dedup import LineRuns, drop_repeated_lines
 from barwise.llm.ngram_join import similar_groups
+from barwise.llm.shingles import shingle_sets
 
 SCHEMA = "doc_id long, text string, docs string, component string"
 LINE = "a line that is long enough to count"
@@ -104,6 +106,36 @@ def test_shingles_are_counted_before_they_are_sent():
     assert again.tolist() == [(everywhere * ranges >> 32) % (1 << 32), 8]
 
 
+@pytest.mark.parametrize("spread", [1, 2], ids=["met again", "common"])
+def test_unrelated_texts_of_common_words_share_no_index_entry(spread):
+    """Even a full filter, which takes every shingle for shared, must not bring unrelated texts together."""
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(16)]
+    base = [" ".join(draw.choices(words, k=250)) for _ in range(200)]
+    sets = shingle_sets(base + [base[0] + " with an end of its own"], 4)
+    entries = [set(ngram_join.index_keys(s, np.full(len(s), spread), Fraction(85, 100)).tolist()) for s in sets]
+    shared = [(a, b) for a, b in combinations(range(200), 2) if len(np.intersect1d(sets[a], sets[b]))]
+    assert len(shared) > 10_000
+    assert not [(a, b) for a, b in shared if entries[a] & entries[b]]
+    assert entries[0] & entries[200]
+
+
+@pytest.mark.parametrize("least", [Fraction(67, 100), Fraction(8, 10), Fraction(85, 100)], ids=str)
+def test_similar_sets_share_an_index_entry(least):
+    """Sets of all sizes that differ as much as they may, with any shingles taken for common."""
+    draw = np.random.default_rng(5)
+    for union in [*range(4, 60), *range(60, 400, 7)] * 5:
+        different = int((1 - least) * union)
+        split = draw.integers(0, different + 1)
+        shingles = np.unique(draw.integers(0, 1 << 63, union).astype(np.uint64))
+        spread = draw.integers(1, 3, union)
+        order = draw.permutation(union)
+        spread[order[:different]] = draw.integers(0, 3, different)
+        one, other = (np.sort(np.setdiff1d(np.arange(union), lacks)) for lacks in (order[:split], order[split:different]))
+        entries = [ngram_join.index_keys(shingles[side], spread[side], least) for side in (one, other)]
+        assert not different or len(np.intersect1d(*entries))
+
+
 def test_too_low_a_similarity_is_refused(spark):
     with pytest.raises(ValueError, match="2/3"):
         similar_groups(table(spark, ["a b c"]), similarity="0.6")
