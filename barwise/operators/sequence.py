@@ -57,10 +57,10 @@ def _capped_window_metrics(
 ) -> DataFrame:
     """Expand runs (with weight ``_w``) to at most ``frame_rows`` copies and
     add ``_r`` (return against the previous row) and ``_a`` (trailing mean)
-    with Spark's window functions. Adds ``_copy`` (1-based copy number)."""
-    capped = runs.withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.least(F.col("_w"), F.lit(frame_rows)).cast("int")))
-    )
+    with Spark's window functions. Adds ``_copy`` (1-based copy number).
+
+    Runs are shuffled to their window before the copies are made."""
+    copies = F.explode(F.sequence(F.lit(1), F.least(F.col("_w"), F.lit(frame_rows)).cast("int")))
     ascending = [F.col(c).asc_nulls_last() for c in (*order_cols, "_copy")]
 
     def with_metrics(rows: DataFrame, w: WindowSpec) -> DataFrame:
@@ -68,8 +68,9 @@ def _capped_window_metrics(
             "_a", F.avg(value_col).over(w.rowsBetween(-(frame_rows - 1), 0))
         )
 
-    grouped = capped.where(F.col(partition_col).isNotNull())
-    blocks = _overlapping_blocks(capped.where(F.col(partition_col).isNull()), ascending, frame_rows - 1)
+    grouped = runs.where(F.col(partition_col).isNotNull()).repartition(partition_col).withColumn("_copy", copies)
+    single = runs.where(F.col(partition_col).isNull()).withColumn("_copy", copies)
+    blocks = _overlapping_blocks(single, ascending, frame_rows - 1)
     ungrouped = with_metrics(blocks, Window.partitionBy("_block").orderBy("_at")).where(~F.col("_carried"))
     return with_metrics(grouped, Window.partitionBy(partition_col).orderBy(*ascending)).unionByName(
         ungrouped.drop("_at", "_block", "_carried")
@@ -220,29 +221,32 @@ def run_sequence_metrics(
     ).unionByName(tails.where(F.col(count_name) > 0))
 
 
-def spread_counts(rows: DataFrame, count_col: str = "_count", chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
+def cut_counts(
+    rows: DataFrame, count_col: str = "_count", chunk_rows: int = EXPAND_CHUNK_ROWS, spread: bool = False
+) -> DataFrame:
     """Cut rows carrying a repetition count into rows that stand for at most ``chunk_rows`` copies.
 
-    They are shuffled over all columns and the chunk number, so the copies of a
-    row repeated millions of times can be generated by many tasks.
+    With ``spread`` they are shuffled over all columns and the chunk number, so the
+    copies of a row repeated millions of times can be generated by many tasks. Rows
+    that are stored need no such shuffle: in their order they take far less room.
     """
     columns = [c for c in rows.columns if c != count_col]
     n = F.col(count_col).cast("long")
     chunk = F.lit(chunk_rows).cast("long")
-    return (
-        rows.where(n > 0)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk).cast("long"))))
-        .repartition(F.xxhash64(*columns, "_chunk"))
-        .select(*columns, F.least(chunk, n - F.col("_chunk") * chunk).alias(count_col))
+    chunks = rows.where(n > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk).cast("long")))
     )
+    if spread:
+        chunks = chunks.repartition(F.xxhash64(*columns, "_chunk"))
+    return chunks.select(*columns, F.least(chunk, n - F.col("_chunk") * chunk).alias(count_col))
 
 
 def expand_counts(rows: DataFrame, count_col: str = "_count", chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
     """Turn rows carrying a repetition count into that many plain rows.
 
-    Only compact rows are shuffled (:func:`spread_counts`) before the copies are
+    Only compact rows are shuffled (:func:`cut_counts`) before the copies are
     generated.
     """
     columns = [c for c in rows.columns if c != count_col]
     copies = F.array_repeat(F.lit(1), F.col(count_col).cast("int"))
-    return spread_counts(rows, count_col, chunk_rows).select(*columns, F.explode(copies).alias("_one")).select(*columns)
+    return cut_counts(rows, count_col, chunk_rows, spread=True).select(*columns, F.explode(copies).alias("_one")).select(*columns)

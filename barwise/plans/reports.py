@@ -134,19 +134,22 @@ def long_reports(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def build_reports(spark: SparkSession, metrics: DataFrame, location: str, database: str | None = None) -> DataFrame:
+def build_reports(
+    spark: SparkSession, metrics: DataFrame, location: str, database: str | None = None, stored: bool = False
+) -> DataFrame:
     """Write each chart table as its own Parquet table and return the long form.
 
     The metric rows are stored once under ``location/_metrics`` (cutting
-    their lineage, so the five reports do not each recompute them); the
-    tables are written under ``location/<report>`` and, when ``database`` is
+    their lineage, so the five reports do not each recompute them), unless
+    they come from a ``stored`` table, which is read as it is; the tables are written under ``location/<report>`` and, when ``database`` is
     given, registered as ``<database>.report_<name>``. The returned long
     table reads the written files back, so the reports are computed once.
     """
     from barwise.plans.warehouse import materialize
 
-    stored = materialize(spark, coerce_metric_columns(metrics), f"{location.rstrip('/')}/_metrics")
-    tables = report_tables(stored)
+    if not stored:
+        metrics = materialize(spark, coerce_metric_columns(metrics), f"{location.rstrip('/')}/_metrics")
+    tables = report_tables(metrics)
     written = {}
     for name, df in tables.items():
         table = f"{database}.report_{name}" if database else None

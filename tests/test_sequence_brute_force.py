@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barwise.operators import sequence
-from barwise.operators.sequence import expand_counts, run_sequence_metrics, sequence_metrics
+from barwise.operators.sequence import cut_counts, expand_counts, run_sequence_metrics, sequence_metrics
 
 
 def _brute_force(rows, frame=50):
@@ -116,3 +116,19 @@ def test_rows_are_joined_once_only(spark):
     # Joins on _range only add the number of rows before a range.
     joins = [line for line in plan.toString().splitlines() if "Join " in line and "_range" not in line]
     assert len(joins) == 1
+
+
+def test_counts_to_be_stored_are_cut_without_a_shuffle(spark):
+    rows = spark.createDataFrame([("a", 7), ("b", 1), ("c", 0)], "name string, _count long")
+    cut = cut_counts(rows, chunk_rows=3)
+    assert sorted(map(tuple, cut.collect())) == [("a", 1), ("a", 3), ("a", 3), ("b", 1)]
+    assert "Exchange" not in cut._jdf.queryExecution().executedPlan().toString()
+
+
+def test_runs_are_shuffled_before_their_copies_are_made(spark):
+    rows = spark.range(40).selectExpr("'A' AS symbol", "id AS day", "double(id) AS close", "60L AS weight")
+    metrics = sequence_metrics(rows, "symbol", ["day", "close"], "close", weight_col="weight")
+    assert metrics.count() == 40 * 51
+    plan = metrics.where("symbol = 'A'")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    at = {word: min(i for i, line in enumerate(plan) if word in line) for word in ("Window", "Generate explode(sequence", "RepartitionByExpression")}
+    assert at["Window"] < at["Generate explode(sequence"] < at["RepartitionByExpression"]
