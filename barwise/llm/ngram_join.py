@@ -22,6 +22,7 @@ from math import ceil, log2
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,9 @@ COMMON = 32
 RUN = 3
 #: Shingles counted together, and sets compared together.
 RANGE_SHINGLES = 1 << 21
+#: Last bits of 32 that are left out when the shingles of a range are counted.
+#: That takes about one in 30 for met again, and lets the shuffle send half the bytes.
+LEFT_OUT = 6
 BLOCK_SETS = 1000
 #: Texts hashed at a time, and shingles gathered before they are sent; both bound a task's memory.
 SLICE_TEXTS = 2000
@@ -92,8 +96,27 @@ def index_keys(shingles: np.ndarray, spread: np.ndarray, least: Fraction) -> np.
     return keys
 
 
+def short_hashes(shingles: np.ndarray, ranges: int) -> np.ndarray:
+    """The place of each shingle within its range of hashes, in 32 bits."""
+    return (shingles * np.uint64(ranges) >> np.uint64(32)).astype(np.uint32)
+
+
+def pack_steps(numbers: np.ndarray) -> bytes:
+    """Rising 32-bit numbers as the steps between them, lowest bytes first.
+
+    Steps are small, so the last two quarters are nearly all zeros, which the
+    compression of a shuffle removes.
+    """
+    return np.diff(numbers, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_steps(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32)
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def count_by_range(sets: list[np.ndarray], ranges: int) -> pa.RecordBatch:
-    """The shingles of ``sets`` in ranges of their hash, as packed 32-bit numbers.
+    """The shingles of ``sets`` in ranges of their hash, as packed short hashes.
 
     ``shingles`` holds each one once, ``again`` those met more than once, each
     followed by how many more times.
@@ -101,7 +124,7 @@ def count_by_range(sets: list[np.ndarray], ranges: int) -> pa.RecordBatch:
     hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
     starts = np.searchsorted(hashes, np.arange(ranges, dtype=np.uint64) * np.uint64(2**64 // ranges))
     edges = np.append(starts, len(hashes))
-    short = (hashes * np.uint64(ranges) >> np.uint64(32)).astype(np.uint32)
+    short = short_hashes(hashes, ranges)
     repeated = np.flatnonzero(counts > 1)
     again = np.stack((short[repeated], counts[repeated] - 1), axis=1).astype(np.uint32)
     again_edges = np.searchsorted(repeated, edges)
@@ -109,7 +132,7 @@ def count_by_range(sets: list[np.ndarray], ranges: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [
             pa.array(found, pa.int32()),
-            pa.array([short[edges[r] : edges[r + 1]].tobytes() for r in found], pa.binary()),
+            pa.array([pack_steps(short[edges[r] : edges[r + 1]] >> LEFT_OUT) for r in found], pa.binary()),
             pa.array([again[again_edges[r] : again_edges[r + 1]].tobytes() for r in found], pa.binary()),
         ],
         names=["range", "shingles", "again"],
@@ -121,6 +144,26 @@ def filter_bits(most: int) -> int:
     return min(FILTER_BITS, 1 << max(16, ceil(log2(4 * most + 1))))
 
 
+def marks_of(numbers: DataFrame) -> Broadcast[np.ndarray]:
+    """A filter of bounded size in which each number of the only column, a hash, is marked."""
+    numbers = numbers.toDF("number")
+    # Most numbers that are asked for are not marked, so few of the bits may be set.
+    bits = filter_bits(16 * numbers.count())
+    bit = F.pmod("number", F.lit(bits))
+    words = numbers.groupBy(F.floor(bit / 64).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits")
+    )
+    marks = np.zeros(bits // 64, np.int64)
+    for row in words.toLocalIterator():
+        marks[row.word] = row.bits
+    return numbers.sparkSession.sparkContext.broadcast(marks)
+
+
+def marked(marks: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Which ``numbers`` may be among those in the filter; never false for one that is."""
+    return (marks[numbers % (64 * len(marks)) // 64] >> (numbers % 64) & 1).astype(bool)
+
+
 def spread_filter(docs: DataFrame, width: int, folder: str) -> np.ndarray:
     """Bits that are set for shingles of several texts, and bits for common ones.
 
@@ -146,9 +189,9 @@ def spread_filter(docs: DataFrame, width: int, folder: str) -> np.ndarray:
             yield count_by_range(held, ranges)
 
     def mark(part: pd.DataFrame) -> pd.DataFrame:
-        values, counts = np.unique(np.frombuffer(b"".join(part["shingles"]), np.uint32), return_counts=True)
+        values, counts = np.unique(np.concatenate([*map(unpack_steps, part["shingles"])]), return_counts=True)
         again, more = np.frombuffer(b"".join(part["again"]), np.uint32).reshape(-1, 2).T
-        np.add.at(counts, np.searchsorted(values, again), more)
+        np.add.at(counts, np.searchsorted(values, again >> LEFT_OUT), more)
         marks = np.zeros((2, bits // ranges), bool)
         for row, least in zip(marks, (2, COMMON)):
             row[values[counts >= least] % len(row)] = True
@@ -167,7 +210,7 @@ def spread_of(shingles: np.ndarray, found: np.ndarray) -> np.ndarray:
     """For each shingle 0 if only one text has it, 1 if several have it, 2 if it is common."""
     ranges, _, width = found.shape
     at = (shingles // np.uint64(2**64 // ranges)).astype(np.int64)
-    bit = ((shingles * np.uint64(ranges) >> np.uint64(32)) % np.uint64(8 * width)).astype(np.int64)
+    bit = (short_hashes(shingles, ranges) >> LEFT_OUT).astype(np.int64) % (8 * width)
     several, common = (found[at, row, bit >> 3] >> (7 - (bit & 7)) & 1 for row in (0, 1))
     return several + (several & common)
 
@@ -253,15 +296,17 @@ def similar_groups(
 
 def _links(indexed: DataFrame, texts: DataFrame, width: int, least: Fraction) -> DataFrame:
     """Edges (a, b) that connect all similar sets, from the index entries."""
-    entries = indexed.select(F.explode("keys").alias("key"), "node")
-    leads = entries.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead <> last")
-    met = entries.join(leads, "key").select(F.col("node").alias("a"), F.col("lead").alias("b"))
+    # A window needs one shuffle of the entries; a join with the smallest node of each key would take two.
+    entries = indexed.select(F.explode("keys").alias("key"), F.col("node").alias("a"))
+    met = entries.withColumn("b", F.min("a").over(Window.partitionBy("key"))).where("a <> b").select("a", "b")
     groups = connected_components(met).select("node", F.col("component").alias("group"))
 
-    sets = _sets_of(groups, texts, width)
-    one = indexed.select("node", "n_shingles").distinct().join(groups, "node")
     # Only the sizes of a group are put in order. Among sets of one size the name, a hash,
     # picks the place, so blocks are nearly equal and no task sees a whole group.
+    path = scratch_path(texts.sparkSession, "grouped")
+    nodes = indexed.groupBy("node", "n_shingles").agg(F.min(F.xxhash64("doc_id")).alias("copy"))
+    nodes.join(groups, "node").write.parquet(path)
+    one = texts.sparkSession.read.parquet(path)
     smaller = Window.partitionBy("group").orderBy("n_shingles").rowsBetween(Window.unboundedPreceding, -1)
     sizes = one.groupBy("group", "n_shingles").agg(F.count(F.lit(1)).alias("alike"))
     sizes = sizes.withColumn("start", F.coalesce(F.sum("alike").over(smaller), F.lit(0)))
@@ -275,11 +320,9 @@ def _links(indexed: DataFrame, texts: DataFrame, width: int, least: Fraction) ->
         .select("group", F.col("block").alias("left"), "right")
     )
     sides = pairs.select("group", "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
-    members = (
-        sets.dropDuplicates(["node"])
-        .join(placed.select("node", "group", "block"), "node")
-        .join(sides, ["group", "block"])
-    )
+    # Sets are large, so they come last: each is sent to its name and from there to its comparisons.
+    compared = placed.select("node", "group", "block").join(sides, ["group", "block"])
+    members = _sets_of(one, texts, width).dropDuplicates(["node"]).join(compared, "node")
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         block, nodes = part["block"].to_numpy(), part["node"].to_numpy()
@@ -295,31 +338,23 @@ def _links(indexed: DataFrame, texts: DataFrame, width: int, least: Fraction) ->
     )
 
 
-def _sets_of(groups: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The sets (node, shingles) of the nodes in ``groups``, hashed again from the texts.
+def _sets_of(wanted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The sets (node, shingles) of the ``wanted`` nodes, hashed again from the texts.
 
-    A filter of bounded size picks the texts. It may let others pass, which the join
-    that follows leaves out.
+    Of equal texts only the one whose id has the hash ``copy`` is taken. A filter of
+    bounded size picks the texts. It may let others pass, which the join that follows
+    leaves out.
     """
-    bits = filter_bits(groups.count())
-    bit = F.pmod("node", F.lit(bits))
-    words = groups.groupBy(F.floor(bit / 64).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits")
-    )
-    wanted = np.zeros(bits // 64, np.int64)
-    for row in words.toLocalIterator():
-        wanted[row.word] = row.bits
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+    shared = marks_of(wanted.select(F.col("node").bitwiseXOR(F.col("copy"))))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = {}
-            for shingles in shingle_sets(batch.column("text").to_pylist(), width):
-                name = set_name(shingles)
-                if name is not None and int(shared.value[name % bits // 64]) >> (name % 64) & 1:
-                    found[name] = shingles.view(np.int64)
+            sets = shingle_sets(batch.column("text").to_pylist(), width)
+            names = np.array([set_name(s) or 0 for s in sets], np.int64)
+            picked = np.flatnonzero(marked(shared.value, names ^ batch.column("copy").to_numpy()))
+            found = {int(names[i]): sets[i].view(np.int64) for i in picked if len(sets[i])}
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], names=["node", "shingles"]
             )
 
-    return texts.select("text").mapInArrow(pick, "node long, shingles array<long>")
+    return texts.select("text", F.xxhash64("doc_id").alias("copy")).mapInArrow(pick, "node long, shingles array<long>")

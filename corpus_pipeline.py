@@ -8,13 +8,16 @@ documents.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.decontamination import without_benchmark_items
 from barwise.llm.jobs import MIX_REPEATS, source_quotas, toxicity_model
 from barwise.llm.mixing import mixed_documents
-from barwise.llm.ngram_join import similar_groups
+from barwise.llm.ngram_join import marked, marks_of, similar_groups
 from barwise.llm.sharding import shuffle_into_shards
 from barwise.llm.toxicity import with_features
 from barwise.session import read_table, scratch_path
@@ -32,19 +35,31 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Of each group of similar texts the one row with the smallest id.
 
     Texts are similar if they share 80 % of their five-word shingles. Ids may
-    repeat or be null: rows are told apart by a number of their own. A row without
-    an id stays only if its whole group has none. Among rows with the same id a
-    hash of the text decides, among equal ones the first stored. Texts without
-    words are similar to nothing, so all of them stay.
+    repeat or be null. A row without an id stays only if its whole group has none.
+    Among rows with the same id a hash of the text decides, among equal ones the
+    first stored. Texts without words are similar to nothing, so all of them stay.
+
+    Only rows that may have to go are shuffled with their texts; a filter of bounded
+    size lets the others pass.
     """
-    path = scratch_path(spark, "numbered")
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(path)
-    numbered = spark.read.parquet(path)
-    doc_id, text = F.col("document.doc_id"), F.col("document.text")
-    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("hash"), "row")
-    groups = similar_groups(numbered.select(place.alias("doc_id"), text.alias("text")))
-    others = groups.where("component_id.row <> doc_id.row").select("doc_id.row")
-    return numbered.join(others, "row", "left_anti").select("document.*")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    groups = similar_groups(docs.select(place.alias("doc_id"), "text")).where("n_shingles > 0")
+    path = scratch_path(spark, "similar-rows")
+    groups.groupBy(F.xxhash64("doc_id").alias("name")).agg(
+        F.bool_and(F.col("component_id").eqNullSafe(F.col("doc_id"))).alias("first"), F.count(F.lit(1)).alias("rows")
+    ).where("not first or rows > 1").write.parquet(path)
+    similar = spark.read.parquet(path)
+    marks = marks_of(similar.select("name"))
+
+    @F.pandas_udf("boolean")
+    def may_go(names: pd.Series) -> pd.Series:
+        return pd.Series(marked(marks.value, names.to_numpy()))
+
+    rows = docs.select(F.xxhash64(place).alias("name"), F.struct("*").alias("document"))
+    asked = rows.where(may_go("name")).withColumn("row", F.monotonically_increasing_id()).join(similar, "name", "left")
+    one_of_equal = asked.where("first").groupBy("name").agg(F.min_by("document", "row").alias("document"))
+    stay = [rows.where(~may_go("name")), asked.where("first is null"), one_of_equal]
+    return reduce(DataFrame.union, [part.select("document.*") for part in stay])
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

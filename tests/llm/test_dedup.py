@@ -106,6 +106,20 @@ def test_shingles_are_counted_before_they_are_sent():
     assert again.tolist() == [(everywhere * ranges >> 32) % (1 << 32), 8]
 
 
+def test_packed_steps_are_read_back():
+    numbers = np.array([0, 0, 5, 70_000, 1 << 26, (1 << 32) - 1], np.uint32)
+    assert ngram_join.unpack_steps(ngram_join.pack_steps(numbers)).tolist() == numbers.tolist()
+    assert not len(ngram_join.unpack_steps(ngram_join.pack_steps(numbers[:0])))
+
+
+def test_only_one_of_equal_texts_sends_its_set(spark):
+    texts = spark.range(200).selectExpr("id AS doc_id", "concat('made up text number ', id % 2) AS text").repartition(4)
+    nodes = [ngram_join.set_name(s) for s in shingle_sets([f"made up text number {i}" for i in (0, 1)], 4)]
+    wanted = spark.createDataFrame([*zip(nodes, (0, 1))], "node long, doc_id long").selectExpr("node", "xxhash64(doc_id) AS copy")
+    sent = ngram_join._sets_of(wanted, texts, 4).collect()
+    assert {r.node for r in sent} == set(nodes) and len(sent) < 8
+
+
 @pytest.mark.parametrize("spread", [1, 2], ids=["met again", "common"])
 def test_unrelated_texts_of_common_words_share_no_index_entry(spread):
     """Even a full filter, which takes every shingle for shared, must not bring unrelated texts together."""

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
+from pathlib import Path
 
 import corpus_pipeline
+from barwise.session import shared_root
 
 
 def test_stages_keep_what_they_should(spark, tmp_path):
@@ -39,3 +42,15 @@ def test_one_row_of_similar_texts_stays(spark):
     assert len(unnamed) == 1
     expected = [rows[0], rows[7], rows[8], *rows[10:]]
     assert sorted((r for r in kept if r not in unnamed), key=str) == sorted(expected, key=str)
+
+
+def test_texts_are_not_stored_again_to_find_similar_ones(spark, tmp_path):
+    draw = random.Random(6)
+    rows = [(i, " ".join(f"{draw.getrandbits(40):x}" for _ in range(1500))) for i in range(300)]
+    spark.createDataFrame([*rows, (300, rows[0][1])], "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    scratch = Path(shared_root(spark).removeprefix("file://").removeprefix("file:"))
+    before = set(scratch.rglob("*.parquet"))
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == [*range(300)]
+    stored = sum(p.stat().st_size for p in set(scratch.rglob("*.parquet")) - before if p.is_file())
+    assert 0 < stored < sum(len(text) for _, text in rows) / 4
