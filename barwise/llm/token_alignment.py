@@ -9,11 +9,10 @@ vocabulary stands for which of the other.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, Window
@@ -38,31 +37,38 @@ def piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return found
 
 
-def align(ids_a: list[int], ids_b: list[int], widths_a: list[int], widths_b: list[int]) -> list[str]:
-    """Groups of tokens that cover the same bytes, each as the ids of both lists: ``17,4|230``."""
-    index_a = dict(zip(accumulate([widths_a[i] for i in ids_a]), range(1, len(ids_a) + 1)))
-    index_b = dict(zip(accumulate([widths_b[i] for i in ids_b]), range(1, len(ids_b) + 1)))
-    groups, i, j = [], 0, 0
-    for end in sorted(index_a.keys() & index_b.keys()):
-        stop_a, stop_b = index_a[end], index_b[end]
-        if stop_a - i == 1 == stop_b - j:
-            groups.append(f"{ids_a[i]}|{ids_b[j]}")
-        else:
-            groups.append(f"{','.join(map(str, ids_a[i:stop_a]))}|{','.join(map(str, ids_b[j:stop_b]))}")
-        i, j = stop_a, stop_b
-    return groups
+def align(
+    ids_a: np.ndarray, ids_b: np.ndarray, widths_a: np.ndarray, widths_b: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many tokens of each list precede the end of each group, and all links.
+
+    A group ends where a token of both lists does. Each stretch between neighbouring
+    ends, of whichever tokens, lies in one token of both lists and is their link. Links
+    are numbers with the first id in the upper half.
+    """
+    ends_a, ends_b = np.cumsum(widths_a[ids_a]), np.cumsum(widths_b[ids_b])
+    ends = np.union1d(ends_a, ends_b)
+    at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+    both = np.flatnonzero((ends_a[at_a] == ends) & (ends_b[at_b] == ends))
+    return at_a[both] + 1, at_b[both] + 1, (ids_a[at_a] << 32) + ids_b[at_b]
+
+
+def group_names(size_a: int, size_b: int) -> list[str]:
+    """Every id as it stands in a group: inside or at the end of the first list, then of the second."""
+    return [f"{i}{end}" for size, last in ((size_a, "|"), (size_b, ";")) for i in range(size) for end in (",", last)]
 
 
-def group_links(group: str, widths_a: list[int], widths_b: list[int]) -> list[tuple[int, int]]:
-    """The pairs of tokens in a group whose bytes overlap."""
-    ids_a, ids_b = ([int(i) for i in side.split(",")] for side in group.split("|"))
-    ends_a, ends_b = ([*accumulate(w[i] for i in ids)] for w, ids in ((widths_a, ids_a), (widths_b, ids_b)))
-    links, i, j = [], 0, 0
-    while i < len(ids_a):
-        links.append((ids_a[i], ids_b[j]))
-        step_a, step_b = ends_a[i] <= ends_b[j], ends_b[j] <= ends_a[i]
-        i, j = i + step_a, j + step_b
-    return links
+def write_groups(
+    ids_a: np.ndarray, ids_b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray, names: list[str], size_a: int
+) -> str:
+    """The groups as text, ``17,4|230;5|6``: each token's name is put in its place."""
+    last_a, last_b = np.zeros(len(ids_a), np.int64), np.zeros(len(ids_b), np.int64)
+    last_a[stops_a - 1] = last_b[stops_b - 1] = 1
+    group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+    placed = np.empty(len(ids_a) + len(ids_b), np.int64)
+    placed[np.arange(len(ids_a)) + np.append(0, stops_b)[group_a]] = 2 * ids_a + last_a
+    placed[np.arange(len(ids_b)) + stops_a[group_b]] = 2 * (size_a + ids_b) + last_b
+    return "".join(map(names.__getitem__, placed.tolist()))[:-1]
 
 
 def align_tokens(
@@ -91,30 +97,29 @@ def align_tokens(
         ranks, model = shared.value
         encoder, pieces = ByteEncoder(ranks), sentencepiece.SentencePieceProcessor(model_proto=model)
         bytes_a, bytes_b = {rank: token for token, rank in ranks.items()}, piece_bytes(pieces)
-        widths_a = [len(bytes_a.get(i, b"")) for i in range(max(bytes_a) + 1)]
-        widths_b = [len(piece) for piece in bytes_b]
-        links_of = lru_cache(maxsize=200_000)(lambda group: group_links(group, widths_a, widths_b))
+        widths_a = np.array([len(bytes_a.get(i, b"")) for i in range(max(bytes_a) + 1)])
+        widths_b = np.array([len(piece) for piece in bytes_b])
+        names_of, none = group_names(len(widths_a), len(widths_b)), np.zeros(0, np.int64)
 
         def row(text: str) -> tuple:
             ids_a, ids_b = encoder.encode(" " + text) if text else [], pieces.encode(text, num_threads=1)
             raw = (" " + text).encode()
             if b"".join([bytes_a[i] for i in ids_a]) != raw or b"".join([bytes_b[i] for i in ids_b]) != raw:
-                return 0, 0, 0, 0, "", []
-            groups = align(ids_a, ids_b, widths_a, widths_b)
-            links = Counter()
-            for group, times in Counter(groups).items():
-                for link in links_of(group):
-                    links[link] += times
-            return len(ids_a), len(ids_b), len(groups), links.total(), ";".join(groups), [(*k, n) for k, n in links.items()]
+                return 0, 0, 0, 0, "", none, none
+            ids_a, ids_b = np.array(ids_a), np.array(ids_b)
+            stops_a, stops_b, links = align(ids_a, ids_b, widths_a, widths_b)
+            groups = write_groups(ids_a, ids_b, stops_a, stops_b, names_of, len(widths_a))
+            return len(ids_a), len(ids_b), len(stops_a), len(links), groups, *np.unique(links, return_counts=True)
 
         names = ["n_a", "n_b", "n_groups", "n_links", "groups"]
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                *columns, links = zip(*[row(text) for text in part.column("text").to_pylist()])
+                *columns, links, times = zip(*[row(text) for text in part.column("text").to_pylist()])
                 ends = pa.array([0, *accumulate(map(len, links))], pa.int32())
-                flat = [*zip(*[link for found in links for link in found])] or [(), (), ()]
-                struct = pa.StructArray.from_arrays([pa.array(c, pa.int32()) for c in flat], ["a", "b", "n"])
+                pairs = np.concatenate(links)
+                flat = [x.astype(np.int32) for x in (pairs >> 32, pairs & 0xFFFFFFFF, np.concatenate(times))]
+                struct = pa.StructArray.from_arrays([*map(pa.array, flat)], ["a", "b", "n"])
                 arrays = [part.column("id"), *map(pa.array, columns), pa.ListArray.from_arrays(ends, struct)]
                 yield pa.RecordBatch.from_arrays(arrays, [id_col, *names, "links"])
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from barwise.llm.token_alignment import align_tokens, piece_bytes, rate_links
+from barwise.llm.token_alignment import align, align_tokens, group_names, piece_bytes, rate_links, write_groups
 from barwise.llm.byte_bpe import read_ranks
 
 TEXTS = [
     "The cat sat on the mat.", "naïve café 漢字 🎉 x", None, "", " ", "\n\n  two\tlines \n", "<|endoftext|> and <s>", "a▁b",
     "The cat sat on the mat.", "1234567890 " * 50, "end  ", "\x00", "Donaudampfschifffahrtsgesellschaft!!! don't", "x" * 5000,
+    "a  b   c\n  d \n e\t f\u00a0 g \u3000h\x1c i\x85 j", "two words ", "it's  they 'll\r\n 's  ", " a", "a \u2581 b", "\u2028 \u2029x y",
 ]
 
 
@@ -60,5 +62,13 @@ def test_alignment_matches_all_pairs(spark):
         assert row.count_sum == sum(n * corpus[k] for k, n in links.items())
 
 
+def test_tokens_that_overlap_are_linked():
+    widths = np.array([0, 1, 2, 3])
+    ids = np.array([1, 2, 3, 2, 1]), np.array([3, 1, 2, 1, 2])
+    *stops, links = align(*ids, widths, widths)
+    assert write_groups(*ids, *stops, group_names(4, 4), 4) == "1,2|3;3|1,2;2,1|1,2"
+    assert [divmod(int(x), 1 << 32) for x in links] == [(1, 3), (2, 3), (3, 1), (3, 2), (2, 1), (2, 2), (1, 2)]
+
+
 def test_empty_table(spark):
     assert rate_links(align_tokens(spark.createDataFrame([], "doc_id long, text string"))).count() == 0
