@@ -44,7 +44,7 @@ LEFT_OUT = 6
 BLOCK_SETS = 1000
 #: Texts hashed at a time, and shingles gathered before they are sent; both bound a task's memory.
 SLICE_TEXTS = 2000
-SENT_SHINGLES = 1 << 22
+SENT_SHINGLES = 1 << 21
 #: Width of the signatures that rule out most pairs of a block.
 SIGNATURE_BITS = 2048
 
@@ -121,7 +121,11 @@ def count_by_range(sets: list[np.ndarray], ranges: int) -> pa.RecordBatch:
     ``shingles`` holds each one once, ``again`` those met more than once, each
     followed by how many more times.
     """
-    hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
+    met = np.concatenate(sets)
+    met.sort()
+    first = np.flatnonzero(np.append(True, met[1:] != met[:-1]))
+    hashes, counts = met[first], np.diff(first, append=len(met))
+    del met, first
     starts = np.searchsorted(hashes, np.arange(ranges, dtype=np.uint64) * np.uint64(2**64 // ranges))
     edges = np.append(starts, len(hashes))
     short = short_hashes(hashes, ranges)

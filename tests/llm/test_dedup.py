@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 import re
 from collections import defaultdict
 from fractions import Fraction
@@ -106,6 +107,16 @@ def test_shingles_are_counted_before_they_are_sent():
     assert again.tolist() == [(everywhere * ranges >> 32) % (1 << 32), 8]
 
 
+def test_counting_shingles_takes_little_memory():
+    """Two tasks of an executor count at once, beside the memory that Spark itself takes."""
+    shingles = np.random.default_rng(3).integers(0, 1 << 63, ngram_join.SENT_SHINGLES, np.uint64)
+    tracemalloc.start()
+    sent = ngram_join.count_by_range([shingles], 64)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(sent) == 32 and most < 100e6
+
+
 def test_packed_steps_are_read_back():
     numbers = np.array([0, 0, 5, 70_000, 1 << 26, (1 << 32) - 1], np.uint32)
     assert ngram_join.unpack_steps(ngram_join.pack_steps(numbers)).tolist() == numbers.tolist()
