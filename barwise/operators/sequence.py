@@ -49,7 +49,8 @@ BLOCK_ROWS = 100_000
 
 
 def _capped_window_metrics(
-    runs: DataFrame,
+    grouped: DataFrame,
+    single: DataFrame,
     partition_col: str,
     order_cols: Sequence[str],
     value_col: str,
@@ -59,7 +60,8 @@ def _capped_window_metrics(
     add ``_r`` (return against the previous row) and ``_a`` (trailing mean)
     with Spark's window functions. Adds ``_copy`` (1-based copy number).
 
-    Runs are shuffled to their window before the copies are made."""
+    ``grouped`` holds the runs with a partition value, already shuffled by it: copies
+    are made after the shuffle. ``single`` holds those without one."""
     copies = F.explode(F.sequence(F.lit(1), F.least(F.col("_w"), F.lit(frame_rows)).cast("int")))
     ascending = [F.col(c).asc_nulls_last() for c in (*order_cols, "_copy")]
 
@@ -68,11 +70,9 @@ def _capped_window_metrics(
             "_a", F.avg(value_col).over(w.rowsBetween(-(frame_rows - 1), 0))
         )
 
-    grouped = runs.where(F.col(partition_col).isNotNull()).repartition(partition_col).withColumn("_copy", copies)
-    single = runs.where(F.col(partition_col).isNull()).withColumn("_copy", copies)
-    blocks = _overlapping_blocks(single, ascending, frame_rows - 1)
+    blocks = _overlapping_blocks(single.withColumn("_copy", copies), ascending, frame_rows - 1)
     ungrouped = with_metrics(blocks, Window.partitionBy("_block").orderBy("_at")).where(~F.col("_carried"))
-    return with_metrics(grouped, Window.partitionBy(partition_col).orderBy(*ascending)).unionByName(
+    return with_metrics(grouped.withColumn("_copy", copies), Window.partitionBy(partition_col).orderBy(*ascending)).unionByName(
         ungrouped.drop("_at", "_block", "_carried")
     )
 
@@ -122,6 +122,7 @@ def sequence_metrics(
     return_name: str = "daily_return",
     average_name: str = "moving_avg_50",
     count_name: str = "_count",
+    few_copies: bool = False,
 ) -> DataFrame:
     """Add a previous-row return and a trailing ``frame_rows``-row average.
 
@@ -136,6 +137,9 @@ def sequence_metrics(
     * ``average_name`` = mean of the non-NULL values of this row and up to
       ``frame_rows - 1`` rows before it.
 
+    Copies are counted before rows are shuffled to their group. With ``few_copies``
+    they are counted there, which saves a shuffle where rows hardly repeat.
+
     Returns the compressed result: the row columns, the two metrics and
     ``count_name``, how many expanded rows carry exactly these values.
     """
@@ -143,8 +147,13 @@ def sequence_metrics(
     if partition_col not in tuple_cols:
         tuple_cols = [partition_col, *tuple_cols]
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    runs = rows.groupBy(*tuple_cols).agg(F.sum(weight).alias("_w")).where(F.col("_w") > 0)
-    metrics = _capped_window_metrics(runs, partition_col, order_cols, value_col, frame_rows)
+
+    def runs(part: DataFrame) -> DataFrame:
+        return part.groupBy(*tuple_cols).agg(F.sum(weight).alias("_w")).where(F.col("_w") > 0)
+
+    named, unnamed = rows.where(F.col(partition_col).isNotNull()), rows.where(F.col(partition_col).isNull())
+    grouped = runs(named.repartition(partition_col)) if few_copies else runs(named).repartition(partition_col)
+    metrics = _capped_window_metrics(grouped, runs(unnamed), partition_col, order_cols, value_col, frame_rows)
 
     value = F.col(value_col)
     one = F.struct(F.col("_r").alias("r"), F.col("_a").alias("a"), F.lit(1).cast("long").alias("n"))
@@ -203,7 +212,9 @@ def run_sequence_metrics(
         .withColumn("_w", F.least(F.col("_w"), frame_rows - F.col("_before")))
         .drop("_rank")
     )
-    heads = _capped_window_metrics(first, partition_col, order_cols, value_col, frame_rows)
+    grouped = first.where(F.col(partition_col).isNotNull()).repartition(partition_col)
+    single = first.where(F.col(partition_col).isNull())
+    heads = _capped_window_metrics(grouped, single, partition_col, order_cols, value_col, frame_rows)
 
     # NULLs last, as in the windows.
     place = F.struct(*[part for i, c in enumerate(rest) for part in (F.isnull(c).alias(f"n{i}"), F.col(c).alias(f"v{i}"))])

@@ -42,13 +42,13 @@ def with_rates(bars: DataFrame, rates: DataFrame) -> DataFrame:
     return bars.join(F.broadcast(rates), "date", "left").select(*schemas.LANDING_COLUMNS)
 
 
-def land(bar_payloads: DataFrame, observation_payloads: DataFrame, landing_path: str) -> None:
+def land(bar_payloads: DataFrame, observation_payloads: DataFrame, landing_path: str, compression: str = "none") -> None:
     """Write the integrated rows as landed text, and log how many responses came without a list.
 
     Bar responses are read once: they are counted on the way to the files.
     """
     bar_payloads, counts = counted(bar_payloads)
-    write_landing(integrate(bar_payloads, observation_payloads), landing_path)
+    write_landing(integrate(bar_payloads, observation_payloads), landing_path, compression=compression)
     log.info("bar responses: %s", counts.get)
     null_payload_counts(observation_payloads=observation_payloads)
 

@@ -147,8 +147,8 @@ def joined_rows(bars: DataFrame, macro: DataFrame, dedupe_macro: bool = False) -
     return expand_counts(matched.unionByName(unmatched))
 
 
-def bar_metrics_compressed(bars: DataFrame, macro: DataFrame, dedupe_macro: bool = False) -> DataFrame:
-    """Per-bar metrics in compressed form: distinct output rows and ``_count``."""
+def bar_sequences(bars: DataFrame, macro: DataFrame, dedupe_macro: bool = False, few_copies: bool = False) -> DataFrame:
+    """Distinct bars with the metrics that need other bars of their symbol, and ``_count``."""
     weighted = weighted_join(bars, macro, dedupe_macro).select(
         "symbol", *BAR_METRIC_ORDER, "_weight"
     )
@@ -158,8 +158,14 @@ def bar_metrics_compressed(bars: DataFrame, macro: DataFrame, dedupe_macro: bool
         order_cols=BAR_METRIC_ORDER,
         value_col="close_price",
         weight_col="_weight",
+        few_copies=few_copies,
     )
-    return metrics.select(
+    return metrics.select(*schemas.BAR_METRIC_COLUMNS[:11], "_count")
+
+
+def bar_metrics_compressed(bars: DataFrame, macro: DataFrame, dedupe_macro: bool = False) -> DataFrame:
+    """Per-bar metrics in compressed form: distinct output rows and ``_count``."""
+    return bar_sequences(bars, macro, dedupe_macro).select(
         *schemas.BAR_METRIC_COLUMNS[:11],
         price_change("close_price", "opening_price").alias("price_change"),
         intraday_volatility("highest_price", "lowest_price").alias("intraday_volatility"),

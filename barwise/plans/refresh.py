@@ -3,6 +3,7 @@
 Every relation is replaced only after its new rows are written, so a run that
 fails part way leaves the others as they were. The landed files come first,
 ``integrated`` is registered over them, and the six models are built from it.
+The landed text is compressed, and holds each symbol's bar of a day about once.
 A second run on the same input yields the same relations and rows.
 """
 
@@ -27,12 +28,12 @@ def refresh(
 ) -> DataFrame:
     """Run ingest, landing and the models; one row per relation with its size."""
     landing_path = f"{location.rstrip('/')}/integrated"
-    land(bar_payloads, observation_payloads, landing_path)
+    land(bar_payloads, observation_payloads, landing_path, compression="gzip")
 
     integrated = warehouse.register_landing_table(spark, f"{database}.integrated", landing_path)
     if show_rows:
         warehouse.preview(integrated, show_rows).show(truncate=False)
-    sizes = warehouse.build_models(spark, f"{database}.integrated", f"{location.rstrip('/')}/models", database)
+    sizes = warehouse.build_models(spark, f"{database}.integrated", f"{location.rstrip('/')}/models", database, few_copies=True)
     integrated_size = integrated.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
         F.lit("integrated").alias("relation"), "row_count"
     )

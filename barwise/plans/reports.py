@@ -102,11 +102,17 @@ def series_report(metrics: DataFrame, column: str, ordered: bool = True) -> Data
     return out.orderBy("symbol", "date") if ordered else out
 
 
-def report_tables(metrics: DataFrame) -> dict[str, DataFrame]:
-    """The five chart tables, keyed by report name."""
+def report_tables(metrics: DataFrame, by_symbol: bool = False) -> dict[str, DataFrame]:
+    """The five chart tables, keyed by report name.
+
+    If the metrics are kept ``by_symbol``, each symbol's series is put in order where
+    it is, which needs no shuffle; otherwise all rows are sorted.
+    """
     metrics = coerce_metric_columns(metrics)
     tables = {name: bar_report(metrics, col) for name, col in BAR_REPORTS.items()}
-    tables.update({name: series_report(metrics, col) for name, col in SERIES_REPORTS.items()})
+    for name, col in SERIES_REPORTS.items():
+        series = series_report(metrics, col, ordered=not by_symbol)
+        tables[name] = series.sortWithinPartitions("symbol", "date") if by_symbol else series
     return tables
 
 
@@ -141,15 +147,15 @@ def build_reports(
 
     The metric rows are stored once under ``location/_metrics`` (cutting
     their lineage, so the five reports do not each recompute them), unless
-    they come from a ``stored`` table, which is read as it is; the tables are written under ``location/<report>`` and, when ``database`` is
-    given, registered as ``<database>.report_<name>``. The returned long
+    they come from a ``stored`` table in buckets of symbols, which is read as it is;
+    the tables are written under ``location/<report>`` and, when ``database`` is given, registered as ``<database>.report_<name>``. The returned long
     table reads the written files back, so the reports are computed once.
     """
     from barwise.plans.warehouse import materialize
 
     if not stored:
         metrics = materialize(spark, coerce_metric_columns(metrics), f"{location.rstrip('/')}/_metrics")
-    tables = report_tables(metrics)
+    tables = report_tables(metrics, by_symbol=stored)
     written = {}
     for name, df in tables.items():
         table = f"{database}.report_{name}" if database else None

@@ -138,7 +138,7 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def write_landing(df: DataFrame, path: str, quote: str = '"') -> None:
+def write_landing(df: DataFrame, path: str, quote: str = '"', compression: str = "none") -> None:
     """Write integrated rows as comma-separated text with a header per file.
 
     Fields follow the 14 landing columns; NULL is an empty field, integers
@@ -146,7 +146,7 @@ def write_landing(df: DataFrame, path: str, quote: str = '"') -> None:
     White space inside values is kept (symbols may carry a trailing space).
     The folder's previous contents are replaced; an unwritable folder fails
     the job. An empty ``quote`` writes quotation marks inside values as they are,
-    which suits values without commas.
+    which suits values without commas. Readers find the ``compression`` by the files' names.
     """
     (
         df.select(*schemas.LANDING_COLUMNS)
@@ -159,6 +159,7 @@ def write_landing(df: DataFrame, path: str, quote: str = '"') -> None:
         .option("quoteAll", False)
         .option("quote", quote)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("compression", compression)
         .csv(path)
     )
 
